@@ -81,7 +81,8 @@ def salted_join(
 ) -> DataFrame:
     """Join ``big`` to ``small`` on equal ``keys``, spreading hot keys of ``big``.
 
-    ``how`` is ``'inner'`` or ``'left'`` (``big`` preserved).  ``hot`` is a
+    ``how`` is ``'inner'``, ``'left'`` (``big`` preserved), ``'left_semi'`` or
+    ``'left_anti'``.  ``hot`` is a
     bounded table of hot key values, usually from :func:`heavy_keys`; when it
     is None the join is a plain equi-join.  Rows of a hot key in ``big`` get a
     salt from a hash of the whole row and its input partition, so even exact
@@ -89,8 +90,8 @@ def salted_join(
     that key are copied to every salt.  The result is the same multiset as the
     plain join.  Column names other than ``keys`` must not overlap.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"salted_join supports 'inner' and 'left', not {how!r}")
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"salted_join supports inner, left, left_semi and left_anti joins, not {how!r}")
     if hot is None:
         return big.join(small, list(keys), how)
     flags = F.broadcast(hot.select(*keys).withColumn(_HOT, F.lit(True)))
