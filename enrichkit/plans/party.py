@@ -192,15 +192,32 @@ def party_records(
     the salted organisation key.
     """
     hot = _hot(inputs, hot, skew)
+    return records_for_roles(inputs.party_role, inputs, profile, as_of, hot.org, skew)
+
+
+def records_for_roles(
+    roles: DataFrame,
+    inputs: PartyInputs,
+    profile: str = AS_WRITTEN,
+    as_of: str = DEFAULT_AS_OF,
+    hot_org: DataFrame | None = None,
+    skew: SkewSettings = DEFAULT_SKEW,
+) -> DataFrame:
+    """The party records that the given role rows yield (each row on its own).
+
+    ``roles`` may be a streaming DataFrame: every other input is read as a
+    static table, so each arriving role row is joined to the contracts, the
+    organisations with their contacts and the code table.
+    """
     org = inputs.organization.select("org_class", "org_id", "org_name", "tax_id", "last_updated", "party_type_code")
-    roles = inputs.party_role.select(*ORG_KEY, "role_code", *CONTRACT_KEY)
+    roles = roles.select(*ORG_KEY, "role_code", *CONTRACT_KEY)
     contracts = inputs.contract_stub.where(F.col("reference_number").isNotNull()).select(
         *CONTRACT_KEY, "start_date", "end_date", "status_code", "reference_number"
     )
     contacts = current_contacts(inputs.point_of_contact, profile, as_of)
     role_contracts = roles.join(contracts, list(CONTRACT_KEY), "inner")
     org_contacts = org.join(contacts, list(ORG_KEY), "left")
-    joined = salted_join(role_contracts, org_contacts, list(ORG_KEY), "inner", hot.org, skew)
+    joined = salted_join(role_contracts, org_contacts, list(ORG_KEY), "inner", hot_org, skew)
     decoded = decode(joined, inputs.domain_code, DECODED_CODES, skew=skew)
     return decoded.select(
         "org_class",

@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 
 from enrichkit.functions.columns import (
     INTEGER_ID_SHAPE,
+    OPEN_END,
+    OPEN_START,
     TEXT_NULL,
     composite_key,
     integer_part,
+    interval_bound,
     is_blank,
     is_padded,
     split_prefix,
@@ -325,3 +328,33 @@ def group_account_rollup(inputs: PartyInputs) -> DataFrame:
         F.coalesce("lookup_rows", zero).alias("lookup_rows"),
         F.coalesce("contract_rows", zero).alias("contract_rows"),
     )
+
+
+def contact_quarantine(contacts: DataFrame) -> DataFrame:
+    """Every contact row with the reason it cannot be used by the validity logic (NULL if clean).
+
+    Reasons, first that applies: ``class_guard`` (class does not sort after
+    ``'0'``), ``from_unreadable`` / ``to_unreadable`` (a bound that is neither
+    open nor a readable timestamp), ``interval_reversed`` (start after end).
+    """
+    lo = interval_bound("valid_from", OPEN_START)
+    hi = interval_bound("valid_to", OPEN_END)
+    guard = F.col("org_class") > F.lit("0")
+    reason = (
+        F.when(~F.coalesce(guard, F.lit(False)), "class_guard")
+        .when(lo.isNull(), "from_unreadable")
+        .when(hi.isNull(), "to_unreadable")
+        .when(lo > hi, "interval_reversed")
+    )
+    return contacts.select(*contacts.columns, reason.alias("quarantine_reason"))
+
+
+def write_contact_quarantine(classified: DataFrame, clean_path: str, quarantine_path: str) -> None:
+    """Write clean contacts and quarantined contacts (with their reason) as two Parquet tables.
+
+    Classification is a per-row projection of the scan, so each write re-reads
+    the contacts with its own filter instead of holding them in memory.
+    """
+    reason = F.col("quarantine_reason")
+    classified.where(reason.isNull()).drop("quarantine_reason").write.mode("overwrite").parquet(clean_path)
+    classified.where(reason.isNotNull()).write.mode("overwrite").parquet(quarantine_path)

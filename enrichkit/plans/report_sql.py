@@ -401,3 +401,16 @@ SELECT record, {", ".join(f"CASE WHEN len(p) = 18 THEN p[{i + 1}] END AS {c}" fo
        len(p) = 18 AS split_ok
 FROM (SELECT record, string_split(record, '|') AS p FROM ({ps.PARTY_EXTRACT_CORRECTED_SQL}) r) s
 """
+
+CONTACT_QUARANTINE_SQL = f"""
+SELECT org_class, org_id, contact_name, valid_from, valid_to, last_updated,
+  CASE WHEN NOT coalesce(org_class > '0', false) THEN 'class_guard'
+       WHEN lo IS NULL THEN 'from_unreadable'
+       WHEN hi IS NULL THEN 'to_unreadable'
+       WHEN lo > hi THEN 'interval_reversed' END AS quarantine_reason
+FROM ({ps._CONTACT_BOUNDS}) b
+"""
+
+READ_EXTRACT_CSV_SQL = "SELECT * FROM organization"
+
+CURRENT_CONTACTS_STREAM_SQL = ps.CURRENT_CONTACTS_CORRECTED_SQL
