@@ -180,29 +180,37 @@ def contact_name_history(
 ) -> DataFrame:
     """Per month start from ``first_month`` to ``last_month``: the corrected current contact per key.
 
-    Each guarded contact row is expanded to the month starts its validity
-    interval covers (at most the number of months asked for), then the
-    greatest name is taken per (month, key).  This is one pass over the
-    contacts, not one pass per month.
+    Each guarded contact row is turned into the range of month starts its
+    validity interval covers (clipped to the months asked for).  Rows with the
+    same key and range are merged first (greatest name), then each range is
+    expanded to its months and the greatest name is taken per (month, key).
+    This is one pass over the contacts, not one pass per month.
     """
     fy, fm = (int(x) for x in first_month.split("-"))
     ly, lm = (int(x) for x in last_month.split("-"))
     first_idx, last_idx = fy * 12 + fm - 1, ly * 12 + lm - 1
-    lo = interval_bound("valid_from", OPEN_START)
-    hi = interval_bound("valid_to", OPEN_END)
 
     def month_index(ts: Column) -> Column:
         return F.year(ts) * 12 + F.month(ts) - 1
 
+    bounds = key_guard(contacts, "org_class").select(
+        *ORG_KEY,
+        "contact_name",
+        interval_bound("valid_from", OPEN_START).alias("_lo"),
+        interval_bound("valid_to", OPEN_END).alias("_hi"),
+    ).where(F.col("_lo").isNotNull() & F.col("_hi").isNotNull())
+    lo, hi = F.col("_lo"), F.col("_hi")
     at_month_start = (F.dayofmonth(lo) == 1) & (F.date_trunc("day", lo) == lo)
-    start = F.greatest(F.when(at_month_start, month_index(lo)).otherwise(month_index(lo) + 1), F.lit(first_idx))
-    end = F.least(month_index(hi), F.lit(last_idx))
-    readable = key_guard(contacts, "org_class").where(lo.isNotNull() & hi.isNotNull())
-    months = readable.select(
+    ranges = bounds.select(
         *ORG_KEY,
         "contact_name",
-        F.explode(F.when(start <= end, F.sequence(start, end)).otherwise(F.array().cast("array<int>"))).alias("_m"),
-    )
+        F.greatest(F.when(at_month_start, month_index(lo)).otherwise(month_index(lo) + 1), F.lit(first_idx)).alias(
+            "_start"
+        ),
+        F.least(month_index(hi), F.lit(last_idx)).alias("_end"),
+    ).where(F.col("_start") <= F.col("_end"))
+    merged = ranges.groupBy(*ORG_KEY, "_start", "_end").agg(F.max("contact_name").alias("contact_name"))
+    months = merged.select(*ORG_KEY, "contact_name", F.explode(F.sequence("_start", "_end")).alias("_m"))
     per_month = months.groupBy("_m", *ORG_KEY).agg(F.max("contact_name").alias("contact_name"))
     as_of = F.make_timestamp(
         F.floor(F.col("_m") / 12).cast("int"),
