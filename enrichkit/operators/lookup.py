@@ -29,7 +29,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enrichkit.operators.joins import bounded_broadcast, salted_join
+from enrichkit.operators.joins import salted_join
 from enrichkit.session import DEFAULT_SKEW, SkewSettings
 
 AS_WRITTEN = "as_written"
@@ -95,7 +95,7 @@ def group_representatives(lookup: DataFrame, group: str, order: Sequence[str]) -
     return best.select(group, *[F.col(f"_ek_rep.{c}").alias(c) for c in order])
 
 
-def _small_or_salted(
+def _join_groups(
     big: DataFrame,
     small: DataFrame,
     key: str,
@@ -103,10 +103,12 @@ def _small_or_salted(
     hot: DataFrame | None,
     skew: SkewSettings,
 ) -> DataFrame:
-    """Broadcast ``small`` when proven small, otherwise a salted shuffle join."""
-    tiny = bounded_broadcast(small, skew.broadcast_rows)
-    if tiny is not None:
-        return big.join(tiny, [key], how)
+    """Join the per-group table to the rows; hot groups of ``big`` are salted.
+
+    The per-group table has one row (or a few blocks) per group.  Adaptive
+    execution broadcasts it at run time when its measured size is small;
+    otherwise the salted shuffle join spreads the rows of hot groups.
+    """
     return salted_join(big, small, [key], how, hot, skew)
 
 
@@ -134,7 +136,7 @@ def fallback(
     if profile == AS_WRITTEN:
         blocks = group_copy_blocks(lookup, group, block).withColumnRenamed(group, _FB_KEY)
         keyed = rejected.withColumn(_FB_KEY, F.col(group))
-        joined = _small_or_salted(keyed, blocks, _FB_KEY, "inner", _hot_as(hot_groups, group), skew)
+        joined = _join_groups(keyed, blocks, _FB_KEY, "inner", _hot_as(hot_groups, group), skew)
         return joined.select(*cols, F.explode(F.array_repeat(F.lit(0), F.col(_COPIES).cast("int"))).alias(_REPEAT)).drop(
             _REPEAT
         )
@@ -142,7 +144,7 @@ def fallback(
         F.col(group).alias(_FB_KEY), *[F.col(c).alias(f"_ek_rep_{c}") for c in fill]
     )
     keyed = rejected.withColumn(_FB_KEY, F.col(group))
-    joined = _small_or_salted(keyed, reps, _FB_KEY, "inner", _hot_as(hot_groups, group), skew)
+    joined = _join_groups(keyed, reps, _FB_KEY, "inner", _hot_as(hot_groups, group), skew)
     filled = {c: F.coalesce(F.col(c), F.col(f"_ek_rep_{c}")) for c in fill}
     return joined.select(*[filled[c].alias(c) if c in filled else F.col(c) for c in cols])
 
@@ -180,7 +182,7 @@ def with_fallback(
     hot = _hot_as(hot_groups, group)
     if profile == AS_WRITTEN:
         blocks = group_copy_blocks(lookup, group, block).withColumnRenamed(group, _FB_KEY)
-        joined = _small_or_salted(keyed, blocks, _FB_KEY, "left", hot, skew)
+        joined = _join_groups(keyed, blocks, _FB_KEY, "left", hot, skew)
         repeat = F.when(~is_reject, F.lit(1)).otherwise(F.col(_COPIES).cast("int"))
         return (
             joined.where(repeat.isNotNull())
@@ -190,7 +192,7 @@ def with_fallback(
     reps = group_representatives(lookup, group, order).select(
         F.col(group).alias(_FB_KEY), F.lit(True).alias("_ek_known"), *[F.col(c).alias(f"_ek_rep_{c}") for c in fill]
     )
-    joined = _small_or_salted(keyed, reps, _FB_KEY, "left", hot, skew)
+    joined = _join_groups(keyed, reps, _FB_KEY, "left", hot, skew)
     filled = {c: F.coalesce(F.col(c), F.col(f"_ek_rep_{c}")) for c in fill}
     keep = ~is_reject | F.col("_ek_known").isNotNull()
     return joined.where(keep).select(*[filled[c].alias(c) if c in filled else F.col(c) for c in cols])

@@ -57,6 +57,7 @@ from enrichkit.plans.schema import (
     REPRESENTATIVE_ORDER,
     ROLES,
     header_mapping,
+    table_ddl,
 )
 from enrichkit.session import DEFAULT_SKEW, SkewSettings
 
@@ -101,9 +102,17 @@ class PartyInputs:
 
     @classmethod
     def read_parquet(cls, spark: SparkSession, folder: str) -> PartyInputs:
-        """Read ``folder/<role>.parquet`` for every role."""
-        folder = folder.rstrip("/")
-        return cls.from_tables({r: spark.read.parquet(f"{folder}/{r}.parquet") for r in ROLES})
+        """Read ``folder/<role>.parquet`` for every role (stored under working names)."""
+        return cls.from_tables(read_tables(spark, folder))
+
+
+def read_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The seven tables stored as ``folder/<role>.parquet`` under their working column names.
+
+    The schema is given, not inferred, so no file footer is read while planning.
+    """
+    folder = folder.rstrip("/")
+    return {r: spark.read.schema(table_ddl(r)).parquet(f"{folder}/{r}.parquet") for r in ROLES}
 
 
 @dataclass(frozen=True)
@@ -265,12 +274,17 @@ def lookup_exact(
     hot: HotKeys | None = None,
     skew: SkewSettings = DEFAULT_SKEW,
     prepared: DataFrame | None = None,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Party records with the five group attributes looked up on (group, account)."""
+    """Party records with the five group attributes looked up on (group, account).
+
+    ``carry`` names extra party-record columns (such as the organisation key)
+    to keep after the 18 master fields.
+    """
     records = party_records(inputs, profile, as_of, hot, skew)
     prepared = prepared_lookup(inputs) if prepared is None else prepared
     looked_up = lk.lookup_exact(records, prepared, list(LOOKUP_KEY), list(LOOKUP_ATTRIBUTES))
-    return looked_up.select(*MASTER_FIELDS)
+    return looked_up.select(*MASTER_FIELDS, *carry)
 
 
 def lookup_matched(inputs: PartyInputs, **kw) -> DataFrame:
@@ -310,18 +324,20 @@ def master_fields(
     as_of: str = DEFAULT_AS_OF,
     hot: HotKeys | None = None,
     skew: SkewSettings = DEFAULT_SKEW,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """The 18 master party fields: matched records plus the fallback rows.
 
     Computed in one pass over the looked-up records (see
-    :func:`enrichkit.operators.lookup.with_fallback`).
+    :func:`enrichkit.operators.lookup.with_fallback`).  ``carry`` keeps extra
+    party-record columns, as in :func:`lookup_exact`.
     """
     hot = _hot(inputs, hot, skew)
     prepared = prepared_lookup(inputs)
-    looked_up = lookup_exact(inputs, profile, as_of, hot, skew, prepared)
+    looked_up = lookup_exact(inputs, profile, as_of, hot, skew, prepared, carry)
     return lk.with_fallback(
         looked_up, prepared, "group_no", "group_name", LOOKUP_ATTRIBUTES, REPRESENTATIVE_ORDER, profile, hot.group, skew
-    ).select(*MASTER_FIELDS)
+    ).select(*MASTER_FIELDS, *carry)
 
 
 def to_records(fields: DataFrame, profile: str = AS_WRITTEN) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from enrichkit.plans import diagnostics, party, quality, reports
 from enrichkit.plans.party import PartyInputs
-from enrichkit.plans.schema import ROLES
 
 
 def _inputs(spark: SparkSession, folder: str) -> PartyInputs:
@@ -20,8 +19,7 @@ def _inputs(spark: SparkSession, folder: str) -> PartyInputs:
 
 
 def _raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    folder = folder.rstrip("/")
-    return {r: spark.read.parquet(f"{folder}/{r}.parquet") for r in ROLES}
+    return party.read_tables(spark, folder)
 
 
 # --- master party stages ----------------------------------------------------------

@@ -198,3 +198,8 @@ DEFAULT_AS_OF = "2021-06-01 00:00:00"
 def header_mapping(role: str) -> dict[str, tuple[str, ...]]:
     """Working column -> accepted source headers, for one role."""
     return {name: (name,) if header is None else (name, header) for name, header in SOURCE_HEADERS[role].items()}
+
+
+def table_ddl(role: str) -> str:
+    """DDL of a role's table stored under its working column names (all text)."""
+    return ", ".join(f"{name} string" for name in SOURCE_HEADERS[role])
