@@ -46,8 +46,17 @@ DEFAULT_SKEW = SkewSettings()
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
+    """The shared folder the cluster names for checkpoints, if any.
+
+    Read from the session's ``spark.checkpoint.dir`` setting or the context's
+    checkpoint folder; when only the setting is present it is also handed to
+    the context, so ``DataFrame.checkpoint`` writes there.
+    """
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if context_dir:
+        return context_dir
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        return configured
-    return spark.sparkContext.getCheckpointDir()
+        spark.sparkContext.setCheckpointDir(configured)
+        return spark.sparkContext.getCheckpointDir()
+    return None
