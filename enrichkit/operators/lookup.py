@@ -47,15 +47,22 @@ def check_profile(profile: str) -> str:
     return profile
 
 
-def lookup_exact(df: DataFrame, lookup: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
+def lookup_exact(
+    df: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    attributes: Sequence[str],
+    hot: DataFrame | None = None,
+    skew: SkewSettings = DEFAULT_SKEW,
+) -> DataFrame:
     """Left-join ``attributes`` of ``lookup`` to ``df`` on exact ``keys``.
 
     Each row of ``df`` appears once per matching lookup row, or once with NULL
-    attributes.  Both sides are shuffled on ``keys``, so adaptive execution can
-    split a skewed key of ``df`` (the preserved side).
+    attributes.  Hot keys of ``df`` (a bounded table, see ``heavy_keys``) are
+    salted so a heavily referenced key does not land in one task.
     """
     right = lookup.select(*keys, *attributes)
-    return df.join(right, list(keys), "left")
+    return salted_join(df, right, list(keys), "left", hot, skew)
 
 
 def matched(df: DataFrame, flag: str) -> DataFrame:

@@ -54,7 +54,7 @@ def reject_reasons(
     hot = party._hot(inputs, hot, skew)
     prepared = party.prepared_lookup(inputs)
     records = party.party_records(inputs, hot=hot, skew=skew).select("party_key", "group_no", "account_no")
-    with_pairs = records.join(_pair_stats(prepared), ["group_no", "account_no"], "left")
+    with_pairs = salted_join(records, _pair_stats(prepared), ["group_no", "account_no"], "left", hot.pair, skew)
     with_groups = salted_join(with_pairs, _group_stats(prepared), ["group_no"], "left", hot.group, skew)
     lookup_rows = F.coalesce("lookup_rows", _zero())
     group_rows = F.coalesce("group_rows", _zero())

@@ -41,6 +41,7 @@ def run(
     preview_rows: int = 5,
     skew: SkewSettings = DEFAULT_SKEW,
     checkpoint_records: bool = True,
+    multiline: bool = True,
 ) -> RunResult:
     """Run the job from a manifest of CSV extracts to ``output_dir/output_name``.
 
@@ -48,8 +49,12 @@ def run(
     set, the looked-up party records are checkpointed there first: a lost
     executor then costs the stages after the checkpoint, not the whole join
     pipeline, and the checkpoint's real size guides the remaining plan.
+
+    ``multiline`` allows quoted line breaks in the extracts; extracts known to
+    have none can be read with ``multiline=False`` so large files split into
+    many tasks.
     """
-    tables = load_manifest(spark, base, manifest, ROLES)
+    tables = load_manifest(spark, base, manifest, ROLES, multiline)
     inputs = party.PartyInputs.from_tables(tables)
     hot = party.HotKeys.detect(inputs, skew)
     fields = party.master_fields(inputs, profile, as_of, hot, skew)

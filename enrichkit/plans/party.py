@@ -117,21 +117,28 @@ def read_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Bounded tables of hot organisation keys and hot group numbers."""
+    """Bounded tables of hot organisation keys, group numbers and (group, account) pairs."""
 
     org: DataFrame | None
     group: DataFrame | None
+    pair: DataFrame | None = None
 
     @classmethod
     def detect(cls, inputs: PartyInputs, skew: SkewSettings = DEFAULT_SKEW) -> HotKeys:
-        """Heavy hitters of the role table's organisation key and of contract groups."""
+        """Heavy hitters of the role table's organisation key and of contract references."""
         org = heavy_keys(inputs.party_role, list(ORG_KEY), skew)
-        groups = inputs.contract_stub.select(split_prefix("reference_number").alias("group_no"))
-        return cls(org=org, group=heavy_keys(groups, ["group_no"], skew))
+        refs = inputs.contract_stub.select(
+            split_prefix("reference_number").alias("group_no"), split_suffix("reference_number").alias("account_no")
+        )
+        return cls(
+            org=org,
+            group=heavy_keys(refs, ["group_no"], skew),
+            pair=heavy_keys(refs, list(LOOKUP_KEY), skew),
+        )
 
     @classmethod
     def none(cls) -> HotKeys:
-        return cls(org=None, group=None)
+        return cls(org=None, group=None, pair=None)
 
 
 def _hot(inputs: PartyInputs, hot: HotKeys | None, skew: SkewSettings) -> HotKeys:
@@ -281,9 +288,10 @@ def lookup_exact(
     ``carry`` names extra party-record columns (such as the organisation key)
     to keep after the 18 master fields.
     """
+    hot = _hot(inputs, hot, skew)
     records = party_records(inputs, profile, as_of, hot, skew)
     prepared = prepared_lookup(inputs) if prepared is None else prepared
-    looked_up = lk.lookup_exact(records, prepared, list(LOOKUP_KEY), list(LOOKUP_ATTRIBUTES))
+    looked_up = lk.lookup_exact(records, prepared, list(LOOKUP_KEY), list(LOOKUP_ATTRIBUTES), hot.pair, skew)
     return looked_up.select(*MASTER_FIELDS, *carry)
 
 

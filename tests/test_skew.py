@@ -65,3 +65,28 @@ def test_plans_have_no_python_udf_or_cross_product(spark):
         plan = df._jdf.queryExecution().executedPlan().toString()
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan
+
+
+def test_hot_key_rows_spread_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    skew = SkewSettings(min_rows=100, max_keys=5, buckets=8)
+    big = spark.range(4000).select(
+        F.when(F.col("id") % 10 != 0, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("k"),
+        F.col("id").alias("v"),
+    )
+    small = spark.createDataFrame([("hot", "x"), ("10", "y")], "k string, w string")
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = salted_join(big, small, ["k"], "inner", heavy_keys(big, ["k"], skew), skew)
+        tasks = out.where(F.col("k") == "hot").select(F.spark_partition_id().alias("p")).distinct().count()
+        plain = big.join(small, ["k"], "inner").where(F.col("k") == "hot")
+        plain_tasks = plain.select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert plain_tasks == 1
+    assert tasks > 1
+    assert out.where(F.col("k") == "hot").count() == 3600
