@@ -27,6 +27,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from enrichkit.functions.columns import trim_spaces
 from enrichkit.session import DEFAULT_SKEW, SkewSettings
 
 _HOT = "_ek_hot"
@@ -173,4 +174,4 @@ def attach_trimmed(
     """
     if where is not None:
         other = other.where(where)
-    return df.join(other, F.trim(df[left_key]) == F.trim(other[right_key]), "left")
+    return df.join(other, trim_spaces(df[left_key]) == trim_spaces(other[right_key]), "left")

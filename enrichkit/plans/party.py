@@ -38,9 +38,9 @@ from pyspark.sql import functions as F
 
 from enrichkit.functions.columns import composite_key, split_prefix, split_suffix, to_delimited, trim_spaces
 from enrichkit.operators import lookup as lk
-from enrichkit.operators.joins import attach, decode, heavy_keys, salted_join
-from enrichkit.operators.rows import group_max, key_guard, valid_at
-from enrichkit.operators.shape import MissingColumnError, conform, resolve_column
+from enrichkit.operators.joins import attach, attach_trimmed, decode, heavy_keys, salted_join
+from enrichkit.operators.rows import group_max, key_guard, require_not_null, valid_at
+from enrichkit.operators.shape import MissingColumnError, add_placeholders, resolve_column, split_once
 from enrichkit.plans.schema import (
     CONTRACT_KEY,
     DECODED_CODES,
@@ -227,7 +227,7 @@ def records_for_roles(
     """
     org = inputs.organization.select("org_class", "org_id", "org_name", "tax_id", "last_updated", "party_type_code")
     roles = roles.select(*ORG_KEY, "role_code", *CONTRACT_KEY)
-    contracts = inputs.contract_stub.where(F.col("reference_number").isNotNull()).select(
+    contracts = require_not_null(inputs.contract_stub, "reference_number").select(
         *CONTRACT_KEY, "start_date", "end_date", "status_code", "reference_number"
     )
     contacts = current_contacts(inputs.point_of_contact, profile, as_of)
@@ -235,23 +235,10 @@ def records_for_roles(
     org_contacts = org.join(contacts, list(ORG_KEY), "left")
     joined = salted_join(role_contracts, org_contacts, list(ORG_KEY), "inner", hot_org, skew)
     decoded = decode(joined, inputs.domain_code, DECODED_CODES, skew=skew)
-    return decoded.select(
-        "org_class",
-        "org_id",
-        composite_key("org_class", "org_id").alias("party_key"),
-        split_prefix("reference_number").alias("group_no"),
-        split_suffix("reference_number").alias("account_no"),
-        F.col("org_name").alias("account_name"),
-        "tax_id",
-        "start_date",
-        "end_date",
-        "contract_status",
-        "party_type",
-        "party_role",
-        "last_updated",
-        "contact_name",
-        *[F.lit(None).cast("string").alias(p) for p in PLACEHOLDERS],
-    ).select(*PARTY_RECORD_COLUMNS)
+    keyed = split_once(decoded, "reference_number", ("group_no", "account_no")).select(
+        "*", composite_key("org_class", "org_id").alias("party_key"), F.col("org_name").alias("account_name")
+    )
+    return add_placeholders(keyed, PLACEHOLDERS).select(*PARTY_RECORD_COLUMNS)
 
 
 # --- group lookup --------------------------------------------------------------
@@ -265,8 +252,9 @@ def prepared_lookup(inputs: PartyInputs) -> DataFrame:
     lookup row without such a master stays once with NULL master columns.
     """
     lookup = inputs.group_lookup
-    active = inputs.master_org.where(F.col("master_status") == F.lit("ACTIVE"))
-    joined = lookup.join(active, trim_spaces(lookup["org_code"]) == trim_spaces(active["master_name"]), "left")
+    joined = attach_trimmed(
+        lookup, inputs.master_org, "org_code", "master_name", where=F.col("master_status") == F.lit("ACTIVE")
+    )
     return joined.select(
         trim_spaces(lookup["group_no"]).alias("group_no"),
         trim_spaces(lookup["account_no"]).alias("account_no"),

@@ -73,11 +73,6 @@ def party_master_fields_corrected(spark: SparkSession, folder: str) -> DataFrame
     return party.master_fields(_inputs(spark, folder), party.CORRECTED)
 
 
-def party_records_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The as-written master party records, computed straight from the tables."""
-    return party.records(_inputs(spark, folder))
-
-
 def preview_records(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     from enrichkit.operators.shape import preview
 
