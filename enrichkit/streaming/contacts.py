@@ -13,7 +13,6 @@ result, so nothing is lost or counted twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from enrichkit.operators.rows import group_max, key_guard, valid_at
