@@ -44,9 +44,11 @@ def _all_not_null(keys: Sequence[str]) -> Column:
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
-    Runs a bounded job: the scan stops after ``max_rows + 1`` rows.
+    Runs a bounded job: Spark scans partitions incrementally until it has
+    ``max_rows + 1`` rows, and only a constant column of at most that many
+    rows reaches the driver, so the check stays cheap on a large table.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return len(df.select(F.lit(1).alias("_ek_one")).take(max_rows + 1)) <= max_rows
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame | None:
