@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from enrichkit.functions.columns import composite_key, split_prefix, split_suffix, to_delimited, trim_spaces
 from enrichkit.operators import lookup as lk
-from enrichkit.operators.joins import attach, attach_trimmed, decode, heavy_keys, salted_join
+from enrichkit.operators.joins import attach, attach_trimmed, collect_heavy_keys, decode, salted_join
 from enrichkit.operators.rows import group_max, key_guard, require_not_null, valid_at
 from enrichkit.operators.shape import MissingColumnError, add_placeholders, resolve_column, split_once
 from enrichkit.plans.schema import (
@@ -125,15 +125,18 @@ class HotKeys:
 
     @classmethod
     def detect(cls, inputs: PartyInputs, skew: SkewSettings = DEFAULT_SKEW) -> HotKeys:
-        """Heavy hitters of the role table's organisation key and of contract references."""
-        org = heavy_keys(inputs.party_role, list(ORG_KEY), skew)
+        """Heavy hitters of the role table's organisation key and of contract references.
+
+        Three small jobs (distributed counts over key columns) run here; each
+        returns at most ``skew.max_keys`` keys, kept as local tables.
+        """
         refs = inputs.contract_stub.select(
             split_prefix("reference_number").alias("group_no"), split_suffix("reference_number").alias("account_no")
         )
         return cls(
-            org=org,
-            group=heavy_keys(refs, ["group_no"], skew),
-            pair=heavy_keys(refs, list(LOOKUP_KEY), skew),
+            org=collect_heavy_keys(inputs.party_role, list(ORG_KEY), skew),
+            group=collect_heavy_keys(refs, ["group_no"], skew),
+            pair=collect_heavy_keys(refs, list(LOOKUP_KEY), skew),
         )
 
     @classmethod
