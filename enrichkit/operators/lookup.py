@@ -7,7 +7,7 @@ semantics are supported:
 
 ``as_written``
     each reject is repeated once per lookup row of its group and gains no
-    attribute (this reproduces the established job's output exactly);
+    attribute (this reproduces the legacy job's output exactly);
 ``corrected``
     each reject appears once, and NULL attributes are filled from the group's
     representative lookup row (the first one in a fixed attribute order).

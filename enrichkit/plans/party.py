@@ -13,7 +13,7 @@ Stages, each a function of conformed input tables:
 ``master_fields``     matched records plus the group-only fallback of rejects;
 ``records``           the 18 master fields joined into one delimited text.
 
-Two profiles are supported.  ``as_written`` reproduces the established job:
+Two profiles are supported.  ``as_written`` reproduces the legacy job:
 contacts count as current only when their start bound is the text ``NULL``,
 the fallback repeats rejects once per lookup row of their group without
 enriching them, and records skip NULL fields.  ``corrected`` tests the real
@@ -158,7 +158,7 @@ def current_contacts(
 
     Both profiles keep contacts whose class sorts after ``'0'`` as text.
     ``as_written`` then keeps rows whose ``valid_from`` is exactly the text
-    ``NULL`` (the established job compares the bounds' column *names*, so only
+    ``NULL`` (the legacy job compares the bounds' column *names*, so only
     that start survives); ``corrected`` keeps rows whose validity interval
     contains ``as_of``.  The name is the greatest non-NULL name in binary order.
     """

@@ -1,7 +1,7 @@
 """Input roles, source headers and output fields of the master party job.
 
 Each working column lists the source headers it may arrive under: its own
-snake_case name, and the header the established extracts use.  Headers match
+snake_case name, and the header the legacy extracts use.  Headers match
 case-insensitively, so extracts from either naming load unchanged.
 """
 
@@ -18,8 +18,8 @@ ROLES = (
     "master_org",
 )
 
-# Source headers of the established extracts, per role and working column
-# (None: the column has no established header and loads by its own name).
+# Source headers of the legacy extracts, per role and working column
+# (None: the column has no legacy header and loads by its own name).
 SOURCE_HEADERS = {
     "organization": {
         "org_class": "CABC",

@@ -54,7 +54,7 @@ def start_current_contacts(
 
 def read_current_contacts(spark: SparkSession, result_path: str) -> DataFrame:
     """The current contact per key: the merge (maximum) of all written partial results."""
-    partials = spark.read.parquet(result_path)
+    partials = spark.read.schema("org_class string, org_id string, contact_name string").parquet(result_path)
     return group_max(partials.select(*ORG_KEY, "contact_name"), list(ORG_KEY), "contact_name")
 
 

@@ -89,9 +89,9 @@ CORRECTED = [
 ]
 
 
-def _stage(folder: str, established_headers: bool) -> tuple[str, str]:
+def _stage(folder: str, legacy_headers: bool) -> tuple[str, str]:
     for role, text in EXTRACTS.items():
-        if established_headers:
+        if legacy_headers:
             header, body = text.split("\n", 1)
             names = header.split(",")
             header = ",".join(SOURCE_HEADERS[role].get(n) or n for n in names).lower()
@@ -105,10 +105,10 @@ def _stage(folder: str, established_headers: bool) -> tuple[str, str]:
     return os.path.join(folder, "in"), manifest
 
 
-@pytest.mark.parametrize("established_headers", [False, True])
+@pytest.mark.parametrize("legacy_headers", [False, True])
 @pytest.mark.parametrize("profile,expected", [(party.AS_WRITTEN, AS_WRITTEN), (party.CORRECTED, CORRECTED)])
-def test_golden_case(spark, scratch_dir, established_headers, profile, expected):
-    base, manifest = _stage(scratch_dir, established_headers)
+def test_golden_case(spark, scratch_dir, legacy_headers, profile, expected):
+    base, manifest = _stage(scratch_dir, legacy_headers)
     result = run(spark, base, manifest, os.path.join(scratch_dir, "out"), "records", profile=profile,
                  as_of="2020-06-01 00:00:00")
     assert Counter(r["record"] for r in result.records.collect()) == Counter(expected)
