@@ -272,3 +272,7 @@ def heavy_parties(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 
 def contact_name_history(spark: SparkSession, folder: str) -> DataFrame:
     return reports.contact_name_history(_inputs(spark, folder).point_of_contact)
+
+
+def contact_coverage_at(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.contact_coverage_at(_inputs(spark, folder))

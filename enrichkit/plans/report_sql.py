@@ -414,3 +414,13 @@ FROM ({ps._CONTACT_BOUNDS}) b
 READ_EXTRACT_CSV_SQL = "SELECT * FROM organization"
 
 CURRENT_CONTACTS_STREAM_SQL = ps.CURRENT_CONTACTS_CORRECTED_SQL
+
+CONTACT_COVERAGE_AT_SQL = f"""
+WITH k AS (SELECT DISTINCT d.label AS party_type, o.org_class, o.org_id
+           FROM (SELECT DISTINCT org_class, org_id, party_type_code FROM organization) o
+           LEFT JOIN domain_code d ON o.party_type_code = d.code)
+SELECT k.party_type, count(*)::BIGINT AS org_keys, count(c.contact_name)::BIGINT AS with_contact,
+       count(c.contact_name) / count(*) AS contact_share
+FROM k LEFT JOIN ({ps.CURRENT_CONTACTS_CORRECTED_SQL}) c ON k.org_class = c.org_class AND k.org_id = c.org_id
+GROUP BY k.party_type
+"""

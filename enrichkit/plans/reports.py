@@ -304,3 +304,23 @@ def sample_records(records: DataFrame, fraction: float = 0.01, seed: int = 0) ->
     copies = expand_counts(counts, "_n", index_col="_copy")
     unit = (F.pmod(F.xxhash64("record", "_copy", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53)))
     return copies.where(unit < F.lit(fraction)).select("record")
+
+
+def contact_coverage_at(inputs: PartyInputs, as_of: str = DEFAULT_AS_OF, skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
+    """Per decoded party type: organisation keys, keys with a current contact name at ``as_of``, and the share.
+
+    Shows where the extract will carry no contact name.  A key counts once per
+    party type it is decoded to; the contact is the corrected current contact
+    (valid at ``as_of``), and a key whose current contacts all lack a name
+    counts as uncovered.
+    """
+    org = inputs.organization.select(*ORG_KEY, "party_type_code").distinct()
+    typed = decode(org, inputs.domain_code, {"party_type_code": "party_type"}, skew=skew)
+    keys = typed.select("party_type", *ORG_KEY).distinct()
+    contacts = party.current_contacts(inputs.point_of_contact, party.CORRECTED, as_of)
+    joined = keys.join(contacts, list(ORG_KEY), "left")
+    return joined.groupBy("party_type").agg(
+        _long(F.count(F.lit(1))).alias("org_keys"),
+        _long(F.count("contact_name")).alias("with_contact"),
+        (F.count("contact_name") / F.count(F.lit(1))).alias("contact_share"),
+    )

@@ -53,6 +53,7 @@ REPORTS = {
     "delimiter_collisions": (q.delimiter_collisions, rs.DELIMITER_COLLISIONS_SQL),
     "preview_records": (q.preview_records, rs.PREVIEW_RECORDS_SQL),
     "record_fields_back": (q.record_fields_back, rs.RECORD_FIELDS_BACK_SQL),
+    "contact_coverage_at": (q.contact_coverage_at, rs.CONTACT_COVERAGE_AT_SQL),
 }
 
 
