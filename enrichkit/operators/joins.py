@@ -63,11 +63,19 @@ def heavy_keys(df: DataFrame, keys: Sequence[str], skew: SkewSettings = DEFAULT_
 
     At most ``skew.max_keys`` keys are returned, so the result is small enough
     to broadcast whatever the size of ``df``.  NULL keys are never hot: they
-    match nothing in an equi-join.
+    match nothing in an equi-join.  With ``skew.sample_fraction`` below 1 the
+    keys are counted on a seeded Bernoulli sample against a threshold scaled
+    to the sample (with a factor-two margin).
     """
-    counts = df.where(_all_not_null(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_ek_rows"))
+    fraction = skew.sample_fraction
+    rows = df.where(_all_not_null(keys)).select(*keys)
+    threshold = skew.min_rows
+    if fraction < 1.0:
+        rows = rows.sample(False, fraction, seed=29)
+        threshold = max(1, int(skew.min_rows * fraction / 2))
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_ek_rows"))
     return (
-        counts.where(F.col("_ek_rows") >= F.lit(skew.min_rows))
+        counts.where(F.col("_ek_rows") >= F.lit(threshold))
         .orderBy(F.col("_ek_rows").desc())
         .limit(skew.max_keys)
         .select(*keys)

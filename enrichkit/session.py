@@ -30,16 +30,21 @@ class SkewSettings:
 
     A key is hot when one side holds at least ``min_rows`` rows for it; at most
     ``max_keys`` hot keys are tracked (the most frequent ones), which bounds the
-    size of the broadcast hot-key table.  Rows of a hot key are spread over
-    ``buckets`` salt values, and the other side's rows of that key are copied
-    once per bucket.  ``broadcast_rows`` bounds tables joined by broadcast; a
-    table is broadcast only after a count proves it is under that bound.
+    size of the broadcast hot-key table.  Hot keys are counted on a Bernoulli
+    sample of ``sample_fraction`` of the rows (a key above ``min_rows`` shows up
+    thousands of times in it), so finding them shuffles a hundredth of the
+    keys; a hot key taken for cold only costs speed, never correctness.  Rows
+    of a hot key are spread over ``buckets`` salt values, and the other side's
+    rows of that key are copied once per bucket.  ``broadcast_rows`` bounds
+    tables joined by broadcast; a table is broadcast only after a count proves
+    it is under that bound.
     """
 
     min_rows: int = 1_000_000
     max_keys: int = 1_000
     buckets: int = 64
     broadcast_rows: int = 200_000
+    sample_fraction: float = 0.01
 
 
 DEFAULT_SKEW = SkewSettings()

@@ -12,7 +12,7 @@ from .conftest import assert_same, duck, table_dir
 
 # Thresholds low enough that the association's keys and group count as hot,
 # so the salted join paths run on the small test tables.
-TINY_SKEW = SkewSettings(min_rows=20, max_keys=50, buckets=4, broadcast_rows=10)
+TINY_SKEW = SkewSettings(min_rows=20, max_keys=50, buckets=4, broadcast_rows=10, sample_fraction=1.0)
 
 STAGES = {
     "party_contracts": (lambda i, s: party.party_contracts(i, skew=s), sql.PARTY_CONTRACTS_SQL),

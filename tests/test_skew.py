@@ -14,7 +14,7 @@ from enrichkit.session import SkewSettings
 
 from .conftest import table_dir
 
-SMALL = SkewSettings(min_rows=3, max_keys=5, buckets=4, broadcast_rows=2)
+SMALL = SkewSettings(min_rows=3, max_keys=5, buckets=4, broadcast_rows=2, sample_fraction=1.0)
 
 keys = st.sampled_from(["a", "b", "c", None])
 rows_big = st.lists(st.tuples(keys, st.integers(0, 3)), max_size=40)
@@ -70,7 +70,7 @@ def test_plans_have_no_python_udf_or_cross_product(spark):
 def test_hot_key_rows_spread_over_tasks(spark):
     from pyspark.sql import functions as F
 
-    skew = SkewSettings(min_rows=100, max_keys=5, buckets=8)
+    skew = SkewSettings(min_rows=100, max_keys=5, buckets=8, sample_fraction=1.0)
     big = spark.range(4000).select(
         F.when(F.col("id") % 10 != 0, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("k"),
         F.col("id").alias("v"),
@@ -90,3 +90,13 @@ def test_hot_key_rows_spread_over_tasks(spark):
     assert plain_tasks == 1
     assert tasks > 1
     assert out.where(F.col("k") == "hot").count() == 3600
+
+
+def test_sampled_detection_finds_the_hot_key(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.range(100_000).select(
+        F.when(F.col("id") % 5 < 2, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("k")
+    )
+    skew = SkewSettings(min_rows=10_000, max_keys=10, sample_fraction=0.05)
+    assert [r["k"] for r in heavy_keys(df, ["k"], skew).collect()] == ["hot"]
