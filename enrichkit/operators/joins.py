@@ -58,6 +58,27 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame | None:
     return None
 
 
+def per_kind_heavy_keys(df: DataFrame, kind: str, keys: Sequence[str], skew: SkewSettings = DEFAULT_SKEW) -> list:
+    """Hot keys of several key kinds tagged in one table, counted in one job.
+
+    ``df`` holds a ``kind`` column and the key columns; each kind's keys are
+    thresholded as in :func:`heavy_keys` and at most ``skew.max_keys`` of each
+    kind (the most frequent) come back to the driver as rows.
+    """
+    from pyspark.sql import Window
+
+    fraction = skew.sample_fraction
+    rows = df.where(_all_not_null(keys))
+    threshold = skew.min_rows
+    if fraction < 1.0:
+        rows = rows.sample(False, fraction, seed=29)
+        threshold = max(1, int(skew.min_rows * fraction / 2))
+    counts = rows.groupBy(kind, *keys).agg(F.count(F.lit(1)).alias("_ek_rows")).where(F.col("_ek_rows") >= threshold)
+    rank = F.row_number().over(Window.partitionBy(kind).orderBy(F.col("_ek_rows").desc()))
+    ranked = counts.select(kind, *keys, rank.alias("_ek_rank"))
+    return ranked.where(F.col("_ek_rank") <= skew.max_keys).select(kind, *keys).collect()
+
+
 def heavy_keys(df: DataFrame, keys: Sequence[str], skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
     """Keys of ``df`` with at least ``skew.min_rows`` rows, the most frequent first.
 

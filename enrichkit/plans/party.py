@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from enrichkit.functions.columns import composite_key, split_prefix, split_suffix, to_delimited, trim_spaces
 from enrichkit.operators import lookup as lk
-from enrichkit.operators.joins import attach, attach_trimmed, collect_heavy_keys, decode, salted_join
+from enrichkit.operators.joins import attach, attach_trimmed, decode, per_kind_heavy_keys, salted_join
 from enrichkit.operators.rows import group_max, key_guard, require_not_null, valid_at
 from enrichkit.operators.shape import MissingColumnError, add_placeholders, resolve_column, split_once
 from enrichkit.plans.schema import (
@@ -127,16 +127,31 @@ class HotKeys:
     def detect(cls, inputs: PartyInputs, skew: SkewSettings = DEFAULT_SKEW) -> HotKeys:
         """Heavy hitters of the role table's organisation key and of contract references.
 
-        Three small jobs (distributed counts over key columns) run here; each
-        returns at most ``skew.max_keys`` keys, kept as local tables.
+        One job counts all three key kinds together (on a sample, see
+        :class:`~enrichkit.session.SkewSettings`) and keeps at most
+        ``skew.max_keys`` keys per kind; the result is kept as local tables.
         """
         refs = inputs.contract_stub.select(
-            split_prefix("reference_number").alias("group_no"), split_suffix("reference_number").alias("account_no")
+            split_prefix("reference_number").alias("a"), split_suffix("reference_number").alias("b")
         )
+        tagged = (
+            inputs.party_role.select(F.lit("org").alias("kind"), F.col("org_class").alias("a"), F.col("org_id").alias("b"))
+            .unionByName(refs.select(F.lit("group").alias("kind"), "a", F.lit("").alias("b")))
+            .unionByName(refs.select(F.lit("pair").alias("kind"), "a", "b"))
+        )
+        found = per_kind_heavy_keys(tagged, "kind", ["a", "b"], skew)
+        spark = inputs.party_role.sparkSession
+
+        def table(kind: str, names: list[str]) -> DataFrame | None:
+            rows = [(r["a"], r["b"])[: len(names)] for r in found if r["kind"] == kind]
+            if not rows:
+                return None
+            return spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names))
+
         return cls(
-            org=collect_heavy_keys(inputs.party_role, list(ORG_KEY), skew),
-            group=collect_heavy_keys(refs, ["group_no"], skew),
-            pair=collect_heavy_keys(refs, list(LOOKUP_KEY), skew),
+            org=table("org", list(ORG_KEY)),
+            group=table("group", ["group_no"]),
+            pair=table("pair", list(LOOKUP_KEY)),
         )
 
     @classmethod
