@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from enrichkit.operators.rows import group_max, key_guard, valid_at
+from enrichkit.plans.party import conform_role
 from enrichkit.plans.schema import DEFAULT_AS_OF, ORG_KEY
 
 
@@ -44,6 +45,7 @@ def start_current_contacts(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         current_contact_updates(batch, as_of).write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
+    contact_stream = conform_role(contact_stream, "point_of_contact")
     writer = contact_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)

@@ -13,9 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from enrichkit.plans.party import AS_WRITTEN, PartyInputs, records_for_roles
-from enrichkit.plans.schema import DEFAULT_AS_OF, SOURCE_HEADERS
-from enrichkit.operators.shape import conform
+from enrichkit.plans.party import AS_WRITTEN, PartyInputs, conform_role, records_for_roles
+from enrichkit.plans.schema import DEFAULT_AS_OF
 
 
 def start_party_records(
@@ -29,7 +28,7 @@ def start_party_records(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Append the party records of arriving role rows to ``output_path`` (Parquet)."""
-    roles = conform(role_stream, {n: (n,) for n in SOURCE_HEADERS["party_role"]}, "party_role")
+    roles = conform_role(role_stream, "party_role")
     records = records_for_roles(roles, inputs, profile, as_of)
     writer = (
         records.writeStream.format("parquet")
