@@ -100,3 +100,18 @@ def test_sampled_detection_finds_the_hot_key(spark):
     )
     skew = SkewSettings(min_rows=10_000, max_keys=10, sample_fraction=0.05)
     assert [r["k"] for r in heavy_keys(df, ["k"], skew).collect()] == ["hot"]
+
+
+def test_results_do_not_depend_on_partition_count(spark):
+    inputs = party.PartyInputs.read_parquet(spark, table_dir("odd"))
+    saved = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(_rows(party.records(inputs.__class__(
+                **{k: getattr(inputs, k).repartition(int(n) + 2) for k in inputs.__dataclass_fields__}
+            ))))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", saved)
+    assert results[0] == results[1]
