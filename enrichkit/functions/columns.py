@@ -19,13 +19,10 @@ OPEN_END = "2100-01-01 00:00:00.000"
 
 # Timestamp shapes accepted in validity bounds: yyyy-MM-dd, optionally
 # followed by ' ' or 'T' and HH:mm:ss with an optional fraction.
-TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)?$"
+TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)?\z"
 
 # Ids that have an integer part: optional sign, digits, optional '.digits'.
-INTEGER_ID_SHAPE = r"^([+-]?[0-9]+)([.][0-9]*)?$"
-
-# White space that padding checks look for: space, tab and no-break space.
-PAD_CHARS = " \t "
+INTEGER_ID_SHAPE = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
 
 
 def _col(c) -> Column:
@@ -71,8 +68,7 @@ def interval_bound(c, open_value: str) -> Column:
 
 def as_of_literal(as_of: str) -> Column:
     """An ``as_of`` instant given as text, as a naive UTC timestamp literal."""
-    value = F.lit(as_of).try_cast("timestamp_ntz")
-    return value
+    return F.lit(as_of).try_cast("timestamp_ntz")
 
 
 def as_of_between(lower: Column, upper: Column, as_of: str) -> Column:
@@ -136,9 +132,9 @@ def is_blank(c) -> Column:
 def is_padded(c) -> Column:
     """True for non-blank values with leading or trailing white space."""
     c = _col(c)
-    return c.rlike("^[ \\t\\u00a0]|[ \\t\\u00a0]$") & ~is_blank(c)
+    return c.rlike("^[ \\t\\u00a0]|[ \\t\\u00a0]\\z") & ~is_blank(c)
 
 
 def strip_white(c) -> Column:
     """Strip leading and trailing space, tab and no-break space."""
-    return F.regexp_replace(_col(c), "^[ \\t\\u00a0]+|[ \\t\\u00a0]+$", "")
+    return F.regexp_replace(_col(c), "^[ \\t\\u00a0]+|[ \\t\\u00a0]+\\z", "")

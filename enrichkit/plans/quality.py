@@ -163,7 +163,7 @@ def reference_shape(c: Column) -> Column:
     return (
         F.when(c.isNull(), "null")
         .when(c == F.lit(TEXT_NULL), "text_null")
-        .when(c.rlike("^[ \\t\\u00a0]|[ \\t\\u00a0]$"), "padded")
+        .when(c.rlike("^[ \\t\\u00a0]|[ \\t\\u00a0]\\z"), "padded")
         .when(colons == 0, "no_colon")
         .when(c.startswith(":"), "empty_group")
         .when((colons == 1) & c.endswith(":"), "empty_account")
@@ -196,7 +196,7 @@ def invalid_party_ids(organization: DataFrame) -> DataFrame:
 
 def readable_date(c: Column) -> Column:
     """The text as a date if it is exactly yyyy-MM-dd and a real calendar date."""
-    return F.when(c.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), c.try_cast("date"))
+    return F.when(c.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"), c.try_cast("date"))
 
 
 def contract_date_issues(contracts: DataFrame) -> DataFrame:
@@ -277,7 +277,7 @@ def master_status_variants(master: DataFrame) -> DataFrame:
 
 def padded_lookup_keys(inputs: PartyInputs) -> DataFrame:
     """Key values carrying white space the job does not remove."""
-    lookup_pad = "^[\\t\\u00a0]|[\\t\\u00a0]$"
+    lookup_pad = "^[\\t\\u00a0]|[\\t\\u00a0]\\z"
     parts = [
         inputs.group_lookup.select(F.lit("group_lookup.group_no").alias("source"), F.col("group_no").alias("value"))
         .where(trim_spaces("value").rlike(lookup_pad)),
@@ -285,7 +285,7 @@ def padded_lookup_keys(inputs: PartyInputs) -> DataFrame:
         .where(trim_spaces("value").rlike(lookup_pad)),
         inputs.contract_stub.select(
             F.lit("contract_stub.reference_number").alias("source"), F.col("reference_number").alias("value")
-        ).where(F.col("value").rlike("^[ \\t\\u00a0]|[ \\t\\u00a0]$")),
+        ).where(F.col("value").rlike("^[ \\t\\u00a0]|[ \\t\\u00a0]\\z")),
     ]
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return out.groupBy("source", "value").agg(_long(F.count(F.lit(1))).alias("row_count"))
