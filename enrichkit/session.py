@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 # Settings a cluster job should run with.  Adaptive execution re-plans joins
 # from runtime sizes, coalesces small shuffle partitions towards the advisory
-# size and splits skewed partitions of joins whose sides are both shuffled.
+# size and splits skewed partitions of joins whose sides are both shuffled
+# (the known hot keys are salted by the plans themselves).
 # Scans are cut into splits of the same size.  For inputs of many terabytes,
 # also set spark.sql.shuffle.partitions high (thousands) and let adaptive
 # execution coalesce it down; the partitions then fit executor memory.
@@ -17,7 +18,6 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
 }
