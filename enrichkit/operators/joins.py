@@ -153,6 +153,25 @@ def salted_join(
     return salted_big.join(spread_small, [*keys, _SALT], how).drop(_SALT)
 
 
+def without_partner(
+    df: DataFrame,
+    keys_df: DataFrame,
+    keys: Sequence[str],
+    hot: DataFrame | None = None,
+    skew: SkewSettings = DEFAULT_SKEW,
+) -> DataFrame:
+    """Rows of ``df`` whose key equals no key of ``keys_df`` (NULL parts match nothing).
+
+    Rows with a NULL key part are kept without entering the join (a shuffle
+    would send all of them to one task); the others are anti-joined against
+    the distinct keys of ``keys_df``, salting hot keys of ``df``.
+    """
+    keys = list(keys)
+    distinct_keys = keys_df.select(*keys).where(_all_not_null(keys)).distinct()
+    keyed = salted_join(df.where(_all_not_null(keys)), distinct_keys, keys, "left_anti", hot, skew)
+    return keyed.select(*df.columns).unionByName(df.where(~_all_not_null(keys)))
+
+
 def attach(
     left: DataFrame,
     right: DataFrame,

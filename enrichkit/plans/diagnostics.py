@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from enrichkit.functions.columns import split_prefix
 from enrichkit.operators import lookup as lk
-from enrichkit.operators.joins import salted_join
+from enrichkit.operators.joins import salted_join, without_partner
 from enrichkit.plans import party
 from enrichkit.plans.party import HotKeys, PartyInputs
 from enrichkit.plans.schema import CONTRACT_KEY, DEFAULT_AS_OF, MASTER_FIELDS, ORG_KEY
@@ -77,8 +77,7 @@ def dropped_rejects(
     hot = party._hot(inputs, hot, skew)
     prepared = party.prepared_lookup(inputs)
     rejected = lk.rejects(party.lookup_exact(inputs, hot=hot, skew=skew, prepared=prepared), "group_name")
-    known = prepared.select("group_no").where(F.col("group_no").isNotNull()).distinct()
-    return salted_join(rejected, known, ["group_no"], "left_anti", hot.group, skew).select(*MASTER_FIELDS)
+    return without_partner(rejected, prepared, ["group_no"], hot.group, skew).select(*MASTER_FIELDS)
 
 
 def _group_outcomes(inputs: PartyInputs, prepared: DataFrame, profile: str, as_of: str, hot, skew) -> DataFrame:

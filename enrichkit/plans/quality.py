@@ -28,7 +28,7 @@ from enrichkit.functions.columns import (
     strip_white,
     trim_spaces,
 )
-from enrichkit.operators.joins import bounded_broadcast, salted_join
+from enrichkit.operators.joins import bounded_broadcast, without_partner
 from enrichkit.plans.party import HotKeys, PartyInputs
 from enrichkit.plans.schema import CONTRACT_KEY, ORG_KEY, ROLES
 from enrichkit.session import DEFAULT_SKEW, SkewSettings
@@ -113,16 +113,13 @@ def duplicate_org_keys(organization: DataFrame) -> DataFrame:
 
 def orphan_roles(inputs: PartyInputs, hot: HotKeys | None = None, skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
     """Roles whose organisation key matches no organisation row (NULL parts never match)."""
-    org_keys = inputs.organization.select(*ORG_KEY).distinct()
     hot_org = hot.org if hot is not None else None
-    return salted_join(inputs.party_role, org_keys, list(ORG_KEY), "left_anti", hot_org, skew)
+    return without_partner(inputs.party_role, inputs.organization, list(ORG_KEY), hot_org, skew)
 
 
 def roles_without_contract(inputs: PartyInputs) -> DataFrame:
     """Roles whose contract key matches no contract row (NULL parts never match)."""
-    contract_keys = inputs.contract_stub.select(*CONTRACT_KEY).distinct()
-    roles = inputs.party_role
-    return roles.join(contract_keys, list(CONTRACT_KEY), "left_anti").select(*roles.columns)
+    return without_partner(inputs.party_role, inputs.contract_stub, list(CONTRACT_KEY))
 
 
 def unknown_codes(inputs: PartyInputs, skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
@@ -254,15 +251,16 @@ def lookup_orphan_codes(inputs: PartyInputs) -> DataFrame:
         .agg(F.max((F.col("master_status") == F.lit("ACTIVE")).cast("int")).alias("_active"))
     )
     lookup = inputs.group_lookup
-    joined = lookup.join(masters, trim_spaces(lookup["org_code"]) == F.col("_name"), "left")
-    reason = (
-        F.when(F.col("org_code").isNull(), "code_null")
-        .when(F.col("_name").isNull(), "no_master")
-        .when(F.coalesce(F.col("_active"), F.lit(0)) == 0, "not_active")
-    )
-    return joined.select("group_no", "account_no", "org_code", reason.alias("reason")).where(
+    coded = lookup.where(F.col("org_code").isNotNull())
+    joined = coded.join(masters, trim_spaces(coded["org_code"]) == F.col("_name"), "left")
+    reason = F.when(F.col("_name").isNull(), "no_master").when(F.coalesce(F.col("_active"), F.lit(0)) == 0, "not_active")
+    with_master = joined.select("group_no", "account_no", "org_code", reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )
+    uncoded = lookup.where(F.col("org_code").isNull()).select(
+        "group_no", "account_no", "org_code", F.lit("code_null").alias("reason")
+    )
+    return with_master.unionByName(uncoded)
 
 
 def master_status_variants(master: DataFrame) -> DataFrame:
