@@ -32,6 +32,8 @@ from enrichkit.session import DEFAULT_SKEW, SkewSettings
 
 _HOT = "_ek_hot"
 _SALT = "_ek_salt"
+# Salt range for preserved rows whose key has a NULL part (they match nothing).
+_NULL_SPREAD = 1 << 16
 
 
 def _all_not_null(keys: Sequence[str]) -> Column:
@@ -129,27 +131,41 @@ def salted_join(
     """Join ``big`` to ``small`` on equal ``keys``, spreading hot keys of ``big``.
 
     ``how`` is ``'inner'``, ``'left'`` (``big`` preserved), ``'left_semi'`` or
-    ``'left_anti'``.  ``hot`` is a
-    bounded table of hot key values, usually from :func:`heavy_keys`; when it
-    is None the join is a plain equi-join.  Rows of a hot key in ``big`` get a
-    salt from a hash of the whole row and its input partition, so even exact
-    copies arriving from different partitions spread out; ``small``'s rows of
-    that key are copied to every salt.  The result is the same multiset as the
-    plain join.  Column names other than ``keys`` must not overlap.
+    ``'left_anti'``.  ``hot`` is a bounded table of hot key values, usually
+    from :func:`heavy_keys`.  Rows of a hot key in ``big`` get a salt from a
+    hash of the whole row and its input partition, so even exact copies
+    arriving from different partitions spread out; ``small``'s rows of that
+    key are copied to every salt.  When ``big`` is preserved (left and anti
+    joins), rows with a NULL key part, which match nothing, are spread over a
+    wide salt range instead of all hashing to one task.  The result is the
+    same multiset as the plain join.  Column names other than ``keys`` must
+    not overlap.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"salted_join supports inner, left, left_semi and left_anti joins, not {how!r}")
-    if hot is None:
-        return big.join(small, list(keys), how)
-    flags = F.broadcast(hot.select(*keys).withColumn(_HOT, F.lit(True)))
+    keys = list(keys)
+    preserved = how in ("left", "left_anti")
+    if hot is None and not preserved:
+        return big.join(small, keys, how)
     big_cols = big.columns
-    salt = F.when(
-        F.col(_HOT),
-        F.pmod(F.xxhash64(*[F.col(c) for c in big_cols], F.spark_partition_id()), F.lit(skew.buckets)).cast("int"),
-    ).otherwise(F.lit(0))
-    salted_big = big.join(flags, list(keys), "left").select(*big_cols, salt.alias(_SALT))
-    copies = F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(skew.buckets - 1))).otherwise(F.array(F.lit(0)))
-    spread_small = small.join(flags, list(keys), "left").select(*small.columns, F.explode(copies).alias(_SALT))
+    row_hash = F.xxhash64(*[F.col(c) for c in big_cols], F.spark_partition_id())
+    if hot is not None:
+        flags = F.broadcast(hot.select(*keys).withColumn(_HOT, F.lit(True)))
+        flagged_big = big.join(flags, keys, "left")
+        is_hot = F.coalesce(F.col(_HOT), F.lit(False))
+        copies = F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(skew.buckets - 1))).otherwise(F.array(F.lit(0)))
+        spread_small = small.join(flags, keys, "left").select(*small.columns, F.explode(copies).alias(_SALT))
+    else:
+        flagged_big = big
+        is_hot = F.lit(False)
+        spread_small = small.select(*small.columns, F.lit(0).alias(_SALT))
+    salt = (
+        F.when(~_all_not_null(keys), F.pmod(row_hash, F.lit(_NULL_SPREAD)))
+        .when(is_hot, F.pmod(row_hash, F.lit(skew.buckets)))
+        .otherwise(F.lit(0))
+        .cast("int")
+    )
+    salted_big = flagged_big.select(*big_cols, salt.alias(_SALT))
     return salted_big.join(spread_small, [*keys, _SALT], how).drop(_SALT)
 
 

@@ -115,3 +115,25 @@ def test_results_do_not_depend_on_partition_count(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", saved)
     assert results[0] == results[1]
+
+
+def test_null_key_rows_of_a_left_join_spread_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    big = spark.range(4000).select(
+        F.when(F.col("id") % 10 != 0, F.lit(None)).otherwise(F.col("id").cast("string")).alias("k"),
+        F.col("id").alias("v"),
+    )
+    small = spark.createDataFrame([("10", "x")], "k string, w string")
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = salted_join(big, small, ["k"], "left")
+        tasks = out.where(F.col("k").isNull()).select(F.spark_partition_id().alias("p")).distinct().count()
+        rows = _rows(out)
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert tasks > 1
+    assert rows == _rows(big.join(small, ["k"], "left"))
