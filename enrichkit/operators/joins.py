@@ -158,7 +158,8 @@ def salted_join(
     else:
         flagged_big = big
         is_hot = F.lit(False)
-        spread_small = small.select(*small.columns, F.lit(0).alias(_SALT))
+        # a generated (not constant) salt keeps the salt an equi-join key
+        spread_small = small.select(*small.columns, F.explode(F.array(F.lit(0))).alias(_SALT))
     salt = (
         F.when(~_all_not_null(keys), F.pmod(row_hash, F.lit(_NULL_SPREAD)))
         .when(is_hot, F.pmod(row_hash, F.lit(skew.buckets)))
