@@ -253,7 +253,13 @@ def attach_trimmed(
 
     The ``where`` condition on ``other`` belongs to the join condition: rows of
     ``df`` without a qualifying partner are kept with NULL ``other`` columns.
+    Rows of ``df`` with a NULL key are spread over many tasks (see
+    :func:`salted_join`).
     """
     if where is not None:
         other = other.where(where)
-    return df.join(other, trim_spaces(df[left_key]) == trim_spaces(other[right_key]), "left")
+    key = "_ek_trimmed_key"
+    joined = salted_join(
+        df.withColumn(key, trim_spaces(df[left_key])), other.withColumn(key, trim_spaces(other[right_key])), [key], "left"
+    )
+    return joined.drop(key)

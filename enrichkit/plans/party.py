@@ -205,7 +205,7 @@ def party_contracts(
         *CONTRACT_KEY, "start_date", "end_date", "status_code", "reference_number"
     )
     with_roles = attach(org, roles, list(ORG_KEY), hot.org, skew)
-    with_contracts = with_roles.join(contracts, list(CONTRACT_KEY), "left")
+    with_contracts = salted_join(with_roles, contracts, list(CONTRACT_KEY), "left", None, skew)
     decoded = decode(with_contracts, inputs.domain_code, DECODED_CODES, skew=skew)
     return decoded.select(*PARTY_CONTRACT_COLUMNS)
 
@@ -274,8 +274,8 @@ def prepared_lookup(inputs: PartyInputs) -> DataFrame:
         lookup, inputs.master_org, "org_code", "master_name", where=F.col("master_status") == F.lit("ACTIVE")
     )
     return joined.select(
-        trim_spaces(lookup["group_no"]).alias("group_no"),
-        trim_spaces(lookup["account_no"]).alias("account_no"),
+        trim_spaces("group_no").alias("group_no"),
+        trim_spaces("account_no").alias("account_no"),
         *[c for c in PREPARED_LOOKUP_COLUMNS if c not in LOOKUP_KEY],
     )
 

@@ -21,7 +21,7 @@ from enrichkit.functions.columns import (
     interval_bound,
     replace_sentinel,
 )
-from enrichkit.operators.joins import attach, decode
+from enrichkit.operators.joins import attach, decode, salted_join
 from enrichkit.operators.rows import key_guard, valid_at
 from enrichkit.operators.shape import conform, split_fields, split_once
 from enrichkit.plans import party
@@ -53,7 +53,7 @@ def role_contracts(inputs: PartyInputs) -> DataFrame:
     """Roles with their contracts on the (class, id) contract key; roles without contracts kept."""
     roles = inputs.party_role.select(*ORG_KEY, "role_code", *CONTRACT_KEY)
     contracts = inputs.contract_stub.select(*CONTRACT_KEY, "start_date", "end_date", "status_code", "reference_number")
-    return roles.join(contracts, list(CONTRACT_KEY), "left").select(
+    return salted_join(roles, contracts, list(CONTRACT_KEY), "left").select(
         *ORG_KEY, "role_code", *CONTRACT_KEY, "start_date", "end_date", "status_code", "reference_number"
     )
 
