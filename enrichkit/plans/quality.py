@@ -58,21 +58,30 @@ def all_cells(tables: Mapping[str, DataFrame], roles: Sequence[str] = ROLES) ->
 
 
 def input_column_profile(tables: Mapping[str, DataFrame], roles: Sequence[str] = ROLES) -> DataFrame:
-    """Per (table, column): rows, SQL NULLs, text NULLs, blanks, padded, distinct values, longest value."""
-    value = F.col("value")
+    """Per (table, column): rows, SQL NULLs, text NULLs, blanks, padded, distinct values, longest value.
+
+    Cells are first counted per distinct value (partially aggregated before
+    the shuffle, so a value repeated across a huge column costs one row per
+    task); every measure is then a sum or maximum over those value counts,
+    with each value's tests evaluated once instead of once per cell.
+    """
+    per_value = all_cells(tables, roles).groupBy("table_name", "column_name", "value").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    value, n = F.col("value"), F.col("_n")
     text_null = F.upper(trim_spaces(value)) == F.lit(TEXT_NULL)
-    return (
-        all_cells(tables, roles)
-        .groupBy("table_name", "column_name")
-        .agg(
-            _long(F.count(F.lit(1))).alias("row_count"),
-            _long(F.sum(F.when(value.isNull(), 1).otherwise(0))).alias("null_count"),
-            _long(F.sum(F.when(text_null, 1).otherwise(0))).alias("text_null_count"),
-            _long(F.sum(F.when(is_blank(value), 1).otherwise(0))).alias("blank_count"),
-            _long(F.sum(F.when(is_padded(value), 1).otherwise(0))).alias("padded_count"),
-            _long(F.count_distinct(value)).alias("distinct_count"),
-            F.max(F.char_length(value)).cast("int").alias("max_length"),
-        )
+
+    def rows_where(cond: Column) -> Column:
+        return _long(F.sum(F.when(cond, n).otherwise(0)))
+
+    return per_value.groupBy("table_name", "column_name").agg(
+        _long(F.sum(n)).alias("row_count"),
+        rows_where(value.isNull()).alias("null_count"),
+        rows_where(text_null).alias("text_null_count"),
+        rows_where(is_blank(value)).alias("blank_count"),
+        rows_where(is_padded(value)).alias("padded_count"),
+        _long(F.count(value)).alias("distinct_count"),
+        F.max(F.char_length(value)).cast("int").alias("max_length"),
     )
 
 
