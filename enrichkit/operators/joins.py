@@ -16,6 +16,9 @@ a key to one task.  The helpers here keep those joins spread out:
   so the join is rewritten as a (salted) inner join plus the left rows whose
   key has no partner, found with an anti join against the right side's
   distinct keys (pre-aggregated before the shuffle).
+* :func:`without_partner` is an anti join that keeps rows with a NULL key
+  part without shuffling them; in preserved (left and anti) salted joins such
+  rows are spread over a wide salt range instead of all hashing to one task.
 * :func:`bounded_broadcast` broadcasts a table only after a bounded count
   proves it is small; otherwise the caller's shuffle join is used.
 """
@@ -24,7 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from enrichkit.functions.columns import trim_spaces
@@ -67,8 +70,6 @@ def per_kind_heavy_keys(df: DataFrame, kind: str, keys: Sequence[str], skew: Ske
     thresholded as in :func:`heavy_keys` and at most ``skew.max_keys`` of each
     kind (the most frequent) come back to the driver as rows.
     """
-    from pyspark.sql import Window
-
     fraction = skew.sample_fraction
     rows = df.where(_all_not_null(keys))
     threshold = skew.min_rows
