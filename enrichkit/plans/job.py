@@ -42,6 +42,7 @@ def run(
     skew: SkewSettings = DEFAULT_SKEW,
     checkpoint_records: bool = True,
     multiline: bool = True,
+    extract_format: str = "csv",
 ) -> RunResult:
     """Run the job from a manifest of CSV extracts to ``output_dir/output_name``.
 
@@ -52,9 +53,10 @@ def run(
 
     ``multiline`` allows quoted line breaks in the extracts; extracts known to
     have none can be read with ``multiline=False`` so large files split into
-    many tasks.
+    many tasks.  ``extract_format='parquet'`` reads columnar extracts instead
+    of CSV.
     """
-    tables = load_manifest(spark, base, manifest, ROLES, multiline)
+    tables = load_manifest(spark, base, manifest, ROLES, multiline, extract_format)
     inputs = party.PartyInputs.from_tables(tables)
     hot = party.HotKeys.detect(inputs, skew)
     fields = party.master_fields(inputs, profile, as_of, hot, skew)

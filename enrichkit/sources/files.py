@@ -78,12 +78,29 @@ def bind_manifest(lines: Sequence[str], roles: Sequence[str], base: str) -> dict
     return {role: f"{base}/{line}" for role, line in zip(roles, lines)}
 
 
+EXTRACT_FORMATS = ("csv", "parquet")
+
+
+def read_extract(spark: SparkSession, path: str, fmt: str = "csv", multiline: bool = True) -> DataFrame:
+    """Read one extract: header CSV (all text) or Parquet (columnar, for large deliveries)."""
+    if fmt == "csv":
+        return read_csv(spark, path, multiline)
+    if fmt == "parquet":
+        return spark.read.parquet(path)
+    raise ValueError(f"extract format must be one of {EXTRACT_FORMATS}, not {fmt!r}")
+
+
 def load_manifest(
-    spark: SparkSession, base: str, manifest: str, roles: Sequence[str], multiline: bool = True
+    spark: SparkSession, base: str, manifest: str, roles: Sequence[str], multiline: bool = True, fmt: str = "csv"
 ) -> dict[str, DataFrame]:
-    """Read the extracts a manifest names and bind them to ``roles`` by line position."""
+    """Read the extracts a manifest names and bind them to ``roles`` by line position.
+
+    Extracts are header CSV files by default; ``fmt='parquet'`` reads columnar
+    extracts, which split into many tasks and let the scans read only the
+    columns the job uses.
+    """
     paths = bind_manifest(manifest_lines(spark, manifest), roles, base)
-    return {role: read_csv(spark, path, multiline) for role, path in paths.items()}
+    return {role: read_extract(spark, path, fmt, multiline) for role, path in paths.items()}
 
 
 def manifest_summary(spark: SparkSession, base: str, manifest: str, roles: Sequence[str]) -> DataFrame:
@@ -95,7 +112,7 @@ def manifest_summary(spark: SparkSession, base: str, manifest: str, roles: Seque
     """
     paths = bind_manifest(manifest_lines(spark, manifest), roles, base)
     tagged = None
-    for number, (role, path) in enumerate(paths.items(), start=1):
+    for role, path in paths.items():
         part = read_csv(spark, path).select(F.lit(role).alias("role")).groupBy("role").count()
         tagged = part if tagged is None else tagged.unionByName(part)
     meta = spark.createDataFrame(

@@ -121,3 +121,19 @@ def test_rerun_replaces_output(spark, scratch_dir):
     run(spark, base, manifest, out, "records")
     again = run(spark, base, manifest, out, "records")
     assert Counter(r["record"] for r in again.records.collect()) == Counter(AS_WRITTEN)
+
+
+def test_parquet_extracts(spark, scratch_dir):
+    """The job reads columnar extracts named by a manifest, with the same result as from tables."""
+    from enrichkit.plans import party_sql
+
+    from .conftest import duck, table_dir
+
+    folder = table_dir("sf0.001")
+    manifest = os.path.join(scratch_dir, "manifest.txt")
+    with open(manifest, "w") as fh:
+        fh.write("\n".join(f"{role}.parquet" for role in ROLES) + "\n")
+    result = run(spark, folder, manifest, os.path.join(scratch_dir, "out"), "records", extract_format="parquet")
+    got = Counter(r["record"] for r in result.records.collect())
+    want = Counter(r[0] for r in duck(folder).execute(party_sql.PARTY_EXTRACT_SQL).fetchall())
+    assert got == want
