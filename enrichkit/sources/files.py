@@ -103,7 +103,9 @@ def load_manifest(
     return {role: read_extract(spark, path, fmt, multiline) for role, path in paths.items()}
 
 
-def manifest_summary(spark: SparkSession, base: str, manifest: str, roles: Sequence[str]) -> DataFrame:
+def manifest_summary(
+    spark: SparkSession, base: str, manifest: str, roles: Sequence[str], fmt: str = "csv"
+) -> DataFrame:
     """One row per bound role: role, role_no, path and the extract's data row count.
 
     The counts are computed by one distributed job over all extracts (each
@@ -113,7 +115,7 @@ def manifest_summary(spark: SparkSession, base: str, manifest: str, roles: Seque
     paths = bind_manifest(manifest_lines(spark, manifest), roles, base)
     tagged = None
     for role, path in paths.items():
-        part = read_csv(spark, path).select(F.lit(role).alias("role")).groupBy("role").count()
+        part = read_extract(spark, path, fmt).select(F.lit(role).alias("role")).groupBy("role").count()
         tagged = part if tagged is None else tagged.unionByName(part)
     meta = spark.createDataFrame(
         [(role, number, path) for number, (role, path) in enumerate(paths.items(), start=1)],
