@@ -128,15 +128,19 @@ def salted_join(
     how: str = "inner",
     hot: DataFrame | None = None,
     skew: SkewSettings = DEFAULT_SKEW,
+    spread_on: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``big`` to ``small`` on equal ``keys``, spreading hot keys of ``big``.
 
     ``how`` is ``'inner'``, ``'left'`` (``big`` preserved), ``'left_semi'`` or
     ``'left_anti'``.  ``hot`` is a bounded table of hot key values, usually
     from :func:`heavy_keys`.  Rows of a hot key in ``big`` get a salt from a
-    hash of the whole row and its input partition, so even exact copies
-    arriving from different partitions spread out; ``small``'s rows of that
-    key are copied to every salt.  When ``big`` is preserved (left and anti
+    hash of the key, the input partition and the ``spread_on`` columns, so a
+    hot key read from many partitions spreads out, and rows within one
+    partition spread when ``spread_on`` names columns that vary between
+    them.  Only columns the caller needs anyway should be named, so that
+    column pruning still reaches the scans.  ``small``'s rows of a hot key are
+    copied to every salt.  When ``big`` is preserved (left and anti
     joins), rows with a NULL key part, which match nothing, are spread over a
     wide salt range instead of all hashing to one task.  The result is the
     same multiset as the plain join.  Column names other than ``keys`` must
@@ -149,7 +153,7 @@ def salted_join(
     if hot is None and not preserved:
         return big.join(small, keys, how)
     big_cols = big.columns
-    row_hash = F.xxhash64(*[F.col(c) for c in big_cols], F.spark_partition_id())
+    row_hash = F.xxhash64(*[F.col(c) for c in (*keys, *spread_on)], F.spark_partition_id())
     if hot is not None:
         flags = F.broadcast(hot.select(*keys).withColumn(_HOT, F.lit(True)))
         flagged_big = big.join(flags, keys, "left")

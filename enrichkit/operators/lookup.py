@@ -54,6 +54,7 @@ def lookup_exact(
     attributes: Sequence[str],
     hot: DataFrame | None = None,
     skew: SkewSettings = DEFAULT_SKEW,
+    spread_on: Sequence[str] = (),
 ) -> DataFrame:
     """Left-join ``attributes`` of ``lookup`` to ``df`` on exact ``keys``.
 
@@ -62,7 +63,7 @@ def lookup_exact(
     salted so a heavily referenced key does not land in one task.
     """
     right = lookup.select(*keys, *attributes)
-    return salted_join(df, right, list(keys), "left", hot, skew)
+    return salted_join(df, right, list(keys), "left", hot, skew, spread_on)
 
 
 def matched(df: DataFrame, flag: str) -> DataFrame:
@@ -116,7 +117,7 @@ def _join_groups(
     execution broadcasts it at run time when its measured size is small;
     otherwise the salted shuffle join spreads the rows of hot groups.
     """
-    return salted_join(big, small, [key], how, hot, skew)
+    return salted_join(big, small, [key], how, hot, skew, [c for c in big.columns if c != key])
 
 
 def fallback(

@@ -251,7 +251,8 @@ def records_for_roles(
     contacts = current_contacts(inputs.point_of_contact, profile, as_of)
     role_contracts = roles.join(contracts, list(CONTRACT_KEY), "inner")
     org_contacts = org.join(contacts, list(ORG_KEY), "left")
-    joined = salted_join(role_contracts, org_contacts, list(ORG_KEY), "inner", hot_org, skew)
+    spread = ("role_code", "status_code", "reference_number", "start_date", "end_date")
+    joined = salted_join(role_contracts, org_contacts, list(ORG_KEY), "inner", hot_org, skew, spread)
     decoded = decode(joined, inputs.domain_code, DECODED_CODES, skew=skew)
     keyed = split_once(decoded, "reference_number", ("group_no", "account_no")).select(
         "*", composite_key("org_class", "org_id").alias("party_key"), F.col("org_name").alias("account_name")
@@ -297,7 +298,8 @@ def lookup_exact(
     hot = _hot(inputs, hot, skew)
     records = party_records(inputs, profile, as_of, hot, skew)
     prepared = prepared_lookup(inputs) if prepared is None else prepared
-    looked_up = lk.lookup_exact(records, prepared, list(LOOKUP_KEY), list(LOOKUP_ATTRIBUTES), hot.pair, skew)
+    spread = [c for c in MASTER_FIELDS if c in records.columns and c not in LOOKUP_KEY + PLACEHOLDERS]
+    looked_up = lk.lookup_exact(records, prepared, list(LOOKUP_KEY), list(LOOKUP_ATTRIBUTES), hot.pair, skew, spread)
     return looked_up.select(*MASTER_FIELDS, *carry)
 
 
