@@ -106,21 +106,6 @@ def heavy_keys(df: DataFrame, keys: Sequence[str], skew: SkewSettings = DEFAULT_
     )
 
 
-def collect_heavy_keys(df: DataFrame, keys: Sequence[str], skew: SkewSettings = DEFAULT_SKEW) -> DataFrame | None:
-    """The hot keys of ``df`` as a small local table, or None when no key is hot.
-
-    Runs :func:`heavy_keys` once; at most ``skew.max_keys`` rows reach the
-    driver, so the result is a proven-small table that every later join can
-    broadcast without recomputing the count.  When nothing is hot the joins
-    need no salting at all.
-    """
-    rows = heavy_keys(df, keys, skew).collect()
-    if not rows:
-        return None
-    schema = df.select(*keys).schema
-    return df.sparkSession.createDataFrame(rows, schema)
-
-
 def salted_join(
     big: DataFrame,
     small: DataFrame,
