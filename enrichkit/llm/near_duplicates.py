@@ -14,9 +14,9 @@ into all their pairs:
 * Documents with equal sets stand for each other and are looked up once.
 * A document can only be linked if enough of its shingles occur elsewhere; heavily
   edited copies drop out by that count.
-* In each bucket the documents are compared with the one that has most company, and
-  what is not connected to it by then with the next ones, twice as many each time,
-  until every bucket is connected or fully compared.
+* In each bucket the documents are first compared with the one that has most
+  company, which connects the copies of a common original.  Only documents that are
+  not connected by then, and could be alike by their counts, are compared in pairs.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from enrichkit.llm.common import WORD, stored
@@ -114,15 +114,19 @@ def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"])
 
 
-def _buckets(signatures: DataFrame) -> DataFrame:
-    """Documents by each chunk of their signature with one value left out, where two or more meet."""
-    keys = [
+def _keys(signature: str) -> Column:
+    """A key for each chunk of a signature with each of its values left out."""
+    return F.array(*(
         F.xxhash64(F.lit(chunk * CHUNK_VALUES + left_out), *(
-            F.get("signature", F.lit(chunk * CHUNK_VALUES + i)) for i in range(CHUNK_VALUES) if i != left_out
+            F.get(signature, F.lit(chunk * CHUNK_VALUES + i)) for i in range(CHUNK_VALUES) if i != left_out
         ))
         for chunk in range(CHUNKS) for left_out in range(CHUNK_VALUES)
-    ]
-    keyed = signatures.select("id", F.explode(F.array(*keys)).alias("bucket"))
+    ))
+
+
+def _buckets(signatures: DataFrame) -> DataFrame:
+    """Documents by the keys of their signatures, where two or more meet."""
+    keyed = signatures.select("id", F.explode(_keys("signature")).alias("bucket"))
     met = keyed.withColumn("members", F.expr("count(*) over (partition by bucket)")).where("members > 1")
     return stored(met, "buckets")
 
@@ -156,40 +160,38 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(alike).select("a", "b")
 
 
-def _linked(buckets: DataFrame, sets: DataFrame, similarity: int) -> DataFrame | None:
-    """Enough confirmed links to connect all documents that are linked at all."""
+def _linked(buckets: DataFrame, signatures: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """The root of each document that has links, from enough confirmed links to connect all that are linked."""
     # A shingle with one owner cannot be shared; too many of them rule out every link.
     alone = (
         sets.select("id", F.explode("shingles").alias("shingle"))
         .groupBy("shingle").agg(F.count("*").alias("owners"), F.min("id").alias("id")).where("owners = 1")
         .groupBy("id").agg(F.count("*").alias("alone"))
     )
-    linkable = sets.select("id", F.size("shingles").alias("n")).join(alone, "id", "left").where(
-        F.lit(100) * (F.col("n") - F.coalesce("alone", F.lit(0))) >= F.lit(similarity) * F.col("n")
-    )
-    members = buckets.join(linkable.select("id"), "id")
-    company = members.groupBy("id").agg(F.sum("members").alias("company"))
-    rank = F.expr("row_number() over (partition by bucket order by company desc, id)")
-    ranked = stored(members.join(company, "id").select("bucket", "id", rank.alias("place")), "places")
-
-    links, compared, leaders = None, 0, 1
-    while True:
-        rest = ranked.where(F.col("place") > compared)
-        if links is None:
-            rest = rest.withColumn("root", F.col("id"))
-        else:
-            rest = rest.join(components(links), "id", "left").withColumn("root", F.coalesce("root", "id"))
-        # A bucket is done when those not yet compared with everyone belong together.
-        apart = F.expr("min(root) over (partition by bucket) <> max(root) over (partition by bucket)")
-        rest = stored(rest.withColumn("apart", apart).where("apart").select("bucket", "id", "place", "root"), "rest")
-        if rest.isEmpty():
-            return links
-        heads = rest.where(F.col("place") <= compared + leaders)
-        heads = heads.select("bucket", F.col("id").alias("a"), F.col("root").alias("root_a"), F.col("place").alias("place_a"))
-        pairs = rest.join(heads, "bucket").where("place > place_a and root <> root_a").select("a", F.col("id").alias("b"))
-        found = _confirmed(pairs.distinct(), sets, similarity)
-        links = stored(found if links is None else links.union(found), "links")
-        compared, leaders = compared + leaders, 2 * leaders
+    sizes = sets.select("id", F.size("shingles").alias("n")).join(alone, "id", "left").na.fill(0, ["alone"])
+    linkable = sizes.where(F.lit(100) * (F.col("n") - F.col("alone")) >= F.lit(similarity) * F.col("n"))
+    company = buckets.groupBy("id").agg(F.sum("members").alias("company"))
+    ranked = stored(buckets.select("bucket", "id").join(linkable.join(company, "id"), "id"), "ranked")
+    # What two documents can share at most, given the shingles that nobody else has.
+    possible = F.expr(f"100 * least(n - alone, n_a - alone_a) >= {similarity} * greatest(n + alone_a, n_a + alone)")
+
+    # First every document meets the one with most company in each of its buckets.
+    heads = ranked.groupBy("bucket").agg(F.max(F.struct("company", -F.col("id"), "n", "alone")).alias("head"))
+    heads = heads.select("bucket", -F.col("head.col2"), "head.n", "head.alone").toDF("bucket", "a", "n_a", "alone_a")
+    pairs = ranked.join(heads, "bucket").where(possible & (F.col("id") != F.col("a"))).select("a", F.col("id").alias("b"))
+    links = stored(_confirmed(pairs.distinct(), sets, similarity), "links")
+
+    # Then those that are still apart meet, each pair in the least of its common buckets.
+    roots = components(links)
+    apart = F.expr("min(root) over (partition by bucket) <> max(root) over (partition by bucket)")
+    rest = ranked.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")).withColumn("apart", apart).where("apart")
+    rest = stored(rest.join(signatures, "id").select("bucket", "id", "root", "n", "alone", "signature", _keys("signature").alias("keys")), "apart")
+    other = rest.select("bucket", *(F.col(c).alias(f"{c}_a") for c in rest.columns if c != "bucket"))
+    close = F.expr(f"size(filter(zip_with(signature, signature_a, (x, y) -> x <> y), differs -> differs)) <= {DISTANCE}")
+    once = F.array_min(F.array_intersect("keys", "keys_a")) == F.col("bucket")
+    pairs = rest.join(other, "bucket").where(F.expr("id > id_a and root <> root_a") & possible & close & once)
+    more = stored(_confirmed(pairs.select(F.col("id_a").alias("a"), F.col("id").alias("b")), sets, similarity), "links")
+    return roots if more.isEmpty() else components(links.union(more))
 
 
 def group_near_duplicates(docs: DataFrame, *, similarity: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -218,9 +220,8 @@ def group_near_duplicates(docs: DataFrame, *, similarity: int = 80, id_col: str
     sets = stored(
         rows.join(members, F.col("doc_id") == F.col("id"), "left_semi").mapInArrow(_set_batches, "id long, shingles array<long>"), "sets"
     )
-    links = _linked(buckets, sets, similarity)
-    if links is not None:
-        classes = classes.join(components(links), "id", "left").withColumn("id", F.coalesce("root", "id"))
+    roots = _linked(buckets, classes.select("id", "signature"), sets, similarity)
+    classes = classes.join(roots, "id", "left").withColumn("id", F.coalesce("root", "id"))
     named = stored(classes.select("digest", F.col("id").alias("component_id")), "components")
     own = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
     component = F.coalesce(own, F.col("component_id"))
