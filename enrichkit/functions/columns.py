@@ -7,6 +7,8 @@ ANSI mode (no implicit cast can raise).
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ OPEN_END = "2100-01-01 00:00:00.000"
 TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)?\z"
 
 # Ids that have an integer part: optional sign, digits, optional '.digits'.
-INTEGER_ID_SHAPE = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
+INTEGER_ID_SHAPE = r"^([+-]?[0-9]+)([.][0-9]+)?\z"
 
 
 def _col(c) -> Column:
@@ -66,12 +68,23 @@ def interval_bound(c, open_value: str) -> Column:
     )
 
 
-def as_of_literal(as_of: str) -> Column:
-    """An ``as_of`` instant given as text, as a naive UTC timestamp literal."""
-    return F.lit(as_of).try_cast("timestamp_ntz")
+def as_of_literal(as_of: str | datetime) -> Column:
+    """An ``as_of`` instant as a naive UTC timestamp literal.
+
+    Takes a ``datetime``, ISO text such as ``2021-06-01 00:00:00+02:00``, or
+    ``"now"`` for the current time.  An instant without a time zone is UTC; text that
+    is none of these raises ``ValueError``.
+    """
+    if as_of == "now":
+        as_of = datetime.now(timezone.utc)
+    elif isinstance(as_of, str):
+        as_of = datetime.fromisoformat(as_of)
+    if as_of.tzinfo is not None:
+        as_of = as_of.astimezone(timezone.utc).replace(tzinfo=None)
+    return F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def as_of_between(lower: Column, upper: Column, as_of: str) -> Column:
+def as_of_between(lower: Column, upper: Column, as_of: str | datetime) -> Column:
     """True when ``lower <= as_of <= upper``; NULL bounds give NULL (false)."""
     instant = as_of_literal(as_of)
     return (lower <= instant) & (instant <= upper)

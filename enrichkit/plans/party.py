@@ -57,7 +57,6 @@ from enrichkit.plans.schema import (
     REPRESENTATIVE_ORDER,
     ROLES,
     header_mapping,
-    table_ddl,
 )
 from enrichkit.session import DEFAULT_SKEW, SkewSettings
 
@@ -107,12 +106,9 @@ class PartyInputs:
 
 
 def read_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The seven tables stored as ``folder/<role>.parquet`` under their working column names.
-
-    The schema is given, not inferred, so no file footer is read while planning.
-    """
+    """The seven tables stored as ``folder/<role>.parquet``, with the columns that the files have."""
     folder = folder.rstrip("/")
-    return {r: spark.read.schema(table_ddl(r)).parquet(f"{folder}/{r}.parquet") for r in ROLES}
+    return {r: spark.read.parquet(f"{folder}/{r}.parquet") for r in ROLES}
 
 
 @dataclass(frozen=True)

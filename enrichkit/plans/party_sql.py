@@ -62,7 +62,7 @@ def _party_records(contacts: str) -> str:
     return f"""
 SELECT pc.org_class, pc.org_id,
   CASE WHEN pc.org_id IS NULL THEN ''
-       WHEN TRY_CAST(regexp_extract(pc.org_id, '^([+-]?[0-9]+)([.][0-9]*)?$', 1) AS INTEGER) > 0
+       WHEN TRY_CAST(regexp_extract(pc.org_id, '^([+-]?[0-9]+)([.][0-9]+)?$', 1) AS INTEGER) > 0
        THEN concat_ws('~', pc.org_class, pc.org_id) END AS party_key,
   CASE WHEN strpos(pc.reference_number, ':') = 0 THEN pc.reference_number
        ELSE substr(pc.reference_number, 1, strpos(pc.reference_number, ':') - 1) END AS group_no,

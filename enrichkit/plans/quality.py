@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from enrichkit.functions.columns import (
+    parse_timestamp,
     INTEGER_ID_SHAPE,
     OPEN_END,
     OPEN_START,
@@ -303,13 +304,13 @@ def shared_tax_ids(organization: DataFrame) -> DataFrame:
     tax = F.regexp_replace(F.col("tax_id"), "[\\s\\u00a0-]", "")
     party = F.concat(F.coalesce("org_class", F.lit("")), F.lit("~"), F.coalesce("org_id", F.lit("")))
     keys = (
-        organization.select(tax.alias("tax_id"), party.alias("party"))
+        organization.select(tax.alias("tax_id"), *ORG_KEY)
         .where(F.col("tax_id").isNotNull() & (F.col("tax_id") != "") & (F.upper("tax_id") != F.lit(TEXT_NULL)))
         .distinct()
     )
     return (
         keys.groupBy("tax_id")
-        .agg(_long(F.count(F.lit(1))).alias("org_keys"), F.array_sort(F.collect_list("party")).alias("parties"))
+        .agg(_long(F.count(F.lit(1))).alias("org_keys"), F.array_sort(F.collect_list(party)).alias("parties"))
         .where(F.col("org_keys") > 1)
     )
 
@@ -342,16 +343,19 @@ def contact_quarantine(contacts: DataFrame) -> DataFrame:
 
     Reasons, first that applies: ``class_guard`` (class does not sort after
     ``'0'``), ``from_unreadable`` / ``to_unreadable`` (a bound that is neither
-    open nor a readable timestamp), ``interval_reversed`` (start after end).
+    open nor a readable timestamp), ``interval_reversed`` (both are dates, the start
+    after the end).
     """
     lo = interval_bound("valid_from", OPEN_START)
     hi = interval_bound("valid_to", OPEN_END)
     guard = F.col("org_class") > F.lit("0")
+    # An open bound is never on the wrong side of the other.
+    dated = parse_timestamp("valid_from").isNotNull() & parse_timestamp("valid_to").isNotNull()
     reason = (
         F.when(~F.coalesce(guard, F.lit(False)), "class_guard")
         .when(lo.isNull(), "from_unreadable")
         .when(hi.isNull(), "to_unreadable")
-        .when(lo > hi, "interval_reversed")
+        .when(dated & (lo > hi), "interval_reversed")
     )
     return contacts.select(*contacts.columns, reason.alias("quarantine_reason"))
 

@@ -125,6 +125,10 @@ def organization_party_keys(spark: SparkSession, folder: str) -> DataFrame:
     return reports.organization_party_keys(_inputs(spark, folder).organization)
 
 
+def contact_class_defaulted(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.contact_class_defaulted(_inputs(spark, folder).point_of_contact)
+
+
 def contact_bounds_defaulted(spark: SparkSession, folder: str) -> DataFrame:
     return reports.contact_bounds_defaulted(_inputs(spark, folder).point_of_contact)
 
@@ -137,8 +141,7 @@ def input_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def input_profile_approx(spark: SparkSession, folder: str) -> DataFrame:
-    tables = _raw(spark, folder)
-    return reports.input_profile_approx(tables, reports.sample_fractions_for(tables))
+    return reports.input_profile_approx(_raw(spark, folder))
 
 
 def duplicate_rows_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,6 +48,11 @@ def _records_with_bucket(
     return fields.select(to_delimited(MASTER_FIELDS, "|", keep).alias("record"), org_bucket(buckets).alias(BUCKET))
 
 
+def _by_bucket(records: DataFrame, files: int = 8) -> DataFrame:
+    """Bring each bucket's records together in at most ``files`` tasks, which bounds its number of files."""
+    return records.repartition(F.col(BUCKET), F.pmod(F.xxhash64("record"), F.lit(files)))
+
+
 def build(
     inputs: PartyInputs,
     output_path: str,
@@ -57,8 +62,9 @@ def build(
     skew: SkewSettings = DEFAULT_SKEW,
 ) -> None:
     """Write all master records partitioned by organisation bucket (replacing the dataset)."""
-    out = _records_with_bucket(inputs, profile, as_of, buckets, skew)
-    out.write.mode("overwrite").partitionBy(BUCKET).parquet(output_path)
+    out = _by_bucket(_records_with_bucket(inputs, profile, as_of, buckets, skew))
+    # Static: a rebuild also removes buckets that no longer hold any record.
+    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(BUCKET).parquet(output_path)
 
 
 def read_records(spark: SparkSession, output_path: str) -> DataFrame:
@@ -138,7 +144,7 @@ def refresh(
     records = _records_with_bucket(scoped, profile, as_of, buckets, skew)
     placeholders = spark.createDataFrame([(None, b) for b in affected], f"record string, {BUCKET} int")
     (
-        records.unionByName(placeholders)
+        _by_bucket(records).unionByName(placeholders)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)

@@ -90,11 +90,11 @@ SELECT shape, count(*)::BIGINT AS contract_count FROM (
 GROUP BY shape
 """
 
-_N = "TRY_CAST(regexp_extract(org_id, '^([+-]?[0-9]+)([.][0-9]*)?$', 1) AS INTEGER)"
+_N = "TRY_CAST(regexp_extract(org_id, '^([+-]?[0-9]+)([.][0-9]+)?$', 1) AS INTEGER)"
 
 INVALID_PARTY_IDS_SQL = f"""
 SELECT org_class, org_id,
-  CASE WHEN NOT regexp_full_match(org_id, '[+-]?[0-9]+([.][0-9]*)?') THEN 'not_numeric'
+  CASE WHEN NOT regexp_full_match(org_id, '[+-]?[0-9]+([.][0-9]+)?') THEN 'not_numeric'
        WHEN {_N} IS NULL THEN 'overflow'
        ELSE 'not_positive' END AS reason
 FROM organization
@@ -164,9 +164,9 @@ GROUP BY source, value
 """
 
 SHARED_TAX_IDS_SQL = r"""
-SELECT tax_id, count(*)::BIGINT AS org_keys, list_sort(list(party)) AS parties FROM (
-  SELECT DISTINCT regexp_replace(tax_id, '[ \t\n\r\f\x0B\x{00A0}-]', '', 'g') AS tax_id,
-         coalesce(org_class, '') || '~' || coalesce(org_id, '') AS party
+SELECT tax_id, count(*)::BIGINT AS org_keys,
+       list_sort(list(coalesce(org_class, '') || '~' || coalesce(org_id, ''))) AS parties FROM (
+  SELECT DISTINCT regexp_replace(tax_id, '[ \t\n\r\f\x0B\x{00A0}-]', '', 'g') AS tax_id, org_class, org_id
   FROM organization) k
 WHERE tax_id IS NOT NULL AND tax_id <> '' AND upper(tax_id) <> 'NULL'
 GROUP BY tax_id HAVING count(*) > 1
@@ -402,12 +402,16 @@ SELECT record, {", ".join(f"CASE WHEN len(p) = 18 THEN p[{i + 1}] END AS {c}" fo
 FROM (SELECT record, string_split(record, '|') AS p FROM ({ps.PARTY_EXTRACT_CORRECTED_SQL}) r) s
 """
 
+CONTACT_CLASS_DEFAULTED_SQL = """
+SELECT coalesce(org_class, '0') AS org_class, org_id, contact_name, valid_from, valid_to, last_updated FROM point_of_contact
+"""
+
 CONTACT_QUARANTINE_SQL = f"""
 SELECT org_class, org_id, contact_name, valid_from, valid_to, last_updated,
   CASE WHEN NOT coalesce(org_class > '0', false) THEN 'class_guard'
        WHEN lo IS NULL THEN 'from_unreadable'
        WHEN hi IS NULL THEN 'to_unreadable'
-       WHEN lo > hi THEN 'interval_reversed' END AS quarantine_reason
+       WHEN lo > hi AND valid_from <> 'NULL' AND valid_to <> 'NULL' THEN 'interval_reversed' END AS quarantine_reason
 FROM ({ps._CONTACT_BOUNDS}) b
 """
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from enrichkit.functions.columns import (
+    default_null,
     OPEN_END,
     OPEN_START,
     TEXT_NULL,
@@ -92,6 +93,11 @@ def organization_party_keys(organization: DataFrame) -> DataFrame:
     return organization.select(*ORG_KEY, composite_key("org_class", "org_id").alias("party_key"))
 
 
+def contact_class_defaulted(contacts: DataFrame) -> DataFrame:
+    """Contacts with a missing organisation class set to ``'0'``, the class of no organisation."""
+    return contacts.withColumn("org_class", default_null("org_class", "0"))
+
+
 def contact_bounds_defaulted(contacts: DataFrame) -> DataFrame:
     """Contacts with the text ``NULL`` in their bounds replaced by far-past and far-future defaults."""
     return contacts.withColumns(
@@ -229,52 +235,26 @@ def record_fields_back(records: DataFrame) -> DataFrame:
     return split_fields(records, "record", MASTER_FIELDS, "|", "split_ok")
 
 
-def input_profile_approx(
-    tables: Mapping[str, DataFrame], sample_fractions: Mapping[str, float], roles: Sequence[str] = ROLES,
-    lg_config_k: int = 16, seed: int = 17,
-) -> DataFrame:
+def input_profile_approx(tables: Mapping[str, DataFrame], roles: Sequence[str] = ROLES, lg_config_k: int = 16) -> DataFrame:
     """Per (table, column): exact rows, approximate distinct values and the top value's share.
 
-    Distinct values come from HLL sketches (exact while small, about 0.4%
-    relative error at ``lg_config_k=16``); the top value's share comes from a
-    Bernoulli sample of each table at ``sample_fractions[table]`` (1.0 reads
-    everything).  No step shuffles more than one sketch per column per task
-    or the sampled rows.
+    Distinct values come from an HLL sketch (exact while small, about 0.4%
+    relative error at ``lg_config_k=16``) and the top value from a sketch of
+    frequent items; both cover every row.  Tasks shuffle one sketch of each kind
+    per column.  The share is among values that are not NULL, and NULL without any.
     """
-    cells = all_cells(tables, roles)
-    sketches = cells.groupBy("table_name", "column_name").agg(
+    # The distinct-value sketch passes over empty text, so every value gets a character in front.
+    marked = F.concat(F.lit("="), F.col("value"))
+    profiled = all_cells(tables, roles).groupBy("table_name", "column_name").agg(
         _long(F.count(F.lit(1))).alias("row_count"),
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_config_k)), _zero())
-        .cast("double")
-        .alias("approx_distinct"),
-    )
-    sampled = None
-    for role in roles:
-        fraction = sample_fractions.get(role, 1.0)
-        df = tables[role] if fraction >= 1.0 else tables[role].sample(False, fraction, seed)
-        part = all_cells({role: df}, [role])
-        sampled = part if sampled is None else sampled.unionByName(part)
-    value_counts = sampled.where(F.col("value").isNotNull()).groupBy("table_name", "column_name", "value").count()
-    top = value_counts.groupBy("table_name", "column_name").agg(
-        (F.max("count") / F.sum("count")).alias("approx_top_share")
-    )
-    return sketches.join(top, ["table_name", "column_name"], "left").select(
-        "table_name", "column_name", "row_count", "approx_distinct", F.col("approx_top_share").cast("double")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(marked, lg_config_k)), _zero()).cast("double").alias("approx_distinct"),
+        F.count("value").alias("_n"),
+        F.expr("approx_top_k(value, 1, 10000) FILTER (WHERE value IS NOT NULL)").alias("_top"),
     )
-
-
-def sample_fractions_for(tables: Mapping[str, DataFrame], target_rows: int = 200_000, roles=ROLES) -> dict[str, float]:
-    """Sampling fractions that keep about ``target_rows`` rows of each table.
-
-    The row counts of all tables come from one job (a metadata read for
-    Parquet); tables under the target are read whole.
-    """
-    counts = None
-    for role in roles:
-        part = tables[role].agg(F.count(F.lit(1)).alias("n")).select(F.lit(role).alias("role"), "n")
-        counts = part if counts is None else counts.unionByName(part)
-    sizes = {row["role"]: row["n"] for row in counts.collect()}
-    return {role: (1.0 if sizes[role] <= target_rows else target_rows / sizes[role]) for role in roles}
+    # Without a frequent value the sketch names none; the most frequent then occurs once or little more.
+    top = F.coalesce(F.get("_top", F.lit(0))["count"], F.lit(1))
+    share = F.when(F.col("_n") > 0, top / F.col("_n"))
+    return profiled.select("table_name", "column_name", "row_count", "approx_distinct", share.cast("double").alias("approx_top_share"))
 
 
 def expand_counts(df: DataFrame, count_col: str, block: int = 1024, index_col: str = "copy_no") -> DataFrame:

@@ -17,7 +17,7 @@ from .conftest import table_dir
 def test_input_profile_approx_bounds(spark):
     tables = read_tables(spark, table_dir("sf0.01"))
     approx = {(r.table_name, r.column_name): r for r in
-              reports.input_profile_approx(tables, reports.sample_fractions_for(tables, target_rows=5_000)).collect()}
+              reports.input_profile_approx(tables).collect()}
     exact = {(r.table_name, r.column_name): r for r in quality.input_column_profile(tables).collect()}
     cells = quality.all_cells(tables).where(F.col("value").isNotNull())
     top = cells.groupBy("table_name", "column_name", "value").count().groupBy("table_name", "column_name").agg(

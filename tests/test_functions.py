@@ -29,7 +29,7 @@ def test_composite_key(spark):
     got = {r["id"]: r["k"] for r in df.collect()}
     assert got == {
         "7": "1~7", "007": "1~007", "1.5": "1~1.5", None: "", "0": None, "-1": None, "0.5": None,
-        "abc": None, "1e2": None, "3000000000": None, " 7": None, "+7": "1~+7", "1.": "1~1.", "7\n": None,
+        "abc": None, "1e2": None, "3000000000": None, " 7": None, "+7": "1~+7", "1.": None, "7\n": None,
     }
 
 

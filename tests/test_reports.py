@@ -35,6 +35,7 @@ REPORTS = {
     "guarded_contacts": (q.guarded_contacts, rs.GUARDED_CONTACTS_SQL),
     "split_reference_numbers": (q.split_reference_numbers, rs.SPLIT_REFERENCE_NUMBERS_SQL),
     "organization_party_keys": (q.organization_party_keys, rs.ORGANIZATION_PARTY_KEYS_SQL),
+    "contact_class_defaulted": (q.contact_class_defaulted, rs.CONTACT_CLASS_DEFAULTED_SQL),
     "contact_bounds_defaulted": (q.contact_bounds_defaulted, rs.CONTACT_BOUNDS_DEFAULTED_SQL),
     "contacts_per_org": (q.contacts_per_org, rs.CONTACTS_PER_ORG_SQL),
     "party_type_mix": (q.party_type_mix, rs.PARTY_TYPE_MIX_SQL),
