@@ -70,7 +70,7 @@ def _party_key_by_hand(cls, id_):
 
     if id_ is None:
         return ""
-    m = re.fullmatch(r"([+-]?[0-9]+)(\.[0-9]*)?", id_)
+    m = re.fullmatch(r"([+-]?[0-9]+)(\.[0-9]+)?", id_)
     if not m:
         return None
     n = int(m.group(1))
