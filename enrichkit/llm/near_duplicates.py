@@ -42,7 +42,7 @@ DISTANCE = 2 * CHUNKS - 1
 _WORD = re.compile(WORD)
 _UPPER = str.maketrans({c: c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"})
 _FACTORS = np.random.default_rng(11).integers(0, 1 << 63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_CACHE_ENTRIES = 500_000
+_CACHE_ENTRIES = 200_000
 # Shingles whose signature values are computed at once.
 _ROWS = 4096
 

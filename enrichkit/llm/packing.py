@@ -26,7 +26,7 @@ from enrichkit.llm.tokens import text_tokenizer
 
 SEQUENCE_TOKENS = 2048
 # Tokens packed together in one task; they take four bytes each.
-GROUP_TOKENS = 8_000_000
+GROUP_TOKENS = 4_000_000
 # Shorter pieces are not cut off a document to fill a gap.
 LEAST_CUT = 16
 _ID_BYTES = 4

@@ -16,7 +16,7 @@ from array import array
 from tokenizers import Tokenizer
 
 # Entries kept per worker process; beyond it the cache starts anew.
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 250_000
 
 # A single space between two other characters: a byte-level tokenizer starts a
 # new token at such a space.
