@@ -74,6 +74,79 @@ class PairRanks:
             nodes[node] = lowest
 
 
+# Rules of many words at once, as numbers: rank, position in the word, merged id.
+_ID_BITS, _POSITION_BITS = 17, 20
+_NO_RULE = np.int64(1 << 62)
+#: Longer words are merged one at a time.
+_LONGEST_TOGETHER = 64
+# Texts whose new words are merged together.
+_TEXTS = 200
+
+
+class PairRules:
+    """Merge rules of a vocabulary, looked up for many pairs at once."""
+
+    def __init__(self, merges: dict[tuple[int, int], tuple[int, int]]):
+        keys = np.array([a << _ID_BITS | b for a, b in merges], np.int64)
+        order = np.argsort(keys)
+        self.keys = np.append(keys[order], np.int64(-1) & np.int64((1 << 62) - 1))
+        rules = np.array([rank << _ID_BITS + _POSITION_BITS | merged for rank, merged in merges.values()], np.int64)
+        self.rules = np.append(rules[order], _NO_RULE)
+
+    def of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rule of each pair; none where either symbol is missing (-1)."""
+        keys = left << _ID_BITS | right
+        at = np.searchsorted(self.keys[:-1], keys)
+        return np.where((self.keys[at] == keys) & (left >= 0) & (right >= 0), self.rules[at], _NO_RULE)
+
+    def merge(self, symbols: np.ndarray) -> np.ndarray:
+        """Merge the words in the rows of ``symbols``, padded with -1, until no pair has a rule.
+
+        Each row has a segment tree of its own over its pairs, and all trees take
+        their next merge together.  Merged-away symbols become -1.
+        """
+        words, length = symbols.shape
+        width = 1 << max(0, length - 1).bit_length()
+        nodes = np.full((words, 2 * width), _NO_RULE)
+        positions = np.arange(length - 1) << _ID_BITS
+        rules = self.of(symbols[:, :-1], symbols[:, 1:])
+        nodes[:, width : width + length - 1] = np.where(rules < _NO_RULE, rules + positions, _NO_RULE)
+        node = width
+        while node > 1:
+            node >>= 1
+            nodes[:, node : 2 * node] = np.minimum(nodes[:, 2 * node : 4 * node : 2], nodes[:, 2 * node + 1 : 4 * node : 2])
+        # One more column stands for the place beyond either end of a word.
+        symbols = np.column_stack([symbols, np.full(words, -1)])
+        after = np.tile(np.append(np.arange(1, length + 1), length), (words, 1))
+        before = np.tile(np.append(np.arange(-1, length - 1) % (length + 1), length), (words, 1))
+
+        rows = np.flatnonzero(nodes[:, 1] < _NO_RULE)
+        while len(rows):
+            root = nodes[rows, 1]
+            at = root >> _ID_BITS & (1 << _POSITION_BITS) - 1
+            gone = after[rows, at]
+            following, previous = after[rows, gone], before[rows, at]
+            symbols[rows, at] = root & (1 << _ID_BITS) - 1
+            symbols[rows, gone] = -1
+            after[rows, at] = following
+            before[rows, following] = at
+            changed = [width + np.minimum(gone, width - 1)]
+            nodes[rows, changed[0]] = np.where(gone < width, _NO_RULE, nodes[rows, changed[0]])
+            for place, left, right in ((at, at, following), (previous, previous, at)):
+                rules = self.of(symbols[rows, left], symbols[rows, right])
+                rules = np.where(rules < _NO_RULE, rules + (place << _ID_BITS), _NO_RULE)
+                # The place beyond a word's start has no leaf of its own; what lies at the last one stays.
+                leaf = width + np.minimum(place, width - 1)
+                nodes[rows, leaf] = np.where(place == length, nodes[rows, leaf], rules)
+                changed.append(leaf)
+            for _ in range(width.bit_length() - 1):
+                changed = [leaf >> 1 for leaf in changed]
+                for parent in changed:
+                    nodes[rows, parent] = np.minimum(nodes[rows, 2 * parent], nodes[rows, 2 * parent + 1])
+            rows = rows[nodes[rows, 1] < _NO_RULE]
+        return symbols[:, :-1]
+
+
 class BytePairCodec:
     """Encoder and decoder of one byte-level vocabulary file."""
 
@@ -86,6 +159,7 @@ class BytePairCodec:
         self.merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
         characters = byte_characters()
         self.byte_ids = [ids[c] for c in characters]
+        self._rules = PairRules(self.merges)
         byte_of = {c: i for i, c in enumerate(characters)}
         self.special = {t["content"]: t["id"] for t in config.get("added_tokens", [])}
         size = 1 + max([*ids.values(), *self.special.values()])
@@ -128,6 +202,29 @@ class BytePairCodec:
                 tree.set(before[at], rank(before[at], at))
         return tuple(s for s in symbols if s >= 0)
 
+    def learn(self, texts: list[str]) -> None:
+        """Merge all words of the texts that are not known yet, many at a time."""
+        if len(self._pieces) > CACHE_ENTRIES or len(self._words) > CACHE_ENTRIES:
+            self._pieces.clear()
+            self._words.clear()
+        pieces = {piece for text in texts for piece in _INNER_SPACE.split(text)} - self._pieces.keys()
+        words = {word for piece in pieces for word in WORDS.findall(" " + piece)} - self._words.keys()
+        by_width: dict[int, list[tuple[str, bytes]]] = {}
+        for word in words:
+            data = word.encode()
+            if 2 <= len(data) <= _LONGEST_TOGETHER:
+                by_width.setdefault((len(data) - 1).bit_length(), []).append((word, data))
+        byte_ids = np.array(self.byte_ids, np.int64)
+        for several in by_width.values():
+            length = max(len(data) for _, data in several)
+            symbols = np.full((len(several), length), -1, np.int64)
+            inside = np.arange(length) < np.array([len(data) for _, data in several])[:, None]
+            symbols[inside] = byte_ids[np.frombuffer(b"".join(data for _, data in several), np.uint8)]
+            merged = self._rules.merge(symbols)
+            ids, ends = merged[merged >= 0].tolist(), np.cumsum((merged >= 0).sum(axis=1)).tolist()
+            for (word, _), start, end in zip(several, [0, *ends], ends):
+                self._words[word] = tuple(ids[start:end])
+
     def _encode_piece(self, piece: str) -> bytes:
         ids: list[int] = []
         for part in self._split_special.split(piece) if self._split_special else [piece]:
@@ -143,9 +240,6 @@ class BytePairCodec:
     def encode(self, text: str) -> bytes:
         """The ids of a text as 32-bit integers."""
         pieces = self._pieces
-        if len(pieces) > CACHE_ENTRIES or len(self._words) > CACHE_ENTRIES:
-            pieces.clear()
-            self._words.clear()
         first, *later = _INNER_SPACE.split(text)
         out = [self._encode_piece(first)]
         for piece in later:
@@ -166,9 +260,13 @@ def codec(path: str) -> BytePairCodec:
 
 
 def _encode_batches(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[pa.RecordBatch]:
-    encode = codec(vocabulary).encode
+    own = codec(vocabulary)
     for batch in batches:
-        ids = [encode(text.as_py() or "") for text in batch.column(1)]
+        ids = []
+        for at in range(0, len(batch), _TEXTS):
+            texts = [text or "" for text in batch.column(1).slice(at, _TEXTS).to_pylist()]
+            own.learn(texts)
+            ids += map(own.encode, texts)
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int64) // 4
         values = pa.array(np.frombuffer(b"".join(ids), np.int32))
         yield pa.RecordBatch.from_arrays(

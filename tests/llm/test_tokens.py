@@ -43,6 +43,14 @@ def test_merges_give_the_library_ids_and_texts():
     assert codec.decode([bpe.codec(BYTES).byte_ids[0xE6]]) == "�"  # half a character
 
 
+def test_words_merged_together_equal_single_merges():
+    codec = bpe.BytePairCodec(BYTES)
+    texts = random_texts() + [t or "" for _, t in mixed_texts()] + ["ab" * n + " " + "the" * n for n in range(1, 40)]
+    codec.learn(texts)
+    assert len(codec._words) > 5000
+    assert all(ids == codec.merge(word) for word, ids in codec._words.items())
+
+
 def test_pair_ranks_root_is_the_leftmost_lowest():
     draw = random.Random(4)
     for _ in range(200):
