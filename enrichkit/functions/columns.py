@@ -68,8 +68,14 @@ def interval_bound(c, open_value: str) -> Column:
     )
 
 
-def as_of_literal(as_of: str | datetime) -> Column:
-    """An ``as_of`` instant as a naive UTC timestamp literal.
+def parse_date(c) -> Column:
+    """Read text written ``yyyy-MM-dd`` as a date; NULL for other shapes and impossible dates."""
+    c = _col(c)
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), c.try_cast("date"))
+
+
+def as_of_instant(as_of: str | datetime) -> datetime:
+    """An ``as_of`` instant as a naive UTC ``datetime``.
 
     Takes a ``datetime``, ISO text such as ``2021-06-01 00:00:00+02:00``, or
     ``"now"`` for the current time.  An instant without a time zone is UTC; text that
@@ -81,7 +87,12 @@ def as_of_literal(as_of: str | datetime) -> Column:
         as_of = datetime.fromisoformat(as_of)
     if as_of.tzinfo is not None:
         as_of = as_of.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
+    return as_of
+
+
+def as_of_literal(as_of: str | datetime) -> Column:
+    """An ``as_of`` instant (see :func:`as_of_instant`) as a naive UTC timestamp literal."""
+    return F.lit(as_of_instant(as_of).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def as_of_between(lower: Column, upper: Column, as_of: str | datetime) -> Column:
@@ -111,6 +122,11 @@ def trim_spaces(c) -> Column:
     return F.trim(_col(c))
 
 
+def remove_white_space(c) -> Column:
+    """Remove all Unicode white space, also between other characters."""
+    return F.regexp_replace(_col(c), r"\p{IsWhite_Space}", "")
+
+
 def split_prefix(c, sep: str = ":") -> Column:
     """Text before the first ``sep``, or all of it when there is none."""
     return F.substring_index(_col(c), sep, 1)

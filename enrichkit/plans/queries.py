@@ -1,9 +1,10 @@
 """Named queries over a folder of input tables stored as ``<role>.parquet``.
 
 Each function takes a Spark session and the folder, reads the tables it
-needs and returns a lazy DataFrame; nothing is collected.  The functions
-are thin: the work lives in ``party``, ``quality``, ``diagnostics`` and
-``reports``.
+needs and returns a DataFrame.  Building one may run small jobs that find
+hot keys, check the size of code tables or store an intermediate table.  The functions
+are thin: the work lives in ``party``, ``quality``, ``diagnostics``,
+``reports``, ``contracts`` and ``organizations``.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from enrichkit.operators.shape import preview
-from enrichkit.plans import diagnostics, party, quality, reports
+from enrichkit.plans import contracts, diagnostics, organizations, party, quality, reports
 from enrichkit.plans.party import PartyInputs
 
 
@@ -278,3 +279,32 @@ def contact_name_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def contact_coverage_at(spark: SparkSession, folder: str) -> DataFrame:
     return reports.contact_coverage_at(_inputs(spark, folder))
+
+
+# --- contracts and organisations ------------------------------------------------------
+
+
+def contracts_in_force(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = _inputs(spark, folder)
+    return contracts.contracts_in_force(inputs.contract_stub, inputs.group_lookup)
+
+
+def renewals_due(spark: SparkSession, folder: str) -> DataFrame:
+    return contracts.renewals_due(_inputs(spark, folder))
+
+
+def reference_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = _inputs(spark, folder)
+    return contracts.reference_repairs(inputs.contract_stub, inputs.group_lookup)
+
+
+def organization_history(spark: SparkSession, folder: str) -> DataFrame:
+    return organizations.organization_history(_inputs(spark, folder).organization)
+
+
+def master_party_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return organizations.master_party_ids(_inputs(spark, folder).organization)
+
+
+def party_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    return organizations.party_relationships(_inputs(spark, folder).party_role)

@@ -77,6 +77,26 @@ def _changed(old: DataFrame, new: DataFrame) -> DataFrame:
     return old.exceptAll(new).unionByName(new.exceptAll(old))
 
 
+def record_changes(
+    old: PartyInputs,
+    new: PartyInputs,
+    profile: str = party.AS_WRITTEN,
+    as_of: str = DEFAULT_AS_OF,
+    skew: SkewSettings = DEFAULT_SKEW,
+) -> DataFrame:
+    """Records that two versions of the extracts hold in different numbers, with both numbers.
+
+    Removing ``copies_before`` and adding ``copies_now`` copies of each listed record
+    turns the old output into the new one.
+    """
+    before = party.records(old, profile, as_of, skew=skew).select("record", F.lit(1).alias("before"), F.lit(0).alias("now"))
+    now = party.records(new, profile, as_of, skew=skew).select("record", F.lit(0).alias("before"), F.lit(1).alias("now"))
+    copies = before.unionByName(now).groupBy("record").agg(
+        F.sum("before").alias("copies_before"), F.sum("now").alias("copies_now")
+    )
+    return copies.where("copies_before <> copies_now")
+
+
 def changed_org_keys(old: PartyInputs, new: PartyInputs) -> DataFrame | None:
     """Organisation keys whose records may differ between the two versions; None means all."""
     if not row_count_at_most(_changed(old.domain_code, new.domain_code), 0):
