@@ -30,7 +30,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from enrichkit.llm.common import WORD, stored
+from enrichkit.llm.common import WORD
+from enrichkit.operators.components import connected_components
+from enrichkit.session import stored
 
 SHINGLE_WORDS = 5
 CHUNKS = 9
@@ -131,26 +133,6 @@ def _buckets(signatures: DataFrame) -> DataFrame:
     return stored(met, "buckets")
 
 
-def components(links: DataFrame) -> DataFrame:
-    """The least id connected to each linked id, from links (``a``, ``b``): returns ``id``, ``root``.
-
-    Every id takes the least root among its neighbours, and then the root of that
-    root, until nothing changes; the number of passes grows with the logarithm of
-    the longest chain.
-    """
-    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = stored(both.where("a <> b"), "links")
-    roots = stored(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.col("id")).alias("root")), "roots")
-    while True:
-        around = both.join(roots.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(F.min("root").alias("near"))
-        lower = roots.join(around, "id").select("id", "root", F.least("root", "near").alias("next"))
-        jumped = lower.join(roots.select(F.col("id").alias("next"), F.col("root").alias("beyond")), "next", "left")
-        step = stored(jumped.select("id", F.col("root").alias("old"), F.least("next", "beyond").alias("root")), "roots")
-        roots = step.select("id", "root")
-        if step.where("root <> old").isEmpty():
-            return roots
-
-
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """Pairs whose full sets are at least ``similarity`` percent alike."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
@@ -182,7 +164,7 @@ def _linked(buckets: DataFrame, signatures: DataFrame, sets: DataFrame, similari
     links = stored(_confirmed(pairs.distinct(), sets, similarity), "links")
 
     # Then those that are still apart meet, each pair in the least of its common buckets.
-    roots = components(links)
+    roots = connected_components(links)
     apart = F.expr("min(root) over (partition by bucket) <> max(root) over (partition by bucket)")
     rest = ranked.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")).withColumn("apart", apart).where("apart")
     rest = stored(rest.join(signatures, "id").select("bucket", "id", "root", "n", "alone", "signature", _keys("signature").alias("keys")), "apart")
@@ -191,7 +173,7 @@ def _linked(buckets: DataFrame, signatures: DataFrame, sets: DataFrame, similari
     once = F.array_min(F.array_intersect("keys", "keys_a")) == F.col("bucket")
     pairs = rest.join(other, "bucket").where(F.expr("id > id_a and root <> root_a") & possible & close & once)
     more = stored(_confirmed(pairs.select(F.col("id_a").alias("a"), F.col("id").alias("b")), sets, similarity), "links")
-    return roots if more.isEmpty() else components(links.union(more))
+    return roots if more.isEmpty() else connected_components(links.union(more))
 
 
 def group_near_duplicates(docs: DataFrame, *, similarity: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichkit.llm import bpe, credentials, fingerprints, licenses, near_duplicates, packing, passages, quality, sharding, token_counts
-from enrichkit.llm.common import shared_folder, stored
+from enrichkit.session import shared_folder, stored
 
 SHARDS = 24
 TOKEN_LIMIT = 512

@@ -1,7 +1,8 @@
 import random
 import re
 
-from enrichkit.llm.near_duplicates import components, group_near_duplicates
+from enrichkit.llm.near_duplicates import group_near_duplicates
+from enrichkit.operators.components import connected_components
 from tests.llm.corpus import documents, mixed_texts, table_texts
 
 
@@ -54,7 +55,7 @@ def test_large_group_of_edited_copies(spark):
 
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(100)] + [(500, 501), (7, 7)], "a long, b long")
-    roots = {r.id: r.root for r in components(links).collect()}
+    roots = {r.id: r.root for r in connected_components(links).collect()}
     assert roots == {**{i: 0 for i in range(101)}, 500: 500, 501: 500}
 
 
