@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichkit.llm import credentials, near_duplicates, packing, passages, quality
+from enrichkit.llm.common import ROW, numbered
 from enrichkit.session import stored
 
 
@@ -27,16 +28,18 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the least id, of each group of near-duplicates."""
-    kept = near_duplicates.group_near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row, the first with the least id, of each group of near-duplicates."""
+    rows = numbered(docs)
+    kept = near_duplicates.group_near_duplicates(rows, row_col=ROW).where("kept").select(ROW)
+    return rows.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages that occur earlier; a document of which nothing is left goes."""
-    cut = passages.remove_repeats(docs, whole_characters=True)
-    left = cut.where(F.length("kept") > 0).select("doc_id", F.col("kept").cast("string").alias("_kept"))
-    texts = docs.drop("text", "n_chars").join(left, "doc_id")
+    rows = numbered(docs)
+    cut = passages.remove_repeats(rows, whole_characters=True, row_col=ROW)
+    left = cut.where(F.length("kept") > 0).select(ROW, F.col("kept").cast("string").alias("_kept"))
+    texts = rows.drop("text", "n_chars").join(left, ROW)
     return texts.withColumns({"text": F.col("_kept"), "n_chars": F.length("_kept").cast("long")}).select(docs.columns)
 
 

@@ -2,14 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from enrichkit.session import stored
+
 # A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
+# The column that tells rows apart.
+ROW = "_row"
+
+
+def numbered(rows: DataFrame) -> DataFrame:
+    """Store the rows with a distinct number each, in :data:`ROW`.
+
+    Repeated rows and rows without an id stay apart by it.  The numbers are written
+    down because Spark may deal them out differently when it computes a row again.
+    """
+    return stored(rows.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
 def words_of(text: Column) -> Column:
     """The words of a text as an array; none for NULL."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), lambda w: w != "")

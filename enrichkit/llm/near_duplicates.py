@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from enrichkit.llm.common import WORD
+from enrichkit.llm.common import ROW, WORD, numbered
 from enrichkit.operators.components import connected_components
 from enrichkit.session import stored
 
@@ -99,14 +99,14 @@ def signature(values: np.ndarray) -> np.ndarray:
 def _sign_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, digests, signatures = [], [], []
-        for text in batch.column(1):
+        for text in batch.column(2):
             values = shingles(text.as_py())
             sizes.append(len(values))
             digests.append(xxhash.xxh3_128_digest(values.tobytes()))
             signatures.append(signature(values) if len(values) else None)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.list_(pa.int32()))],
-            names=["doc_id", "n_shingles", "digest", "signature"],
+            [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.list_(pa.int32()))],
+            names=["doc_id", "row", "n_shingles", "digest", "signature"],
         )
 
 
@@ -176,38 +176,51 @@ def _linked(buckets: DataFrame, signatures: DataFrame, sets: DataFrame, similari
     return roots if more.isEmpty() else connected_components(links.union(more))
 
 
-def group_near_duplicates(docs: DataFrame, *, similarity: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def group_near_duplicates(docs: DataFrame, *, similarity: int = 80, id_col: str = "doc_id", text_col: str = "text",
+                          row_col: str | None = None) -> DataFrame:
     """Group documents whose shingle sets are at least ``similarity`` percent alike (intersection by union).
 
     Documents are linked directly or through others.  Returns a row for each
     document: ``doc_id``, ``n_shingles``, ``component_id`` (the least id of its group)
-    and ``kept``, true for the document with that id.
+    and ``kept``, true for one row of each group: the first with that id.
 
-    Ids must be distinct integers.  Documents without words (or NULL) are linked with
-    nothing.  A row without an id leads no group: it joins documents with an equal
-    set, and is kept with a NULL ``component_id`` if there are none.  Other columns are
-    ignored, and an empty table gives no rows.
+    Ids must be integers.  Rows with equal ids are documents of their own, and so are
+    rows without an id; these lead a group, with a NULL ``component_id``, only if
+    nothing in it has an id.  Documents without words (or NULL) are linked with nothing
+    and kept.  Other columns are ignored, and an empty table gives no rows.
+
+    ``row_col`` names a column of distinct integers in a table whose rows are stored
+    with them, as :func:`~enrichkit.llm.common.numbered` gives; it is returned too.
+    Without it the rows are numbered here.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    columns = F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")
+    rows = docs.select(*columns, F.col(row_col).alias("row")) if row_col else numbered(docs.select(*columns)).withColumnRenamed(ROW, "row")
     signed = stored(
-        rows.mapInArrow(_sign_batches, "doc_id long, n_shingles long, digest binary, signature array<int>"), "signatures"
+        rows.select("doc_id", "row", "text")
+        .mapInArrow(_sign_batches, "doc_id long, row long, n_shingles long, digest binary, signature array<int>"), "signatures"
     )
-    # Documents with equal sets are one class, named by its least id.
+    # Documents with equal sets are one class, named by the row that leads it: the least id, and any id before none.
+    lead = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     classes = stored(
-        signed.where("n_shingles > 0 and doc_id is not null").groupBy("digest")
-        .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "classes"
+        signed.where("n_shingles > 0").groupBy("digest")
+        .agg(F.min(lead).alias("lead"), F.first("signature").alias("signature"))
+        .select("digest", "lead", F.col("lead.row").alias("id"), "signature"), "classes"
     )
     buckets = _buckets(classes)
     members = buckets.select("id").distinct()
     sets = stored(
-        rows.join(members, F.col("doc_id") == F.col("id"), "left_semi").mapInArrow(_set_batches, "id long, shingles array<long>"), "sets"
+        rows.join(members, F.col("row") == F.col("id"), "left_semi").select("row", "text")
+        .mapInArrow(_set_batches, "id long, shingles array<long>"), "sets"
     )
     roots = _linked(buckets, classes.select("id", "signature"), sets, similarity)
-    classes = classes.join(roots, "id", "left").withColumn("id", F.coalesce("root", "id"))
-    named = stored(classes.select("digest", F.col("id").alias("component_id")), "components")
-    own = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
-    component = F.coalesce(own, F.col("component_id"))
-    return signed.join(named, "digest", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"),
-        (component.isNull() | component.eqNullSafe(F.col("doc_id"))).alias("kept"),
+    linked = stored(classes.select("id", "lead").join(roots, "id"), "linked")
+    leads = linked.groupBy("root").agg(F.min("lead").alias("first"))
+    first = linked.select("id", "root").join(leads, "root").select("id", "first")
+    named = stored(classes.join(first, "id", "left").select("digest", F.coalesce("first", "lead").alias("first")), "components")
+    without_words = F.col("n_shingles") == 0
+    grouped = signed.join(named, "digest", "left").select(
+        "doc_id", "row", "n_shingles",
+        F.when(without_words, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
+        (without_words | (F.col("row") == F.col("first.row"))).alias("kept"),
     )
+    return grouped.withColumnRenamed("row", row_col) if row_col else grouped.drop("row")

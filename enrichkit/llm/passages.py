@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from enrichkit.llm.common import ROW, numbered
 from enrichkit.session import stored
 
 #: Bytes of the shortest passage that counts as repeated.
@@ -82,8 +83,8 @@ def stretches(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray
     return tuple(np.concatenate(columns) for columns in zip(*parts))
 
 
-_RANKED = "rank long, stretch long, doc_id long, first long, strings long, repeated boolean"
-_STRETCH_TEXTS = "rank long, part long, parts long, doc_id long, first long, covered binary"
+_RANKED = "rank long, stretch long, doc_id long, row long, first long, strings long, repeated boolean"
+_STRETCH_TEXTS = "rank long, part long, parts long, doc_id long, row long, first long, covered binary"
 
 
 def _rank_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -92,30 +93,31 @@ def _rank_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
     size = 0
 
     def settled() -> pa.RecordBatch:
-        rank, stretch, doc_id, first, strings = (np.concatenate(c) for c in zip(*held))
-        order = np.lexsort((first, doc_id, stretch))
+        rank, stretch, doc_id, row, first, strings = (np.concatenate(c) for c in zip(*held))
+        order = np.lexsort((first, row, doc_id, stretch))
         same = np.zeros(len(order), bool)
         same[1:] = (stretch[order][1:] == stretch[order][:-1]) & (rank[order][1:] == rank[order][:-1])
         repeated = np.zeros(len(order), bool)
         repeated[order] = same
         # Neighbouring repeats become one row.
-        order = np.lexsort((first, doc_id))
-        doc, start, count, again = doc_id[order], first[order], strings[order], repeated[order]
+        order = np.lexsort((first, row))
+        own, start, count, again = row[order], first[order], strings[order], repeated[order]
         joins = np.zeros(len(order), bool)
-        joins[1:] = again[1:] & again[:-1] & (doc[1:] == doc[:-1]) & (start[1:] == start[:-1] + count[:-1])
+        joins[1:] = again[1:] & again[:-1] & (own[1:] == own[:-1]) & (start[1:] == start[:-1] + count[:-1])
         heads = np.flatnonzero(~joins)
-        columns = rank[order][heads], stretch[order][heads], doc[heads], start[heads], np.add.reduceat(count, heads), again[heads]
+        columns = (rank[order][heads], stretch[order][heads], doc_id[order][heads], own[heads], start[heads],
+                   np.add.reduceat(count, heads), again[heads])
         return pa.RecordBatch.from_arrays(
-            [pa.array(c) for c in columns], names=["rank", "stretch", "doc_id", "first", "strings", "repeated"]
+            [pa.array(c) for c in columns], names=["rank", "stretch", "doc_id", "row", "first", "strings", "repeated"]
         )
 
     for batch in batches:
-        for doc_id, text in zip(batch.column(0), batch.column(1)):
+        for doc_id, row, text in zip(*batch.columns):
             data = (text.as_py() or "").encode()
             if len(data) < length:
                 continue
             rank, stretch, first, strings = stretches(data, length)
-            held.append((rank, stretch, np.full(len(rank), doc_id.as_py()), first, strings))
+            held.append((rank, stretch, np.full(len(rank), doc_id.as_py()), np.full(len(rank), row.as_py()), first, strings))
             size += len(rank)
             if size >= _POSITIONS:
                 yield settled()
@@ -128,7 +130,7 @@ def _text_batches(batches: Iterator[pa.RecordBatch], length: int, task_stretches
     """The bytes of each undecided stretch; those of a frequent rank once for each task that compares some of its strings."""
     for batch in batches:
         rows = []
-        for doc_id, text, undecided in zip(*batch.columns):
+        for doc_id, row, text, undecided in zip(*batch.columns):
             if not undecided.is_valid:
                 continue
             data = (text.as_py() or "").encode()
@@ -136,10 +138,10 @@ def _text_batches(batches: Iterator[pa.RecordBatch], length: int, task_stretches
                 covered = data[s["first"] : s["first"] + s["strings"] + length - 1]
                 parts = 1 + s["n"] // task_stretches
                 chosen = {0} if parts == 1 else {hash_of(covered[i : i + length]) % parts for i in range(s["strings"])}
-                rows += [(s["rank"], part, parts, doc_id.as_py(), s["first"], covered) for part in chosen]
+                rows += [(s["rank"], part, parts, doc_id.as_py(), row.as_py(), s["first"], covered) for part in chosen]
         if rows:
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-            names = ("rank", "part", "parts", "doc_id", "first", "covered")
+            types = (*[pa.int64()] * 6, pa.binary())
+            names = ("rank", "part", "parts", "doc_id", "row", "first", "covered")
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
 
@@ -153,7 +155,7 @@ def _compare_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator
     key, seen = None, set()
     for batch in batches:
         found = []
-        for rank, part, parts, doc_id, first, covered in zip(*(c.to_pylist() for c in batch.columns)):
+        for rank, part, parts, _, row, first, covered in zip(*(c.to_pylist() for c in batch.columns)):
             if (rank, part) != key:
                 key, seen = (rank, part), set()
             start = None
@@ -166,13 +168,13 @@ def _compare_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator
                 if again and start is None:
                     start = i
                 elif not again and start is not None:
-                    found.append((doc_id, first + start, i - start))
+                    found.append((row, first + start, i - start))
                     start = None
             if start is not None:
-                found.append((doc_id, first + start, strings - start))
+                found.append((row, first + start, strings - start))
         if found:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, pa.int64()) for c in zip(*found)], names=["doc_id", "first", "strings"]
+                [pa.array(c, pa.int64()) for c in zip(*found)], names=["row", "first", "strings"]
             )
 
 
@@ -199,7 +201,7 @@ def _removed(runs: list[dict] | None, data: bytes, length: int, whole_characters
 def _cut_batches(batches: Iterator[pa.RecordBatch], length: int, whole_characters: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, found, kept = [], [], []
-        for text, runs in zip(batch.column(1), batch.column(2)):
+        for text, runs in zip(batch.column(2), batch.column(3)):
             data = (text.as_py() or "").encode()
             spans = _removed(runs.as_py(), data, length, whole_characters)
             ends = [0, *(x for span in spans for x in span), len(data)]
@@ -208,55 +210,63 @@ def _cut_batches(batches: Iterator[pa.RecordBatch], length: int, whole_character
             kept.append(b"".join(data[s:e] for s, e in zip(ends[::2], ends[1::2])))
         span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(found, span), pa.array(kept, pa.binary())],
-            names=["doc_id", "n_bytes", "spans", "kept"],
+            [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(found, span), pa.array(kept, pa.binary())],
+            names=["doc_id", "row", "n_bytes", "spans", "kept"],
         )
 
 
 def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH,
-                   whole_characters: bool = False, task_stretches: int = TASK_STRETCHES) -> DataFrame:
+                   whole_characters: bool = False, task_stretches: int = TASK_STRETCHES, row_col: str | None = None) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts earlier.
 
-    Earlier means in a document with a smaller id, or before it in the same
-    document.  Texts are taken as UTF-8, strings never cross documents, and they are
+    Earlier means in a document with a smaller id, in a row before it with the same
+    id, or before it in the same text.  Texts are taken as UTF-8, strings never cross documents, and they are
     judged on the whole input, not on what is left of it.  Returns ``doc_id``,
     ``n_bytes``, ``spans`` (the bytes removed, as ``start`` and exclusive ``end``) and
     ``kept`` (the other bytes).  With ``whole_characters`` a character of which only
     some bytes repeat is kept, so ``kept`` is always valid text.
 
-    Ids must be distinct integers.  A row without an id loses nothing and matches
+    Ids must be integers.  Rows with equal ids are cut one by one, so the first of
+    several copies keeps its text.  A row without an id loses nothing and matches
     nothing; NULL and empty texts have no spans, other columns are ignored, and an
     empty table gives no rows.
+
+    ``row_col`` names a column of distinct integers in a table whose rows are stored
+    with them, as :func:`~enrichkit.llm.common.numbered` gives; it is returned too.
+    Without it the rows are numbered here.
     """
     if length < 2 * _PREFIX:
         raise ValueError(f"length must be at least {2 * _PREFIX}")
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    columns = F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")
+    rows = docs.select(*columns, F.col(row_col).alias("row")) if row_col else numbered(docs.select(*columns)).withColumnRenamed(ROW, "row")
+    rows = rows.select("doc_id", "row", "text")
     ranked = rows.where("doc_id is not null").mapInArrow(lambda batches: _rank_batches(batches, length), _RANKED)
     # Settled stretches need no company: a key of their own spreads them.
-    keyed = ranked.withColumn("rank", F.when(F.col("repeated"), F.xxhash64("doc_id", "first")).otherwise(F.col("rank")))
-    by_rank = "partition by rank order by repeated, stretch, doc_id, first"
+    keyed = ranked.withColumn("rank", F.when(F.col("repeated"), F.xxhash64("row", "first")).otherwise(F.col("rank")))
+    by_rank = "partition by rank order by repeated, stretch, doc_id, row, first"
     all_of_it = f"over ({by_rank} rows between unbounded preceding and unbounded following)"
     compared = keyed.withColumns({
         "again": F.expr(f"repeated or coalesce(stretch = lag(stretch) over ({by_rank}), false)"),
         "n": F.expr(f"count(*) {all_of_it}"),
         "differs": F.expr(f"min(stretch) {all_of_it} <> max(stretch) {all_of_it}"),
     })
-    repeats = stored(compared.where("again or differs").select("rank", "doc_id", "first", "strings", "n", "again"), "repeats")
+    repeats = stored(compared.where("again or differs").select("rank", "row", "first", "strings", "n", "again"), "repeats")
 
-    undecided = repeats.where("not again").groupBy("doc_id").agg(
+    undecided = repeats.where("not again").groupBy("row").agg(
         F.collect_list(F.struct("rank", "first", "strings", "n")).alias("undecided")
     )
     decided = (
-        rows.join(undecided, "doc_id", "left")
+        rows.join(undecided, "row", "left").select("doc_id", "row", "text", "undecided")
         .mapInArrow(lambda batches: _text_batches(batches, length, task_stretches), _STRETCH_TEXTS)
-        .repartition("rank", "part").sortWithinPartitions("rank", "part", "doc_id", "first")
-        .mapInArrow(lambda batches: _compare_batches(batches, length), "doc_id long, first long, strings long")
+        .repartition("rank", "part").sortWithinPartitions("rank", "part", "doc_id", "row", "first")
+        .mapInArrow(lambda batches: _compare_batches(batches, length), "row long, first long, strings long")
     )
     runs = (
-        repeats.where("again").select("doc_id", "first", "strings").unionByName(decided)
-        .groupBy("doc_id").agg(F.collect_list(F.struct("first", "strings")).alias("runs"))
+        repeats.where("again").select("row", "first", "strings").unionByName(decided)
+        .groupBy("row").agg(F.collect_list(F.struct("first", "strings")).alias("runs"))
     )
-    return rows.join(runs, "doc_id", "left").mapInArrow(
+    cut = rows.join(runs, "row", "left").select("doc_id", "row", "text", "runs").mapInArrow(
         lambda batches: _cut_batches(batches, length, whole_characters),
-        "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary",
+        "doc_id long, row long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary",
     )
+    return cut.withColumnRenamed("row", row_col) if row_col else cut.drop("row")

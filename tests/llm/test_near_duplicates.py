@@ -59,6 +59,13 @@ def test_components_of_a_long_chain(spark):
     assert roots == {**{i: 0 for i in range(101)}, 500: 500, 501: 500}
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    same, other = "five or more words make up this text", "quite another text of several words"
+    rows = [(2, same), (2, same), (7, same), (None, other), (None, other), (2, "the same id with a text of its own")]
+    got = sorted(((r.doc_id, r.component_id, r.kept) for r in group_near_duplicates(documents(spark, rows).repartition(3)).collect()), key=str)
+    assert got == sorted([(2, 2, True), (2, 2, False), (7, 2, False), (None, None, True), (None, None, False), (2, 2, True)], key=str)
+
+
 def test_rows_without_id_and_empty_table(spark):
     text = "five or more words make up this text"
     rows = [(None, text), (3, text.upper()), (None, "quite another text of several words"), (5, None), (6, "")]

@@ -59,6 +59,15 @@ def test_whole_characters_stay_valid(spark):
     assert kept[2].decode() == "旤" and kept[1].decode() == rows[0][1] and kept[3] == b""
 
 
+def test_first_of_repeated_rows_keeps_its_text(spark):
+    text = " ".join(str(i * i) for i in range(60))
+    rows = [(1, text), (1, text), (2, text + " and more"), (3, "short"), (3, "short"), (1, "0" + text)]
+    kept = sorted((r.doc_id, bytes(r.kept).decode()) for r in remove_repeats(documents(spark, rows).repartition(3)).collect())
+    assert [doc_id for doc_id, _ in kept] == [1, 1, 1, 2, 3, 3] and kept[3:] == [(2, " and more"), (3, "short"), (3, "short")]
+    # Whichever of the three rows comes first is whole, and at most the added digit is left of the others.
+    assert sorted(len(t) for _, t in kept[:3]) in ([0, 0, len(text) + 1], [0, 1, len(text)])
+
+
 def test_rows_without_id_and_empty_table(spark):
     text = "q" * 20 + " something long enough to be ranked, which both of these made-up rows contain in full, to the end"
     kept = remove_repeats(documents(spark, [(None, text), (4, text)]))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from enrichkit.session import stored
 from tests.conftest import table_dir
+from tests.llm.corpus import documents
 
 
 def test_stages_keep_clean_documents_and_columns(spark):
@@ -22,6 +23,17 @@ def test_stages_keep_clean_documents_and_columns(spark):
     assert packed.select("doc_id").distinct().count() == docs.count()
 
 
+def test_repeated_rows_leave_one_copy(spark):
+    long, short = " ".join(f"number{i * i}" for i in range(60)), "a text of ten or more words that is still quite short"
+    docs = documents(spark, [(1, long), (1, long), (2, short), (2, short)])
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stored(stage(spark, docs, table_dir("odd")), "stage")
+    assert sorted((r.doc_id, r.text) for r in docs.collect()) == [(1, long), (2, short)]
+    docs = documents(spark, [(1, long), (1, long), (2, short), (2, short)])
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, table_dir("odd"))
+    assert sorted((r.doc_id, r.text) for r in cut.collect()) == [(1, long), (2, short), (2, short)]
+
+
 def test_empty_and_odd_tables(spark):
     for folder in ("odd", "sf0.001"):
         assert corpus_pipeline.run(spark, table_dir(folder)).count() > 0
