@@ -22,9 +22,10 @@ from enrichkit.session import stored
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules; cutoffs spare those labelled as good."""
-    measures = stored(quality.measure(docs, keep=("lang",)), "measures")
+    rows = numbered(docs)
+    measures = stored(quality.measure(rows, keep=("lang", ROW)), "measures")
     judged = quality.judge(measures, spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet"), stratum="lang")
-    return docs.join(judged.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return rows.join(judged.where("kept").select(ROW), ROW, "left_semi").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -34,6 +34,16 @@ def test_repeated_rows_leave_one_copy(spark):
     assert sorted((r.doc_id, r.text) for r in cut.collect()) == [(1, long), (2, short), (2, short)]
 
 
+def test_each_stage_keeps_rows_without_id(spark):
+    texts = [" ".join(f"{word}{i * i}" for i in range(40)) for word in ("number", "figure", "value")]
+    docs = documents(spark, [(None, texts[0]), (None, texts[1]), (4, texts[2])])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, table_dir("odd")).collect()
+        assert sorted((str(r.doc_id), r.text) for r in kept) == sorted(zip(("None", "None", "4"), texts)), name
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs, table_dir("odd"))
+    assert packed.where("doc_id is null and start = 0").count() == 2
+
+
 def test_empty_and_odd_tables(spark):
     for folder in ("odd", "sf0.001"):
         assert corpus_pipeline.run(spark, table_dir(folder)).count() > 0
