@@ -22,10 +22,10 @@ MOST_GROUPS = 50_000
 def with_anchors(rows: DataFrame, text: str, anchors: str) -> DataFrame:
     """Add the anchors of a text column: hashes of the chosen windows, in order.
 
-    A text of fewer than five words has one anchor for all of them, and a text
-    without words has none.  Case and white space make no difference.
+    A text in which no window is chosen, as in any of fewer than five words, has one
+    anchor for all of its words, and a text without words has none.  Case and white space make no difference.
     """
-    words, pairs = f"_{anchors}_words", f"_{anchors}_pairs"
+    words, pairs, several = f"_{anchors}_words", f"_{anchors}_pairs", f"_{anchors}_several"
     rows = rows.withColumn(words, words_of(F.lower(text)))
     rows = rows.withColumn(pairs, F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1))))
     last = WINDOW_WORDS - 2
@@ -35,9 +35,9 @@ def with_anchors(rows: DataFrame, text: str, anchors: str) -> DataFrame:
         chosen = (at + last < F.size(pairs) - 1) & (F.least(pair, F.get(pairs, at + last)) <= inner)
         return F.when(chosen, F.hash(pair, *(F.get(pairs, at + i) for i in range(2, last + 1))))
 
-    several = F.array_compact(F.transform(pairs, anchor))
+    rows = rows.withColumn(several, F.array_compact(F.transform(pairs, anchor)))
     few = F.when(F.size(words) > 0, F.array(F.hash(F.array_join(words, " ")))).otherwise(F.array().cast("array<int>"))
-    return rows.withColumn(anchors, F.when(F.size(words) >= WINDOW_WORDS, several).otherwise(few)).drop(words, pairs)
+    return rows.withColumn(anchors, F.when(F.size(several) > 0, F.col(several)).otherwise(few)).drop(words, pairs, several)
 
 
 def fingerprint(anchors: Column) -> Column:

@@ -108,6 +108,12 @@ def test_anchors_depend_on_their_window_alone(spark):
     assert few == same and len(few) == 1 and not none
 
 
+def test_every_text_with_words_has_an_anchor(spark):
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(n))) for n in range(1, 9) for i in range(100 * n, 100 * n + 60)]
+    found = fingerprints.with_anchors(documents(spark, rows), "text", "anchors").select("anchors").collect()
+    assert all(r.anchors for r in found) and len({tuple(r.anchors) for r in found}) == len(rows)
+
+
 def test_successors_of_odd_ids(spark):
     text = "some words that stand in each of these made-up documents"
     rows = [(5, text), (None, text), (5, text), (-3, text + " x")]
