@@ -5,8 +5,8 @@ A document is the set of its five-word shingles.  Its signature holds 45 values
 values are split into nine chunks of five.  Two signatures that differ in at most 17
 values differ in at most one value of some chunk (pigeonhole), so they agree on that
 chunk with one value left out.  Looking up every chunk with each value left out in
-turn therefore finds all pairs within that distance, and misses a pair of sets with
-similarity 0.8 only about once in 100,000.
+turn therefore finds all pairs within that distance and most pairs beyond it: of sets
+with similarity 0.8 it misses about one pair in 100,000.
 
 The pairs so found are confirmed on the full sets.  Large groups are never expanded
 into all their pairs:
@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -116,6 +117,21 @@ def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"])
 
 
+def most_differing(similarity: int) -> int:
+    """Signature values in which a pair may differ before its sets are left uncompared.
+
+    The least number, :data:`DISTANCE` at least, that loses fewer pairs of sets with
+    ``similarity`` percent than the buckets do.
+    """
+    differs = 1 - similarity / 100
+
+    def beyond(values: int, most: int) -> float:
+        return sum(comb(values, i) * differs**i * (1 - differs) ** (values - i) for i in range(most + 1, values + 1))
+
+    never_meet = beyond(CHUNK_VALUES, 1) ** CHUNKS
+    return next(most for most in range(DISTANCE, VALUES + 1) if beyond(VALUES, most) <= never_meet)
+
+
 def _keys(signature: str) -> Column:
     """A key for each chunk of a signature with each of its values left out."""
     return F.array(*(
@@ -169,7 +185,7 @@ def _linked(buckets: DataFrame, signatures: DataFrame, sets: DataFrame, similari
     rest = ranked.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")).withColumn("apart", apart).where("apart")
     rest = stored(rest.join(signatures, "id").select("bucket", "id", "root", "n", "alone", "signature", _keys("signature").alias("keys")), "apart")
     other = rest.select("bucket", *(F.col(c).alias(f"{c}_a") for c in rest.columns if c != "bucket"))
-    close = F.expr(f"size(filter(zip_with(signature, signature_a, (x, y) -> x <> y), differs -> differs)) <= {DISTANCE}")
+    close = F.expr(f"size(filter(zip_with(signature, signature_a, (x, y) -> x <> y), differs -> differs)) <= {most_differing(similarity)}")
     once = F.array_min(F.array_intersect("keys", "keys_a")) == F.col("bucket")
     pairs = rest.join(other, "bucket").where(F.expr("id > id_a and root <> root_a") & possible & close & once)
     more = stored(_confirmed(pairs.select(F.col("id_a").alias("a"), F.col("id").alias("b")), sets, similarity), "links")

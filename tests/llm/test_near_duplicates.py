@@ -1,7 +1,9 @@
 import random
 import re
 
-from enrichkit.llm.near_duplicates import group_near_duplicates
+import numpy as np
+
+from enrichkit.llm.near_duplicates import group_near_duplicates, most_differing, signature
 from enrichkit.operators.components import connected_components
 from tests.llm.corpus import documents, mixed_texts, table_texts
 
@@ -53,6 +55,13 @@ def test_large_group_of_edited_copies(spark):
     assert groups(group_near_duplicates(documents(spark, rows), similarity=85)) == brute_force(rows, 85)
 
 
+def test_alike_sets_are_not_ruled_out_by_their_signatures():
+    draw = np.random.default_rng(4)
+    for _ in range(6000):
+        values = draw.integers(0, 1 << 63, 90, dtype=np.uint64)  # 80 of 100 are shared
+        assert (signature(values[:90]) != signature(np.append(values[:80], draw.integers(0, 1 << 63, 10, dtype=np.uint64)))).sum() <= most_differing(80)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(100)] + [(500, 501), (7, 7)], "a long, b long")
     roots = {r.id: r.root for r in connected_components(links).collect()}
