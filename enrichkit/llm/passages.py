@@ -1,18 +1,18 @@
-"""Remove passages that occur earlier in the corpus, by prefix doubling over positions.
+"""Remove passages that occur earlier in the corpus, by comparing strings at chosen positions.
 
-A position is ranked by the text that follows it.  Ranks start from short strings
-and are refined from pairs of ranks at growing offsets, until a position is unique
-or its string has the full length.  Spark sorts the ranks; tasks name the strings.
+Ranking all positions of a corpus would take several times its size, so only some
+are chosen, by the text that follows them, and only those with equal text meet.
 
 Every string of ``length`` bytes holds a position whose first 32 bytes have the
-least name, and equal strings hold it at equal places.  Ranking those positions
-(about one in 35) is therefore enough to find all repeats:
+least name, and equal strings hold it at equal places.  Comparing at those
+positions (about one in 35) is therefore enough to find all repeats:
 
-1. Each such position gets the rank of its first 32 bytes, and its stretch, the
-   strings that have chosen it, the rank of the text they cover.  Positions with a
+1. Each such position is ranked by a hash of its first 32 bytes, and its stretch, the
+   strings that have chosen it, by a hash of the text they cover.  Positions with a
    unique rank drop out, and so do stretches equal to an earlier one: all of their
    strings are repeats.
-2. The strings of the stretches that are left are compared at their full length.
+2. The strings of the stretches that are left are compared byte by byte at their full
+   length.
 """
 
 from __future__ import annotations
