@@ -1,9 +1,10 @@
 """Find credentials in documents: known forms, and strings that look random.
 
 Three patterns cover credentials of a known form.  A character model finds the
-rest: one Markov model of random strings and one of ordinary identifiers, both
-trained from labelled samples, give a long string two likelihoods, and their
-ratio decides.
+rest: Markov models of random strings and of ordinary ones, trained from labelled
+samples, give a long string its likelihoods, and their ratio decides.  Ordinary are
+the words of the samples, and the names, paths and dividers of ``identifiers.txt``;
+each has a model of its own, so that much prose does not make names in code unlikely.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -58,13 +60,13 @@ def pair_counts(text: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class SecretModel:
-    """Log-likelihood ratio of random against ordinary for each pair of characters."""
+    """Log-likelihood ratio of random against each kind of ordinary for each pair of characters."""
 
     log_ratio: np.ndarray
 
     @classmethod
-    def of_counts(cls, random: np.ndarray, ordinary: np.ndarray) -> SecretModel:
-        """From pair counts of both kinds; without any, every string is undecided."""
+    def of_counts(cls, random: np.ndarray, *ordinary: np.ndarray) -> SecretModel:
+        """From pair counts of random strings and of each kind of ordinary ones."""
 
         def transitions(counts: np.ndarray) -> np.ndarray:
             inside = counts.reshape(_STATES, _STATES)[1:, 1:] + 1.0 / (_STATES - 1)
@@ -72,12 +74,12 @@ class SecretModel:
 
         uniform = 1.0 / (_STATES - 1)
         of_random = _UNIFORM_SHARE * uniform + (1 - _UNIFORM_SHARE) * transitions(random)
-        return cls(np.log(of_random) - np.log(transitions(ordinary)))
+        return cls(np.stack([np.log(of_random) - np.log(transitions(counts)) for counts in ordinary]))
 
     def score(self, value: str) -> float:
-        """Log-likelihood ratio of a string over :data:`ALPHABET`."""
+        """Log-likelihood ratio of a string over :data:`ALPHABET`, against the kind that explains it best."""
         states = _STATE_OF_BYTE[np.frombuffer(value.encode(), np.uint8)] - 1
-        return float(self.log_ratio[states[:-1], states[1:]].sum())
+        return float(self.log_ratio[:, states[:-1], states[1:]].sum(axis=1).min())
 
 
 def labelled_samples(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
@@ -107,7 +109,7 @@ def labelled_samples(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
 
 
 def train(samples: DataFrame) -> SecretModel:
-    """Fit both character models on all samples (``sample``, ``random``).
+    """Fit the character models on all samples (``sample``, ``random``) and the known identifiers.
 
     Tasks count pairs of characters; only the sums, at most one for each pair and
     label, reach the driver.  Rows with a NULL in either column are left out.
@@ -131,7 +133,8 @@ def train(samples: DataFrame) -> SecretModel:
     total = np.zeros((2, _STATES * _STATES))
     for label, pair, n in counts.collect():
         total[label, pair] = n
-    return SecretModel.of_counts(total[1], total[0])
+    identifiers = files("enrichkit.llm").joinpath("identifiers.txt").read_text("ascii")
+    return SecretModel.of_counts(total[1], total[0], pair_counts(identifiers))
 
 
 def secrets_in(text: str, model: SecretModel, least: float = LEAST_LOG_RATIO) -> list[tuple[int, str, int]]:

@@ -59,8 +59,11 @@ def test_held_out_accuracy_of_the_character_models(spark):
     wrong = [text[s:e] for text in texts for s, k, e in secrets_in(text or "", model_of_texts) if k == "random"]
     assert len(wrong) <= 1, wrong
     held_out = [name for name in NAMES[1::2] if len(name) >= 16]
-    wrong = [name for name in held_out if secrets_in(name, model)]
-    assert len(held_out) > 100 and len(wrong) <= 0.02 * len(held_out), wrong
+    for trained in (model, model_of_texts):
+        wrong = [name for name in held_out if secrets_in(name, trained)]
+        assert len(held_out) > 100 and len(wrong) <= 0.02 * len(held_out), wrong
+    for ordinary in ("getUserAccountByIdentifier", "MAXIMUM_CONNECTION_TIMEOUT", "src/main/java/org/apache/spark", "-" * 28, "=" * 60):
+        assert not secrets_in(ordinary, model_of_texts), ordinary
 
 
 def test_findings_and_redaction(spark):
