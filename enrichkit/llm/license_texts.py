@@ -1,5 +1,17 @@
 """Texts of known licences: whole licences and the notices that stand for them."""
 
+from importlib.resources import files
+
+_END = "END OF TERMS AND CONDITIONS"
+
+
+def _full(name: str) -> tuple[str, ...]:
+    """A licence kept as a file; also without the advice that follows its terms, as many copies leave that out."""
+    text = files("enrichkit.llm").joinpath("license_files", f"{name}.txt").read_text("utf-8")
+    terms, end, _ = text.partition(_END)
+    return (text, terms + end, terms) if end else (text,)
+
+
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
@@ -29,6 +41,7 @@ LICENSE_TEXTS: dict[str, tuple[str, ...]] = {
         "Licensed under the GNU Affero General Public License v3.0.",
     ),
     "Apache-2.0": (
+        *_full("Apache-2.0"),
         "Licensed under the Apache License, Version 2.0.",
         "This work is licensed under the Apache License, Version 2.0.",
         "Released under the Apache License 2.0.",
@@ -44,21 +57,24 @@ LICENSE_TEXTS: dict[str, tuple[str, ...]] = {
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     ),
-    "CC0-1.0": ("Licensed under CC0 1.0.", "This work is dedicated to the public domain under CC0 1.0."),
+    "CC0-1.0": (*_full("CC0-1.0"), "Licensed under CC0 1.0.", "This work is dedicated to the public domain under CC0 1.0."),
     "GPL-2.0": (
+        *_full("GPL-2.0"),
         "This work is licensed under the GNU General Public License, version 2.",
         "Licensed under the GNU General Public License v2.0.",
     ),
     "GPL-3.0": (
+        *_full("GPL-3.0"),
         "This work is licensed under the GNU General Public License, version 3.",
         "Licensed under the GNU General Public License v3.0.",
     ),
     "ISC": (f"{_ISC_GRANT}, provided that the above copyright notice and this permission notice appear in all copies.\n\n{_ISC_DISCLAIMER}",
             "Released under the ISC License."),
-    "LGPL-3.0": ("This work is licensed under the GNU Lesser General Public License, version 3.",),
+    "LGPL-3.0": (*_full("LGPL-3.0"), "This work is licensed under the GNU Lesser General Public License, version 3.",),
     "LicenseRef-all-rights-reserved": ("All rights reserved.",),
     "MIT": (_MIT, f"MIT License\n\n{_MIT}", "Released under the MIT License.", "Licensed under the MIT License."),
     "MPL-2.0": (
+        *_full("MPL-2.0"),
         "Licensed under the Mozilla Public License, version 2.0.",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),

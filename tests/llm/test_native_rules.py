@@ -82,6 +82,16 @@ def test_licenses_in_any_dress(spark):
     assert {r.doc_id: r.license for r in got} == dict(enumerate(names))
 
 
+def test_full_texts_of_long_licenses(spark):
+    rows = []
+    for i, name in enumerate(names := ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"]):
+        text = max(LICENSE_TEXTS[name], key=len)
+        assert len(text) > 7000
+        rows += [(i, text), (i + 10, text.partition("END OF TERMS AND CONDITIONS")[0])]
+    found = {r.doc_id: r.license for r in licenses.scan_licenses(documents(spark, rows), licenses.known_licenses(spark)).collect()}
+    assert found == {i + at: name for i, name in enumerate(names) for at in (0, 10)}
+
+
 def test_edited_copies_and_successors(spark):
     rows = mixed_texts()
     result = {r.doc_id: r for r in fingerprints.compare_with_edited(documents(spark, rows).repartition(4)).collect()}
