@@ -8,6 +8,7 @@ licences.  A document is compared as a whole, and each of its lines as a notice.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from enrichkit.llm.license_texts import LICENSE_TEXTS
 
-#: Spellings that mean the same in a licence.
+#: Spellings that mean the same in a licence, without punctuation.
 EQUIVALENT = {
     "licence": "license",
     "acknowledgement": "acknowledgment",
@@ -23,28 +24,41 @@ EQUIVALENT = {
     "organisation": "organization",
     "merchantibility": "merchantability",
     "copyright owner": "copyright holder",
-    "non-commercial": "noncommercial",
-    "non-infringement": "noninfringement",
-    "share-alike": "sharealike",
-    "sub-license": "sublicense",
+    "non commercial": "noncommercial",
+    "non infringement": "noninfringement",
+    "share alike": "sharealike",
+    "sub license": "sublicense",
     "per cent": "percent",
-    "https:": "http:",
+    "https": "http",
 }
-# A line that names a copyright holder and year, such as "Copyright (c) 2020 Some Name".
-_COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b(?! (?:holder|notice))|\(c\)|©)[^\n]*$"
+# Words that a licence, or its terms below a copyright statement, can begin with.
+_BEGINNINGS = {"everyone is permitted"} | {
+    " ".join(re.findall(r"[a-z0-9]+", text[:200].lower())[:3]) for texts in LICENSE_TEXTS.values() for text in texts
+} - {"all rights reserved"}
+_BEGINNING = f" (?:{'|'.join(sorted(_BEGINNINGS))})\\b"
+_MARK = r"(?:^| )(?:copyright(?! (?:holder|notice|license|statement|law|interest|and|or)s?\b)(?: c\b)?+|c(?= (?:19|20)\d\d\b))"
+# Statements such as "copyright c 2020 some name all rights reserved", up to where a licence begins or the text ends.
+_RESERVED = " all rights reserved"
+_COPYRIGHT = f"(?:{_MARK}(?:(?!{_MARK}|{_BEGINNING}|{_RESERVED}) [^ ]+){{0,20}}+(?:{_RESERVED})?+)++(?={_BEGINNING}|$)"
 
 
-def canonical_lines(text: Column) -> Column:
-    """The canonical form of each line: lower-case words with single spaces; empty lines are dropped."""
-    text = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, "")
+def _same_spelling(text: Column) -> Column:
     for spelling, same in EQUIVALENT.items():
         text = F.replace(text, F.lit(spelling), F.lit(same))
-    text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
+    return text
+
+
+def canonical_lines(text: Column) -> Column:
+    """The canonical form of each line: lower-case words with single spaces; empty lines are dropped."""
+    text = F.replace(F.lower(text), F.lit("©"), F.lit(" copyright "))
+    text = _same_spelling(F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " "))
     return F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def digest(lines: Column) -> Column:
-    return F.sha2(F.array_join(lines, " "), 256)
+    """Digest of a whole text from its canonical lines, wherever they break, without its copyright statements."""
+    text = _same_spelling(F.array_join(lines, " "))
+    return F.sha2(F.trim(F.regexp_replace(text, _COPYRIGHT, "")), 256)
 
 
 def known_licenses(spark: SparkSession, texts: Mapping[str, Sequence[str]] = LICENSE_TEXTS) -> DataFrame:

@@ -82,6 +82,18 @@ def test_licenses_in_any_dress(spark):
     assert {r.doc_id: r.license for r in got} == dict(enumerate(names))
 
 
+def test_line_breaks_do_not_hide_a_license(spark):
+    mit, bsd = LICENSE_TEXTS["MIT"][0], LICENSE_TEXTS["BSD-3-Clause"][0]
+    names = "Copyright (c) 2020 A. Person\n© 2021-2023 Some Company, Inc. All rights reserved.\n\n"
+    owner = bsd.replace("COPYRIGHT HOLDER", "COPYRIGHT\nOWNER").replace("copyright holder", "\ncopyright owner")
+    texts = [names + mit, " ".join((names + mit).split()), names + owner, "\n".join((names + owner).split()), " ".join((names + owner).split())]
+    rows = list(enumerate(texts)) + [(9, names + "Some more terms apply. " + mit), (10, names)]
+    rows += [(20 + i, " ".join(max(LICENSE_TEXTS[name], key=len).split())) for i, name in enumerate(("Apache-2.0", "GPL-2.0", "GPL-3.0"))]
+    found = {r.doc_id: r.license for r in licenses.scan_licenses(documents(spark, rows), licenses.known_licenses(spark)).collect()}
+    assert found == {0: "MIT", 1: "MIT", 2: "BSD-3-Clause", 3: "BSD-3-Clause", 4: "BSD-3-Clause", 9: None, 10: None,
+                     20: "Apache-2.0", 21: "GPL-2.0", 22: "GPL-3.0"}
+
+
 def test_full_texts_of_long_licenses(spark):
     rows = []
     for i, name in enumerate(names := ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"]):
