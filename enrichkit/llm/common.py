@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,3 +32,42 @@ def numbered(rows: DataFrame) -> DataFrame:
 def words_of(text: Column) -> Column:
     """The words of a text as an array; none for NULL."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), lambda w: w != "")
+
+
+# Letters in lower case, digits and bytes of other characters; a space for everything else.
+_TERM_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
+
+
+def terms_of(text: str | None) -> list[bytes]:
+    """Runs of letters, digits and characters beyond ASCII in a text, as UTF-8 with A-Z in lower case."""
+    return (text or "").encode().translate(_TERM_BYTES).split()
+
+
+#: Bytes of a record batch that a worker handles at once.
+BATCH_BYTES = 4 << 20
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def lean(function: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """A function of record batches that works on small slices and gives its memory back.
+
+    Python workers outlive their tasks, so memory that one job's functions keep would
+    add to that of the next.
+    """
+
+    def slices(batches: Batches) -> Batches:
+        for batch in batches:
+            rows = max(1, batch.num_rows * BATCH_BYTES // max(1, batch.nbytes))
+            for at in range(0, batch.num_rows, rows):
+                yield batch.slice(at, rows)
+
+    def run(batches: Batches) -> Batches:
+        try:
+            yield from function(slices(batches))
+        finally:
+            pa.default_memory_pool().release_unused()
+            if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+                trim(0)
+
+    return run

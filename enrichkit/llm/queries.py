@@ -11,12 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrichkit.llm import bpe, credentials, fingerprints, licenses, near_duplicates, packing, passages, quality, sharding, token_counts
+from enrichkit.llm import bpe, credentials, fingerprints, licenses, near_duplicates, packing, passages, quality, search, sharding, token_counts, toxicity, whitening
 from enrichkit.session import shared_folder, stored
 
 SHARDS = 24
 TOKEN_LIMIT = 512
 WORD_TOKENIZER_END = 1
+TOXIC_SCORE = 0.3
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -118,3 +119,29 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents whose shingle sets are at least 85 percent alike."""
     return near_duplicates.group_near_duplicates(_table(spark, sf_dir, "documents"), similarity=85)
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding on the first four principal components, with unit variance.
+
+    ``deviation`` is NULL where it exceeds 64 bits, as it can from some ten million vectors on.
+    """
+    return whitening.whiten(_table(spark, sf_dir, "embeddings")).withColumn("deviation", F.expr("try_cast(deviation as long)"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is toxic, with the examples that say so.
+
+    A quarter of the ids is held out: their labels are not used, so scores can be checked against them.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = _table(spark, sf_dir, "documents")
+    model = toxicity.fit(docs, _table(spark, sf_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"), "evidence"
+    )
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, weighted by how rare the words are."""
+    return search.rank_documents(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
