@@ -7,14 +7,14 @@ pair at its root, so a merge costs a few updates on the way up from the changed
 leaves rather than a scan of the word.
 
 Texts are encoded where they lie, without a shuffle.  Words repeat, so each
-worker keeps the ids of the pieces it has met.
+worker keeps the ids of those it has met.
 """
 
 from __future__ import annotations
 
 import functools
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from enrichkit.llm.common import lean
+
 # How byte-level tokenizers split a text into words before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# No word reaches over a single space between two other characters.
-_INNER_SPACE = regex.compile(r"(?<=\S) (?=\S)")
-# Pieces and words kept per worker process; beyond it a cache starts anew.
-CACHE_ENTRIES = 300_000
+# Words kept per worker process; beyond it the cache starts anew.
+CACHE_ENTRIES = 400_000
 
 
 def byte_characters() -> list[str]:
@@ -75,18 +75,21 @@ class PairRanks:
 
 
 # Rules of many words at once, as numbers: rank, position in the word, merged id.
-_ID_BITS, _POSITION_BITS = 17, 20
+_ID_BITS, _POSITION_BITS = 24, 7
 _NO_RULE = np.int64(1 << 62)
 #: Longer words are merged one at a time.
 _LONGEST_TOGETHER = 64
-# Texts whose new words are merged together.
-_TEXTS = 200
+_WORDS_TOGETHER = 4_096
+# Texts whose new words are gathered before they are merged.
+_TEXTS = 500
 
 
 class PairRules:
     """Merge rules of a vocabulary, looked up for many pairs at once."""
 
     def __init__(self, merges: dict[tuple[int, int], tuple[int, int]]):
+        if max((max(a, b, merged) for (a, b), (_, merged) in merges.items()), default=0) >= 1 << _ID_BITS:
+            raise ValueError(f"token ids must have at most {_ID_BITS} bits")
         keys = np.array([a << _ID_BITS | b for a, b in merges], np.int64)
         order = np.argsort(keys)
         self.keys = np.append(keys[order], np.int64(-1) & np.int64((1 << 62) - 1))
@@ -170,8 +173,8 @@ class BytePairCodec:
         for token, i in self.special.items():
             self.token_bytes[i] = token.encode()
         self._split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self._words: dict[str, tuple[int, ...]] = {}
-        self._pieces: dict[str, bytes] = {}
+        #: Ids of words and special tokens, as 32-bit integers.
+        self._words: dict[str, bytes] = {}
 
     def merge(self, word: str) -> tuple[int, ...]:
         """The ids of one word, by merging its bytes."""
@@ -202,53 +205,44 @@ class BytePairCodec:
                 tree.set(before[at], rank(before[at], at))
         return tuple(s for s in symbols if s >= 0)
 
-    def learn(self, texts: list[str]) -> None:
-        """Merge all words of the texts that are not known yet, many at a time."""
-        if len(self._pieces) > CACHE_ENTRIES or len(self._words) > CACHE_ENTRIES:
-            self._pieces.clear()
+    def _learn(self, words: set[str]) -> None:
+        """Merge new words, many at a time."""
+        if len(self._words) + len(words) > CACHE_ENTRIES:
             self._words.clear()
-        pieces = {piece for text in texts for piece in _INNER_SPACE.split(text)} - self._pieces.keys()
-        words = {word for piece in pieces for word in WORDS.findall(" " + piece)} - self._words.keys()
-        by_width: dict[int, list[tuple[str, bytes]]] = {}
-        for word in words:
-            data = word.encode()
-            if 2 <= len(data) <= _LONGEST_TOGETHER:
-                by_width.setdefault((len(data) - 1).bit_length(), []).append((word, data))
+        self._words |= {token: np.int32(i).tobytes() for token, i in self.special.items()}
+        new = sorted(words - self._words.keys(), key=len)
+        data = [word.encode() for word in new]
+        sizes = np.fromiter(map(len, data), np.int64, len(data))
         byte_ids = np.array(self.byte_ids, np.int64)
-        for several in by_width.values():
-            length = max(len(data) for _, data in several)
-            symbols = np.full((len(several), length), -1, np.int64)
-            inside = np.arange(length) < np.array([len(data) for _, data in several])[:, None]
-            symbols[inside] = byte_ids[np.frombuffer(b"".join(data for _, data in several), np.uint8)]
+        together = np.flatnonzero((sizes >= 2) & (sizes <= _LONGEST_TOGETHER))
+        for at in range(0, len(together), _WORDS_TOGETHER):
+            some = together[at : at + _WORDS_TOGETHER]
+            symbols = np.full((len(some), sizes[some].max()), -1, np.int64)
+            inside = np.arange(symbols.shape[1]) < sizes[some][:, None]
+            symbols[inside] = byte_ids[np.frombuffer(b"".join(map(data.__getitem__, some)), np.uint8)]
             merged = self._rules.merge(symbols)
-            ids, ends = merged[merged >= 0].tolist(), np.cumsum((merged >= 0).sum(axis=1)).tolist()
-            for (word, _), start, end in zip(several, [0, *ends], ends):
-                self._words[word] = tuple(ids[start:end])
-
-    def _encode_piece(self, piece: str) -> bytes:
-        ids: list[int] = []
-        for part in self._split_special.split(piece) if self._split_special else [piece]:
-            if part in self.special:
-                ids.append(self.special[part])
-                continue
-            for word in WORDS.findall(part):
-                if (found := self._words.get(word)) is None:
-                    found = self._words[word] = self.merge(word)
-                ids += found
-        return np.array(ids, np.int32).tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as 32-bit integers."""
-        pieces = self._pieces
-        first, *later = _INNER_SPACE.split(text)
-        out = [self._encode_piece(first)]
-        for piece in later:
-            if (ids := pieces.get(piece)) is None:
-                ids = pieces[piece] = self._encode_piece(" " + piece)
-            out.append(ids)
-        return b"".join(out)
-
-    def decode(self, ids: list[int]) -> str:
+            ids, ends = merged[merged >= 0].astype(np.int32).tobytes(), (4 * np.cumsum((merged >= 0).sum(axis=1))).tolist()
+            self._words.update(zip(map(new.__getitem__, some), map(ids.__getitem__, map(slice, [0, *ends], ends))))
+        for i in np.flatnonzero((sizes < 2) | (sizes > _LONGEST_TOGETHER)):
+            self._words[new[i]] = np.array(self.merge(new[i]), np.int32).tobytes()
+
+    def _split(self, text: str) -> list[str]:
+        """The words and special tokens of a text."""
+        if not any(token in text for token in self.special):
+            return WORDS.findall(text)
+        parts = self._split_special.split(text)
+        return [word for part in parts for word in ([part] if part in self.special else WORDS.findall(part))]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as 32-bit integers."""
+        split = [self._split(text) for text in texts]
+        words = set().union(*split)
+        if not words <= self._words.keys():
+            # All words of these texts stay known until the texts are put together.
+            self._learn(words)
+        return [b"".join(map(self._words.__getitem__, own)) for own in split]
+
+    def decode(self, ids: Iterable[int]) -> str:
         """The text of a list of ids, special tokens included; bytes that are no UTF-8 become U+FFFD."""
         return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
 
@@ -259,25 +253,24 @@ def codec(path: str) -> BytePairCodec:
     return BytePairCodec(path)
 
 
-def _encode_batches(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[pa.RecordBatch]:
+def _encode_batches(batches: Iterator[pa.RecordBatch], vocabulary: str, decoded: bool) -> Iterator[pa.RecordBatch]:
+    """The ids of each text and, if wanted, the text that they decode to."""
     own = codec(vocabulary)
     for batch in batches:
-        ids = []
         for at in range(0, len(batch), _TEXTS):
-            texts = [text or "" for text in batch.column(1).slice(at, _TEXTS).to_pylist()]
-            own.learn(texts)
-            ids += map(own.encode, texts)
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int64) // 4
-        values = pa.array(np.frombuffer(b"".join(ids), np.int32))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)], names=["doc_id", "ids"]
-        )
+            some = batch.slice(at, _TEXTS)
+            ids = own.encode([text or "" for text in some.column(1).to_pylist()])
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int64) // 4
+            columns = {"doc_id": some.column(0), "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))}
+            if decoded:
+                columns["text"] = pa.array([own.decode(memoryview(i).cast("i")) for i in ids], pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[pa.RecordBatch]:
     decode = codec(vocabulary).decode
     for batch in batches:
-        texts = [decode(ids.as_py()) if ids.is_valid else None for ids in batch.column(1)]
+        texts = [decode(ids.values.to_numpy()) if ids.is_valid else None for ids in batch.column(1)]
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
 
@@ -289,9 +282,21 @@ def encode(docs: DataFrame, vocabulary: str, *, id_col: str = "doc_id", text_col
     inside a text becomes that token.  NULL and empty texts have no ids, repeated
     rows are encoded as often as they occur, and other columns are ignored.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    schema = T.StructType([rows.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
-    return rows.mapInArrow(lambda batches: _encode_batches(batches, vocabulary), schema)
+    return _encoded(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), vocabulary, decoded=False)
+
+
+def round_trip(docs: DataFrame, vocabulary: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Encode whole texts and decode them again where they lie: ``doc_id``, ``ids`` and ``text``.
+
+    The same as :func:`decode` of :func:`encode`, but the ids do not travel in between.
+    """
+    return _encoded(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), vocabulary, decoded=True)
+
+
+def _encoded(rows: DataFrame, vocabulary: str, *, decoded: bool) -> DataFrame:
+    fields = [rows.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType()))]
+    schema = T.StructType([*fields, T.StructField("text", T.StringType())] if decoded else fields)
+    return rows.mapInArrow(lean(lambda batches: _encode_batches(batches, vocabulary, decoded)), schema)
 
 
 def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
@@ -301,4 +306,4 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """
     rows = encoded.select("doc_id", "ids")
     schema = T.StructType([*rows.schema.fields, T.StructField("text", T.StringType())])
-    return rows.mapInArrow(lambda batches: _decode_batches(batches, vocabulary), schema)
+    return rows.mapInArrow(lean(lambda batches: _decode_batches(batches, vocabulary)), schema)

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from enrichkit.llm.common import lean
+
 #: Kinds of finding, in the order in which findings at one place are listed.
 KINDS = ("assign", "access", "hex", "random")
 
@@ -34,6 +36,9 @@ _STATES = len(ALPHABET) + 1
 _STATE_OF_BYTE = np.zeros(256, np.int64)
 _STATE_OF_BYTE[np.frombuffer(ALPHABET.encode(), np.uint8)] = np.arange(1, _STATES)
 
+# Characters whose pairs are counted at once.
+_PIECE = 1 << 17
+
 #: Least log-likelihood ratio, in nats, at which a string counts as random.
 LEAST_LOG_RATIO = 15.0
 # Share of the uniform distribution in the random model, for alphabets the samples lack.
@@ -54,8 +59,13 @@ def known_secrets(text: str) -> list[tuple[int, str, int]]:
 
 def pair_counts(text: str) -> np.ndarray:
     """How often each pair of neighbouring characters occurs inside the text's identifiers."""
-    states = _STATE_OF_BYTE[np.frombuffer(text.encode("ascii", "replace"), np.uint8)]
-    return np.bincount(states[:-1] * _STATES + states[1:], minlength=_STATES * _STATES)
+    data = np.frombuffer(text.encode("ascii", "replace"), np.uint8)
+    total = np.zeros(_STATES * _STATES, np.int64)
+    # Pieces overlap by the character that is in a pair with the next piece's first.
+    for at in range(0, len(data) - 1, _PIECE):
+        states = _STATE_OF_BYTE[data[at : at + _PIECE + 1]]
+        total += np.bincount(states[:-1] * _STATES + states[1:], minlength=_STATES * _STATES)
+    return total
 
 
 @dataclass(frozen=True)
@@ -105,7 +115,7 @@ def labelled_samples(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
                 names=["sample", "random"],
             )
 
-    return docs.select(text_col).mapInArrow(split, "sample string, random boolean")
+    return docs.select(text_col).mapInArrow(lean(split), "sample string, random boolean")
 
 
 def train(samples: DataFrame) -> SecretModel:
@@ -127,7 +137,7 @@ def train(samples: DataFrame) -> SecretModel:
 
     counts = (
         samples.select("sample", "random").dropna()
-        .mapInArrow(count, "label long, pair long, n long")
+        .mapInArrow(lean(count), "label long, pair long, n long")
         .groupBy("label", "pair").agg(F.sum("n").alias("n"))
     )
     total = np.zeros((2, _STATES * _STATES))
@@ -168,7 +178,7 @@ def find_secrets(docs: DataFrame, model: SecretModel, *, id_col: str = "doc_id",
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(scan, f"doc_id {id_type}, secrets array<struct<kind: string, start: long, end: long>>")
+    return rows.mapInArrow(lean(scan), f"doc_id {id_type}, secrets array<struct<kind: string, start: long, end: long>>")
 
 
 def redact(docs: DataFrame, model: SecretModel, *, text_col: str = "text", mark: str = "[SECRET]",
@@ -193,4 +203,4 @@ def redact(docs: DataFrame, model: SecretModel, *, text_col: str = "text", mark:
                 texts.append(text)
             yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
 
-    return docs.mapInArrow(clean, docs.schema)
+    return docs.mapInArrow(lean(clean), docs.schema)

@@ -38,7 +38,7 @@ def test_merges_give_the_library_ids_and_texts():
     codec, library = bpe.codec(BYTES), reference(BYTES)
     for text in random_texts():
         ids = library.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(codec.encode(text), np.int32).tolist() == ids
+        assert np.frombuffer(codec.encode([text])[0], np.int32).tolist() == ids
         assert codec.decode(ids) == library.decode(ids, skip_special_tokens=False) == text
     assert codec.decode([bpe.codec(BYTES).byte_ids[0xE6]]) == "�"  # half a character
 
@@ -46,9 +46,14 @@ def test_merges_give_the_library_ids_and_texts():
 def test_words_merged_together_equal_single_merges():
     codec = bpe.BytePairCodec(BYTES)
     texts = random_texts() + [t or "" for _, t in mixed_texts()] + ["ab" * n + " " + "the" * n for n in range(1, 40)]
-    codec.learn(texts)
+    codec.encode(texts)
     assert len(codec._words) > 5000
-    assert all(ids == codec.merge(word) for word, ids in codec._words.items())
+    assert all(tuple(np.frombuffer(ids, np.int32)) == codec.merge(word) for word, ids in codec._words.items() if word not in codec.special)
+
+
+def test_ids_beyond_the_codec_are_refused():
+    with pytest.raises(ValueError, match="24 bits"):
+        bpe.PairRules({(1, 2): (0, 1 << 24)})
 
 
 def test_pair_ranks_root_is_the_leftmost_lowest():
@@ -66,7 +71,9 @@ def test_pair_ranks_root_is_the_leftmost_lowest():
 
 def test_round_trip_of_documents(spark):
     rows = mixed_texts()
-    decoded = {r.doc_id: r for r in bpe.decode(bpe.encode(documents(spark, rows).repartition(3), BYTES), BYTES).collect()}
+    docs = documents(spark, rows).repartition(3)
+    decoded = {r.doc_id: r for r in bpe.round_trip(docs, BYTES).collect()}
+    assert decoded == {r.doc_id: r for r in bpe.decode(bpe.encode(docs, BYTES), BYTES).collect()}
     library = reference(BYTES)
     for doc_id, text in rows:
         assert decoded[doc_id].text == (text or "") and decoded[doc_id].ids == library.encode(text or "", add_special_tokens=False).ids
