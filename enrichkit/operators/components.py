@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enrichkit.session import stored
+from enrichkit.session import discard, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,12 +17,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     both = stored(both.where("a <> b"), "links")
-    roots = stored(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.col("id")).alias("root")), "roots")
+    step = stored(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.col("id")).alias("root")), "roots")
     while True:
+        roots = step.select("id", "root")
         around = both.join(roots.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(F.min("root").alias("near"))
         lower = roots.join(around, "id").select("id", "root", F.least("root", "near").alias("next"))
         jumped = lower.join(roots.select(F.col("id").alias("next"), F.col("root").alias("beyond")), "next", "left")
-        step = stored(jumped.select("id", F.col("root").alias("old"), F.least("next", "beyond").alias("root")), "roots")
-        roots = step.select("id", "root")
+        following = stored(jumped.select("id", F.col("root").alias("old"), F.least("next", "beyond").alias("root")), "roots")
+        discard(step)
+        step = following
         if step.where("root <> old").isEmpty():
-            return roots
+            discard(both)
+            return step.select("id", "root")
