@@ -16,7 +16,8 @@ into all their pairs:
   edited copies drop out by that count.
 * In each bucket the documents are first compared with the one that has most
   company, which connects the copies of a common original.  Only documents that are
-  not connected by then, and could be alike by their counts, are compared in pairs.
+  not connected by then, and could be alike by their counts and by a finer sketch of
+  their sets, are compared in pairs.
 """
 
 from __future__ import annotations
@@ -31,9 +32,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from enrichkit.llm.common import ROW, WORD, numbered
+from enrichkit.llm.common import ROW, WORD, lean, numbered
 from enrichkit.operators.components import connected_components
-from enrichkit.session import stored
+from enrichkit.session import discard, stored
 
 SHINGLE_WORDS = 5
 CHUNKS = 9
@@ -46,6 +47,8 @@ _WORD = re.compile(WORD)
 _UPPER = str.maketrans({c: c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"})
 _FACTORS = np.random.default_rng(11).integers(0, 1 << 63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _CACHE_ENTRIES = 200_000
+#: Ranges of hashes that a sketch keeps the least shingle of.
+RANGES = 512
 # Shingles whose signature values are computed at once.
 _ROWS = 4096
 
@@ -97,6 +100,15 @@ def signature(values: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
+def sketch(values: np.ndarray) -> np.ndarray:
+    """A piece of the least value of a sorted set in each range of hashes, 0 where there is none."""
+    ranges = (values >> np.uint64(55)).astype(np.int64)
+    first = np.flatnonzero(np.diff(ranges, prepend=-1))
+    found = np.zeros(RANGES, np.int16)
+    found[ranges[first]] = 1 + (values[first] & np.uint64(0x3FFF)).astype(np.int16)
+    return found
+
+
 def _sign_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, digests, signatures = [], [], []
@@ -113,8 +125,11 @@ def _sign_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [shingles(text.as_py()).view(np.int64) for text in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"])
+        sets = [shingles(text.as_py()) for text in batch.column(1)]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array([values.view(np.int64) for values in sets], pa.list_(pa.int64())), pa.array(map(sketch, sets), pa.list_(pa.int16()))],
+            names=["id", "shingles", "sketch"],
+        )
 
 
 def most_differing(similarity: int) -> int:
@@ -132,6 +147,19 @@ def most_differing(similarity: int) -> int:
     return next(most for most in range(DISTANCE, VALUES + 1) if beyond(VALUES, most) <= never_meet)
 
 
+def may_be_alike(similarity: int) -> Column:
+    """Whether the sketches of a pair leave it possible that the sets (of ``n`` and ``n_a`` shingles) are alike.
+
+    A sketch samples the union of both sets.  The least agreement allowed lies 4.5
+    standard errors below ``similarity``; they shrink as the sample nears the whole union.
+    """
+    s = similarity / 100
+    count = lambda condition: f"size(filter(zip_with(sketch, sketch_a, (x, y) -> {condition}), hit -> hit))"
+    agree, sampled = count("x = y and x <> 0"), count("x <> 0 or y <> 0")
+    error = f"sqrt(m * {s * (1 - s)}D * greatest(0D, 1 - m * {1 + s}D / (n + n_a)))"
+    return F.expr(f"{agree} + 2 >= aggregate(array({sampled}), 0D, (least, m) -> {s}D * m - 4.5D * {error})")
+
+
 def _keys(signature: str) -> Column:
     """A key for each chunk of a signature with each of its values left out."""
     return F.array(*(
@@ -183,13 +211,16 @@ def _linked(buckets: DataFrame, signatures: DataFrame, sets: DataFrame, similari
     roots = connected_components(links)
     apart = F.expr("min(root) over (partition by bucket) <> max(root) over (partition by bucket)")
     rest = ranked.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")).withColumn("apart", apart).where("apart")
-    rest = stored(rest.join(signatures, "id").select("bucket", "id", "root", "n", "alone", "signature", _keys("signature").alias("keys")), "apart")
+    rest = rest.join(signatures, "id").join(sets.select("id", "sketch"), "id")
+    rest = stored(rest.select("bucket", "id", "root", "n", "alone", "signature", _keys("signature").alias("keys"), "sketch"), "apart")
     other = rest.select("bucket", *(F.col(c).alias(f"{c}_a") for c in rest.columns if c != "bucket"))
     close = F.expr(f"size(filter(zip_with(signature, signature_a, (x, y) -> x <> y), differs -> differs)) <= {most_differing(similarity)}")
     once = F.array_min(F.array_intersect("keys", "keys_a")) == F.col("bucket")
-    pairs = rest.join(other, "bucket").where(F.expr("id > id_a and root <> root_a") & possible & close & once)
+    pairs = rest.join(other, "bucket").where(F.expr("id > id_a and root <> root_a") & possible & close & may_be_alike(similarity) & once)
     more = stored(_confirmed(pairs.select(F.col("id_a").alias("a"), F.col("id").alias("b")), sets, similarity), "links")
-    return roots if more.isEmpty() else connected_components(links.union(more))
+    found = roots if more.isEmpty() else connected_components(links.union(more))
+    discard(ranked, rest, links, more)
+    return found
 
 
 def group_near_duplicates(docs: DataFrame, *, similarity: int = 80, id_col: str = "doc_id", text_col: str = "text",
@@ -213,7 +244,7 @@ def group_near_duplicates(docs: DataFrame, *, similarity: int = 80, id_col: str
     rows = docs.select(*columns, F.col(row_col).alias("row")) if row_col else numbered(docs.select(*columns)).withColumnRenamed(ROW, "row")
     signed = stored(
         rows.select("doc_id", "row", "text")
-        .mapInArrow(_sign_batches, "doc_id long, row long, n_shingles long, digest binary, signature array<int>"), "signatures"
+        .mapInArrow(lean(_sign_batches), "doc_id long, row long, n_shingles long, digest binary, signature array<int>"), "signatures"
     )
     # Documents with equal sets are one class, named by the row that leads it: the least id, and any id before none.
     lead = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
@@ -226,13 +257,14 @@ def group_near_duplicates(docs: DataFrame, *, similarity: int = 80, id_col: str
     members = buckets.select("id").distinct()
     sets = stored(
         rows.join(members, F.col("row") == F.col("id"), "left_semi").select("row", "text")
-        .mapInArrow(_set_batches, "id long, shingles array<long>"), "sets"
+        .mapInArrow(lean(_set_batches), "id long, shingles array<long>, sketch array<short>"), "sets"
     )
     roots = _linked(buckets, classes.select("id", "signature"), sets, similarity)
     linked = stored(classes.select("id", "lead").join(roots, "id"), "linked")
     leads = linked.groupBy("root").agg(F.min("lead").alias("first"))
     first = linked.select("id", "root").join(leads, "root").select("id", "first")
     named = stored(classes.join(first, "id", "left").select("digest", F.coalesce("first", "lead").alias("first")), "components")
+    discard(classes, buckets, sets, linked)
     without_words = F.col("n_shingles") == 0
     grouped = signed.join(named, "digest", "left").select(
         "doc_id", "row", "n_shingles",

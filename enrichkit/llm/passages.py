@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enrichkit.llm.common import ROW, numbered
+from enrichkit.llm.common import ROW, lean, numbered
 from enrichkit.session import stored
 
 #: Bytes of the shortest passage that counts as repeated.
@@ -240,7 +240,7 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     columns = F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")
     rows = docs.select(*columns, F.col(row_col).alias("row")) if row_col else numbered(docs.select(*columns)).withColumnRenamed(ROW, "row")
     rows = rows.select("doc_id", "row", "text")
-    ranked = rows.where("doc_id is not null").mapInArrow(lambda batches: _rank_batches(batches, length), _RANKED)
+    ranked = rows.where("doc_id is not null").mapInArrow(lean(lambda batches: _rank_batches(batches, length)), _RANKED)
     # Settled stretches need no company: a key of their own spreads them.
     keyed = ranked.withColumn("rank", F.when(F.col("repeated"), F.xxhash64("row", "first")).otherwise(F.col("rank")))
     by_rank = "partition by rank order by repeated, stretch, doc_id, row, first"
@@ -257,16 +257,16 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     )
     decided = (
         rows.join(undecided, "row", "left").select("doc_id", "row", "text", "undecided")
-        .mapInArrow(lambda batches: _text_batches(batches, length, task_stretches), _STRETCH_TEXTS)
+        .mapInArrow(lean(lambda batches: _text_batches(batches, length, task_stretches)), _STRETCH_TEXTS)
         .repartition("rank", "part").sortWithinPartitions("rank", "part", "doc_id", "row", "first")
-        .mapInArrow(lambda batches: _compare_batches(batches, length), "row long, first long, strings long")
+        .mapInArrow(lean(lambda batches: _compare_batches(batches, length)), "row long, first long, strings long")
     )
     runs = (
         repeats.where("again").select("row", "first", "strings").unionByName(decided)
         .groupBy("row").agg(F.collect_list(F.struct("first", "strings")).alias("runs"))
     )
     cut = rows.join(runs, "row", "left").select("doc_id", "row", "text", "runs").mapInArrow(
-        lambda batches: _cut_batches(batches, length, whole_characters),
+        lean(lambda batches: _cut_batches(batches, length, whole_characters)),
         "doc_id long, row long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary",
     )
     return cut.withColumnRenamed("row", row_col) if row_col else cut.drop("row")

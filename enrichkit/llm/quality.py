@@ -126,23 +126,39 @@ def choose_cutoffs(good: DataFrame, stratum: str, *, strata: int, rules: tuple[R
     return safe.groupBy(stratum).agg(*(F.min(F.when(F.col("rule") == r.name, F.col("cutoff"))).alias(r.name) for r in rules))
 
 
-def judge(measures: DataFrame, labels: DataFrame, *, stratum: str, rules: tuple[Rule, ...] = RULES,
-          false_rejection: float = FALSE_REJECTION, error: float = ERROR) -> DataFrame:
-    """Add ``base_failed``, ``rejected_by`` (names of rules) and ``kept`` to measured documents.
+def safe_cutoffs(measures: DataFrame, labels: DataFrame, *, stratum: str, rules: tuple[Rule, ...] = RULES,
+                 false_rejection: float = FALSE_REJECTION, error: float = ERROR) -> DataFrame:
+    """The cutoffs of each stratum that the labels (``doc_id``, ``quality``, 1: good) prove safe.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1: good).  The measures are read
-    several times, so they should be a stored table.  Documents without a stratum
-    form one of their own; a label without a document or without a value has no
-    effect, and neither has a repeated label.
+    A label without a document or without a value has no effect, and neither has a repeated label.
     """
-    measures = measures.withColumn("_stratum", F.coalesce(F.col(stratum).cast("string"), F.lit("")))
     marked = labels.where("quality = 1").select("doc_id").distinct()
-    good = measures.join(marked, "doc_id", "left_semi")
+    good = measures.withColumn("_stratum", _stratum(stratum)).join(marked, "doc_id", "left_semi")
     strata = max(1, good.select("_stratum").distinct().count())
     cutoffs = choose_cutoffs(good, "_stratum", strata=strata, rules=rules, false_rejection=false_rejection, error=error)
-    cutoffs = cutoffs.select("_stratum", F.struct(*(r.name for r in rules)).alias("_cutoffs"))
+    return cutoffs.select("_stratum", F.struct(*(r.name for r in rules)).alias("_cutoffs"))
+
+
+def _stratum(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def apply_cutoffs(measures: DataFrame, cutoffs: DataFrame, *, stratum: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Add ``base_failed``, ``rejected_by`` (names of rules) and ``kept`` to measured documents."""
     exceeded = F.array_compact(F.array(*(
         F.when(F.col("n_words") > 0, F.when(F.expr(r.measure) > F.col(f"_cutoffs.{r.name}"), F.lit(r.name))) for r in rules
     )))
-    judged = measures.join(cutoffs, "_stratum", "left").withColumns({"base_failed": fails_basics(), "rejected_by": exceeded})
+    judged = measures.withColumn("_stratum", _stratum(stratum)).join(cutoffs, "_stratum", "left")
+    judged = judged.withColumns({"base_failed": fails_basics(), "rejected_by": exceeded})
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("rejected_by") == 0)).drop("_stratum", "_cutoffs")
+
+
+def judge(measures: DataFrame, labels: DataFrame, *, stratum: str, rules: tuple[Rule, ...] = RULES,
+          false_rejection: float = FALSE_REJECTION, error: float = ERROR) -> DataFrame:
+    """Judge measured documents by the cutoffs that the labels prove safe.
+
+    The measures are read several times, so they should be a stored table.  Documents
+    without a stratum form one of their own.
+    """
+    cutoffs = safe_cutoffs(measures, labels, stratum=stratum, rules=rules, false_rejection=false_rejection, error=error)
+    return apply_cutoffs(measures, cutoffs, stratum=stratum, rules=rules)

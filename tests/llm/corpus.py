@@ -9,7 +9,7 @@ import duckdb
 from tests.conftest import table_dir
 
 # Columns that operators also use inside; they must neither clash nor matter.
-EXTRA = "id long, rank string, digest string, bucket string, _group int, words int, n int"
+EXTRA = "id long, rank string, digest string, bucket string, _group int, words int, n int, _row int, _kept string, document string"
 SCHEMA = f"doc_id long, text string, lang string, source string, n_chars long, {EXTRA}"
 
 
@@ -29,7 +29,7 @@ def odd_texts() -> list[str | None]:
 
 
 def documents(spark, texts: list[tuple[int | None, str | None]]):
-    rows = [(i, t, ("en", "de", None)[n % 3], "src0", 0, 1, "r", "d", "b", 2, 3, 4) for n, (i, t) in enumerate(texts)]
+    rows = [(i, t, ("en", "de", None)[n % 3], "src0", 0, 1, "r", "d", "b", 2, 3, 4, 5, "k", "d") for n, (i, t) in enumerate(texts)]
     return spark.createDataFrame(rows, SCHEMA)
 
 

@@ -3,7 +3,7 @@ import re
 
 import numpy as np
 
-from enrichkit.llm.near_duplicates import group_near_duplicates, most_differing, signature
+from enrichkit.llm.near_duplicates import group_near_duplicates, may_be_alike, most_differing, signature, sketch
 from enrichkit.operators.components import connected_components
 from tests.llm.corpus import documents, mixed_texts, table_texts
 
@@ -62,6 +62,21 @@ def test_alike_sets_are_not_ruled_out_by_their_signatures():
         assert (signature(values[:90]) != signature(np.append(values[:80], draw.integers(0, 1 << 63, 10, dtype=np.uint64)))).sum() <= most_differing(80)
 
 
+def test_sketches_rule_out_only_sets_that_are_not_alike(spark):
+    """Pairs of random sets with a share of their union in common, for sets of several sizes."""
+    draw = np.random.default_rng(8)
+    for shared, passes in ((0.8, lambda share: share == 1), (0.65, lambda share: share < 0.5)):
+        rows = []
+        for size in (20, 100, 300, 1000, 5000):
+            for _ in range(300):
+                union = draw.integers(0, 1 << 64, size, dtype=np.uint64)
+                common, own = union[: int(np.ceil(shared * size))], union[int(np.ceil(shared * size)) :]
+                pair = [np.sort(np.concatenate([common, part])) for part in (own[::2], own[1::2])]
+                rows.append([len(pair[0]), len(pair[1]), *(sketch(values).tolist() for values in pair)])
+        pairs = spark.createDataFrame(rows, "n int, n_a int, sketch array<short>, sketch_a array<short>")
+        assert passes(pairs.where(may_be_alike(80)).count() / len(rows))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(100)] + [(500, 501), (7, 7)], "a long, b long")
     roots = {r.id: r.root for r in connected_components(links).collect()}
