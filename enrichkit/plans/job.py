@@ -2,9 +2,9 @@
 
 ``run`` reads the seven extracts a manifest names, builds the master party
 records, replaces the output dataset with them and returns the written
-records together with a short preview.  The output is replaced through
-Spark's commit protocol, so a rerun after a stopped or failed run leaves
-exactly one complete copy and readers never see partial files.
+records together with a short preview.  The new records become the output in a
+single step once they are complete; after a stopped or failed run readers still
+see the previous ones.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from enrichkit.sources.files import load_manifest, read_table, write_table
 
 @dataclass(frozen=True)
 class RunResult:
-    """What a run wrote: the records read back from the output, and a preview."""
+    """What a run wrote: the records read back, a preview, and the folder that holds them."""
 
     records: DataFrame
     preview: list[str]
@@ -64,7 +64,7 @@ def run(
         fields = fields.checkpoint(eager=True)
     out = party.to_records(fields, profile)
     path = f"{output_dir.rstrip('/')}/{output_name}"
-    write_table(out, path, fmt)
+    folder = write_table(out, path, fmt)
     written = read_table(spark, path, fmt)
     shown = [row["record"] for row in preview(written, preview_rows).collect()]
-    return RunResult(records=written, preview=shown, output_path=path)
+    return RunResult(records=written, preview=shown, output_path=folder)

@@ -9,11 +9,15 @@ quoted value may span lines.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from enrichkit.session import delete_folder
+from enrichkit.sources.split_csv import read_split_csv
+
 FORMATS = ("parquet", "text", "csv")
 
 # Options for reading and writing extracts as standard CSV without trimming.
@@ -34,15 +38,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+#: Bytes of an extract beyond which its files are split into many tasks.
+SPLIT_BYTES = 128 << 20
+
+
+def read_csv(spark: SparkSession, path: str, multiline: bool = True, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Read a header CSV extract with every column as nullable text.
 
-    ``multiline`` allows quoted values to hold line breaks.  It makes each
-    file one task (a file cannot be split at arbitrary byte offsets), so
-    large extracts should arrive as many files; with ``multiline=False``
-    files are split but line breaks inside values are not supported.
+    ``multiline`` allows quoted values to hold line breaks.  Spark's own reader then
+    takes a file as one task, so an extract of more than ``split_bytes`` is read by
+    :func:`~enrichkit.sources.split_csv.read_split_csv`, which splits files and gives
+    the same rows.  With ``multiline=False`` files are split too, but line breaks inside
+    values are not supported.
     """
-    return (
+    whole = (
         spark.read.options(**CSV_OPTIONS)
         .option("header", "true")
         .option("inferSchema", "false")
@@ -50,6 +59,16 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
+    storage, location = _storage(spark, path)
+    if multiline and storage.getContentSummary(location).getLength() > split_bytes:
+        return read_split_csv(spark, path, whole.columns, CSV_OPTIONS)
+    return whole
+
+
+def _storage(spark: SparkSession, path: str):
+    """The file system that holds a path, and the path as it takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def write_csv_extract(df: DataFrame, path: str) -> None:
@@ -128,28 +147,74 @@ def manifest_summary(
     )
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+# Versions of an output lie in folders of their own; a marker file names each that was completed.
+_VERSION, _MARKER = "version-", "_complete-"
+
+
+def _markers(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """Number and folder of the completed versions of an output, oldest first."""
+    storage, location = _storage(spark, path)
+    if not storage.exists(location):
+        return []
+    names = [status.getPath().getName() for status in storage.listStatus(location)]
+    parts = [name.removeprefix(_MARKER).split("-", 1) for name in names if name.startswith(_MARKER)]
+    return sorted((int(number), f"{path.rstrip('/')}/{_VERSION}{version}") for number, version in parts)
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder with the current content of an output written by :func:`write_table`.
+
+    For readers other than :func:`read_table`.  A folder without versions is its own.
+    """
+    versions = _markers(spark, path)
+    return versions[-1][1] if versions else path
+
+
+def superseded_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of earlier versions, oldest first, for the job that decides how long to keep them."""
+    return [folder for _, folder in _markers(spark, path)[:-1]]
+
+
+def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     """Replace the dataset at ``path`` with ``df`` in ``fmt`` (parquet, text or csv).
 
-    The write is an overwrite through Spark's commit protocol: the old content
-    is removed, tasks write into a hidden staging folder and only committed
-    files become visible, so readers never see partial output of a stopped
-    run.  ``text`` needs one string column and writes one value per line;
-    ``csv`` writes no header and quotes a value only when it holds a comma,
-    quote or line break.
+    The rows go into a new version folder, and a marker file then makes it the current
+    one in a single step.  Until that step readers see the earlier content, and after a
+    failed write they still do; ``df`` may even read from ``path``.  Earlier versions stay
+    for readers that have opened them (see :func:`superseded_versions`).  Returns the
+    folder of the new version.
+
+    ``text`` needs one string column and writes one value per line; ``csv`` writes no
+    header and quotes a value only when it holds a comma, quote or line break.
     """
     if fmt not in FORMATS:
         raise ValueError(f"format must be one of {FORMATS}, not {fmt!r}")
-    writer = df.write.mode("overwrite")
+    spark, version = df.sparkSession, uuid.uuid4().hex
+    folder = f"{path.rstrip('/')}/{_VERSION}{version}"
+    writer = df.write
     if fmt == "csv":
         writer = writer.options(**CSV_OPTIONS).option("header", "false")
     if fmt == "text":
         writer = writer.option("lineSep", "\n")
-    writer.format(fmt).save(path)
+    try:
+        writer.format(fmt).save(folder)
+    except Exception:
+        delete_folder(spark, folder)
+        raise
+    versions = _markers(spark, path)
+    _mark(spark, path, versions[-1][0] + 1 if versions else 1, version)
+    return folder
+
+
+def _mark(spark: SparkSession, path: str, number: int, version: str) -> None:
+    """Make a version the current one; of two writers at once, the one that marks last counts."""
+    storage, location = _storage(spark, f"{path.rstrip('/')}/{_MARKER}{number}-{version}")
+    storage.create(location, False).close()
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: str = "record string") -> DataFrame:
-    """Read back a dataset written by :func:`write_table`."""
+    """Read back the current content of a dataset written by :func:`write_table`."""
+    path = current_version(spark, path)
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "text":
