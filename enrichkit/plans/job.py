@@ -9,6 +9,7 @@ see the previous ones.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from enrichkit.operators.shape import preview
 from enrichkit.plans import party
 from enrichkit.plans.schema import DEFAULT_AS_OF, ROLES
-from enrichkit.session import DEFAULT_SKEW, SkewSettings, checkpoint_root
-from enrichkit.sources.files import load_manifest, read_table, write_table
+from enrichkit.session import DEFAULT_SKEW, SkewSettings, delete_folder
+from enrichkit.sources.files import (
+    bind_manifest,
+    current_version,
+    exists,
+    file_states,
+    load_manifest,
+    manifest_lines,
+    read_table,
+    write_table,
+)
 
 
 @dataclass(frozen=True)
@@ -27,6 +37,7 @@ class RunResult:
     records: DataFrame
     preview: list[str]
     output_path: str
+    resumed_from: str | None = None
 
 
 def run(
@@ -40,16 +51,17 @@ def run(
     fmt: str = "parquet",
     preview_rows: int = 5,
     skew: SkewSettings = DEFAULT_SKEW,
-    checkpoint_records: bool = True,
+    resumable: bool = True,
     multiline: bool = True,
     extract_format: str = "csv",
 ) -> RunResult:
     """Run the job from a manifest of CSV extracts to ``output_dir/output_name``.
 
-    When the session names a checkpoint folder and ``checkpoint_records`` is
-    set, the looked-up party records are checkpointed there first: a lost
-    executor then costs the stages after the checkpoint, not the whole join
-    pipeline, and the checkpoint's real size guides the remaining plan.
+    With ``resumable`` the looked-up party records, which all large joins lead to, are
+    stored beside the output before the fallback repeats rows.  If the run fails later,
+    the next one with the same extracts and settings starts from them, and so does a
+    lost executor.  A run deletes what it has stored once its output is complete; one
+    that started from stored records leaves them to the caller (``resumed_from``).
 
     ``multiline`` allows quoted line breaks in the extracts; extracts known to
     have none can be read with ``multiline=False`` so large files split into
@@ -59,12 +71,27 @@ def run(
     tables = load_manifest(spark, base, manifest, ROLES, multiline, extract_format)
     inputs = party.PartyInputs.from_tables(tables)
     hot = party.HotKeys.detect(inputs, skew)
-    fields = party.master_fields(inputs, profile, as_of, hot, skew)
-    if checkpoint_records and checkpoint_root(spark):
-        fields = fields.checkpoint(eager=True)
-    out = party.to_records(fields, profile)
     path = f"{output_dir.rstrip('/')}/{output_name}"
+    stage = f"{path}-joined-{_fingerprint(spark, base, manifest, extract_format, multiline, profile, as_of)}"
+    resumed, found = current_version(spark, stage) != stage, exists(spark, stage)
+
+    def store(looked_up: DataFrame) -> DataFrame:
+        if not resumed:
+            write_table(looked_up, stage)
+        return read_table(spark, stage)
+
+    fields = party.master_fields(inputs, profile, as_of, hot, skew, store=store if resumable else None)
+    out = party.to_records(fields, profile)
     folder = write_table(out, path, fmt)
+    if resumable and not found:
+        delete_folder(spark, stage)
     written = read_table(spark, path, fmt)
     shown = [row["record"] for row in preview(written, preview_rows).collect()]
-    return RunResult(records=written, preview=shown, output_path=folder)
+    return RunResult(records=written, preview=shown, output_path=folder, resumed_from=stage if resumable and resumed else None)
+
+
+def _fingerprint(spark: SparkSession, base: str, manifest: str, *settings: object) -> str:
+    """A digest of the settings and of the extracts' files, by name, size and time of change."""
+    paths = bind_manifest(manifest_lines(spark, manifest), ROLES, base)
+    state = [settings, *((role, file_states(spark, path)) for role, path in paths.items())]
+    return hashlib.sha256(repr(state).encode()).hexdigest()[:16]

@@ -30,7 +30,7 @@ whose sides are both exchanges, so adaptive execution can split skew.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,13 +102,49 @@ class PartyInputs:
     @classmethod
     def read_parquet(cls, spark: SparkSession, folder: str) -> PartyInputs:
         """Read ``folder/<role>.parquet`` for every role (stored under working names)."""
-        return cls.from_tables(read_tables(spark, folder))
+        return _StoredInputs(read_tables(spark, folder))
 
+    def with_tables(self, **tables: DataFrame) -> PartyInputs:
+        """The same inputs with some tables replaced."""
+        return PartyInputs(**{role: tables[role] if role in tables else getattr(self, role) for role in ROLES})
 
-def read_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+
+class _StoredInputs(PartyInputs):
+    """Input tables that are opened and conformed when a job first uses them."""
+
+    def __init__(self, tables: Mapping[str, DataFrame]):
+        object.__setattr__(self, "_tables", tables)
+
+    def __getattr__(self, role: str) -> DataFrame:
+        if role not in ROLES:
+            raise AttributeError(role)
+        object.__setattr__(self, role, conform_role(self._tables[role], role))
+        return self.__dict__[role]
+
+
+class TableFolder(Mapping[str, DataFrame]):
+    """The tables stored as ``folder/<role>.parquet``; reading a table's schema takes a job, so each waits for its use."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder, self._opened = spark, folder.rstrip("/"), {}
+
+    def __getitem__(self, role: str) -> DataFrame:
+        if role not in ROLES:
+            raise KeyError(role)
+        if role not in self._opened:
+            self._opened[role] = self._spark.read.parquet(f"{self._folder}/{role}.parquet")
+        return self._opened[role]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(ROLES)
+
+    def __len__(self) -> int:
+        return len(ROLES)
+
+
+def read_tables(spark: SparkSession, folder: str) -> Mapping[str, DataFrame]:
     """The seven tables stored as ``folder/<role>.parquet``, with the columns that the files have."""
-    folder = folder.rstrip("/")
-    return {r: spark.read.parquet(f"{folder}/{r}.parquet") for r in ROLES}
+    return TableFolder(spark, folder)
 
 
 @dataclass(frozen=True)
@@ -337,16 +373,21 @@ def master_fields(
     hot: HotKeys | None = None,
     skew: SkewSettings = DEFAULT_SKEW,
     carry: tuple[str, ...] = (),
+    store: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The 18 master party fields: matched records plus the fallback rows.
 
     Computed in one pass over the looked-up records (see
     :func:`enrichkit.operators.lookup.with_fallback`).  ``carry`` keeps extra
-    party-record columns, as in :func:`lookup_exact`.
+    party-record columns, as in :func:`lookup_exact`.  ``store`` may write the
+    looked-up records and return them as read back: they hold the result of all
+    the large joins, before the fallback repeats rows.
     """
     hot = _hot(inputs, hot, skew)
     prepared = prepared_lookup(inputs)
     looked_up = lookup_exact(inputs, profile, as_of, hot, skew, prepared, carry)
+    if store:
+        looked_up = store(looked_up)
     return lk.with_fallback(
         looked_up, prepared, "group_no", "group_name", LOOKUP_ATTRIBUTES, REPRESENTATIVE_ORDER, profile, hot.group, skew
     ).select(*MASTER_FIELDS, *carry)

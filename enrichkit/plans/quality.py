@@ -26,6 +26,7 @@ from enrichkit.functions.columns import (
     is_blank,
     is_padded,
     split_prefix,
+    remove_white_space,
     strip_white,
     trim_spaces,
 )
@@ -293,7 +294,7 @@ def padded_lookup_keys(inputs: PartyInputs) -> DataFrame:
         .where(trim_spaces("value").rlike(lookup_pad)),
         inputs.contract_stub.select(
             F.lit("contract_stub.reference_number").alias("source"), F.col("reference_number").alias("value")
-        ).where(F.col("value").rlike("^[ \\t\\u00a0]|[ \\t\\u00a0]\\z")),
+        ).where(F.col("value").rlike(r"^\p{IsWhite_Space}|\p{IsWhite_Space}\z")),
     ]
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return out.groupBy("source", "value").agg(_long(F.count(F.lit(1))).alias("row_count"))
@@ -301,7 +302,7 @@ def padded_lookup_keys(inputs: PartyInputs) -> DataFrame:
 
 def shared_tax_ids(organization: DataFrame) -> DataFrame:
     """Normalised tax ids carried by more than one organisation key, with the sorted keys."""
-    tax = F.regexp_replace(F.col("tax_id"), "[\\s\\u00a0-]", "")
+    tax = F.replace(remove_white_space("tax_id"), F.lit("-"), F.lit(""))
     party = F.concat(F.coalesce("org_class", F.lit("")), F.lit("~"), F.coalesce("org_id", F.lit("")))
     keys = (
         organization.select(tax.alias("tax_id"), *ORG_KEY)

@@ -159,14 +159,14 @@ SELECT source, value, count(*)::BIGINT AS row_count FROM (
   WHERE regexp_matches(trim(account_no, ' '), '^[\t\x{00A0}]|[\t\x{00A0}]$')
   UNION ALL
   SELECT 'contract_stub.reference_number', reference_number FROM contract_stub
-  WHERE regexp_matches(reference_number, '^[ \t\x{00A0}]|[ \t\x{00A0}]$')) p
+  WHERE regexp_matches(reference_number, '^[\t\n\x0B\f\r \x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]|[\t\n\x0B\f\r \x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]$')) p
 GROUP BY source, value
 """
 
 SHARED_TAX_IDS_SQL = r"""
 SELECT tax_id, count(*)::BIGINT AS org_keys,
        list_sort(list(coalesce(org_class, '') || '~' || coalesce(org_id, ''))) AS parties FROM (
-  SELECT DISTINCT regexp_replace(tax_id, '[ \t\n\r\f\x0B\x{00A0}-]', '', 'g') AS tax_id, org_class, org_id
+  SELECT DISTINCT regexp_replace(tax_id, '[\t\n\x0B\f\r \x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}-]', '', 'g') AS tax_id, org_class, org_id
   FROM organization) k
 WHERE tax_id IS NOT NULL AND tax_id <> '' AND upper(tax_id) <> 'NULL'
 GROUP BY tax_id HAVING count(*) > 1

@@ -71,6 +71,18 @@ def _storage(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    storage, location = _storage(spark, path)
+    return storage.exists(location)
+
+
+def file_states(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and time of change of the files at a path, which tell whether it is still the same."""
+    storage, location = _storage(spark, path)
+    return sorted((status.getPath().getName(), status.getLen(), status.getModificationTime()) for status in storage.listStatus(location))
+
+
 def write_csv_extract(df: DataFrame, path: str) -> None:
     """Write a table as a header CSV extract that :func:`read_csv` reads back."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).option("header", "true").csv(path)

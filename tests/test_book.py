@@ -86,7 +86,7 @@ def test_renewals_due(spark):
 def test_record_changes(spark):
     new = PartyInputs.read_parquet(spark, table_dir("sf0.001"))
     assert refresh.record_changes(new, new).isEmpty()
-    old = PartyInputs(**{**new.__dict__, "organization": new.organization.where("last_updated < '2022-01-01'")})
+    old = new.with_tables(organization=new.organization.where("last_updated < '2022-01-01'"))
     changes = {r.record: r.copies_now - r.copies_before for r in refresh.record_changes(old, new).collect()}
     assert changes
 

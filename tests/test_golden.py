@@ -137,3 +137,24 @@ def test_parquet_extracts(spark, scratch_dir):
     got = Counter(r["record"] for r in result.records.collect())
     want = Counter(r[0] for r in duck(folder).execute(party_sql.PARTY_EXTRACT_SQL).fetchall())
     assert got == want
+
+
+def test_run_resumes_after_a_late_failure(spark, scratch_dir, monkeypatch):
+    """A run that fails after the joins leaves their result, which only a run over the same extracts takes up."""
+    base, manifest = _stage(scratch_dir, False)
+    out = os.path.join(scratch_dir, "out")
+
+    def fail(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as broken, pytest.raises(RuntimeError, match="stopped"):
+        broken.setattr(party, "to_records", fail)
+        run(spark, base, manifest, out, "records")
+    resumed = run(spark, base, manifest, out, "records")
+    assert resumed.resumed_from and os.path.isdir(resumed.resumed_from)
+    assert Counter(r["record"] for r in resumed.records.collect()) == Counter(AS_WRITTEN)
+    with open(os.path.join(base, "domain_code.csv"), "a") as file:
+        file.write("99,Other\n")
+    changed = run(spark, base, manifest, out, "records")
+    assert changed.resumed_from is None and "Cedar|Other" in "".join(r["record"] for r in changed.records.collect())
+    assert sorted(os.listdir(out)) == sorted(["records", os.path.basename(resumed.resumed_from)])

@@ -80,7 +80,7 @@ def test_tables_are_read_with_their_own_columns(spark, scratch_dir):
 
 def test_rebuild_replaces_everything_under_dynamic_overwrite(spark, scratch_dir):
     inputs = party.PartyInputs.read_parquet(spark, table_dir("odd"))
-    few = party.PartyInputs(**{**vars(inputs), "organization": inputs.organization.where("org_id < '15'")})
+    few = inputs.with_tables(organization=inputs.organization.where("org_id < '15'"))
     before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
