@@ -33,6 +33,8 @@ from pyspark.sql import functions as F
 from enrichkit.functions.columns import trim_spaces
 from enrichkit.session import DEFAULT_SKEW, SkewSettings
 
+#: Column of a hot-key table: over how many salts a key is spread.
+WIDTH = "_ek_width"
 _HOT = "_ek_hot"
 _SALT = "_ek_salt"
 # Salt range for preserved rows whose key has a NULL part (they match nothing).
@@ -63,12 +65,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame | None:
     return None
 
 
+def salt_width(rows: Column, skew: SkewSettings) -> Column:
+    """Salts for a key of so many (sampled) rows: one for each ``task_rows``, two at least."""
+    width = F.ceil(rows / F.lit(skew.sample_fraction * skew.task_rows))
+    return F.least(F.greatest(width, F.lit(2)), F.lit(skew.max_width)).cast("int").alias(WIDTH)
+
+
 def per_kind_heavy_keys(df: DataFrame, kind: str, keys: Sequence[str], skew: SkewSettings = DEFAULT_SKEW) -> list:
     """Hot keys of several key kinds tagged in one table, counted in one job.
 
     ``df`` holds a ``kind`` column and the key columns; each kind's keys are
     thresholded as in :func:`heavy_keys` and at most ``skew.max_keys`` of each
-    kind (the most frequent) come back to the driver as rows.
+    kind (the most frequent) come back to the driver as rows, with their salt width.
     """
     fraction = skew.sample_fraction
     rows = df.where(_all_not_null(keys))
@@ -78,8 +86,8 @@ def per_kind_heavy_keys(df: DataFrame, kind: str, keys: Sequence[str], skew: Ske
         threshold = max(1, int(skew.min_rows * fraction / 2))
     counts = rows.groupBy(kind, *keys).agg(F.count(F.lit(1)).alias("_ek_rows")).where(F.col("_ek_rows") >= threshold)
     rank = F.row_number().over(Window.partitionBy(kind).orderBy(F.col("_ek_rows").desc()))
-    ranked = counts.select(kind, *keys, rank.alias("_ek_rank"))
-    return ranked.where(F.col("_ek_rank") <= skew.max_keys).select(kind, *keys).collect()
+    ranked = counts.select(kind, *keys, salt_width(F.col("_ek_rows"), skew), rank.alias("_ek_rank"))
+    return ranked.where(F.col("_ek_rank") <= skew.max_keys).select(kind, *keys, WIDTH).collect()
 
 
 def heavy_keys(df: DataFrame, keys: Sequence[str], skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
@@ -89,7 +97,8 @@ def heavy_keys(df: DataFrame, keys: Sequence[str], skew: SkewSettings = DEFAULT_
     to broadcast whatever the size of ``df``.  NULL keys are never hot: they
     match nothing in an equi-join.  With ``skew.sample_fraction`` below 1 the
     keys are counted on a seeded Bernoulli sample against a threshold scaled
-    to the sample (with a factor-two margin).
+    to the sample (with a factor-two margin).  :data:`WIDTH` holds over how many
+    salts a key is spread, in proportion to its rows.
     """
     fraction = skew.sample_fraction
     rows = df.where(_all_not_null(keys)).select(*keys)
@@ -102,7 +111,7 @@ def heavy_keys(df: DataFrame, keys: Sequence[str], skew: SkewSettings = DEFAULT_
         counts.where(F.col("_ek_rows") >= F.lit(threshold))
         .orderBy(F.col("_ek_rows").desc())
         .limit(skew.max_keys)
-        .select(*keys)
+        .select(*keys, salt_width(F.col("_ek_rows"), skew))
     )
 
 
@@ -119,7 +128,8 @@ def salted_join(
 
     ``how`` is ``'inner'``, ``'left'`` (``big`` preserved), ``'left_semi'`` or
     ``'left_anti'``.  ``hot`` is a bounded table of hot key values, usually
-    from :func:`heavy_keys`.  Rows of a hot key in ``big`` get a salt from a
+    from :func:`heavy_keys`; without its :data:`WIDTH` column each key is spread
+    over ``skew.buckets`` salts.  Rows of a hot key in ``big`` get a salt from a
     hash of the key, the input partition and the ``spread_on`` columns, so a
     hot key read from many partitions spreads out, and rows within one
     partition spread when ``spread_on`` names columns that vary between
@@ -140,19 +150,20 @@ def salted_join(
     big_cols = big.columns
     row_hash = F.xxhash64(*[F.col(c) for c in (*keys, *spread_on)], F.spark_partition_id())
     if hot is not None:
-        flags = F.broadcast(hot.select(*keys).withColumn(_HOT, F.lit(True)))
+        width = F.col(WIDTH) if WIDTH in hot.columns else F.lit(skew.buckets)
+        flags = F.broadcast(hot.select(*keys, width.alias(_HOT)))
         flagged_big = big.join(flags, keys, "left")
-        is_hot = F.coalesce(F.col(_HOT), F.lit(False))
-        copies = F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(skew.buckets - 1))).otherwise(F.array(F.lit(0)))
+        width = F.col(_HOT)
+        copies = F.when(width.isNotNull(), F.sequence(F.lit(0), width - 1)).otherwise(F.array(F.lit(0)))
         spread_small = small.join(flags, keys, "left").select(*small.columns, F.explode(copies).alias(_SALT))
     else:
         flagged_big = big
-        is_hot = F.lit(False)
+        width = F.lit(None).cast("int")
         # a generated (not constant) salt keeps the salt an equi-join key
         spread_small = small.select(*small.columns, F.explode(F.array(F.lit(0))).alias(_SALT))
     salt = (
         F.when(~_all_not_null(keys), F.pmod(row_hash, F.lit(_NULL_SPREAD)))
-        .when(is_hot, F.pmod(row_hash, F.lit(skew.buckets)))
+        .when(width.isNotNull(), F.pmod(row_hash, width))
         .otherwise(F.lit(0))
         .cast("int")
     )

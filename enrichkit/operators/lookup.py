@@ -160,7 +160,7 @@ def fallback(
 def _hot_as(hot: DataFrame | None, group: str) -> DataFrame | None:
     if hot is None:
         return None
-    return hot.select(F.col(group).alias(_FB_KEY))
+    return hot.withColumnRenamed(group, _FB_KEY)
 
 
 def with_fallback(

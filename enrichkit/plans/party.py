@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from enrichkit.functions.columns import composite_key, split_prefix, split_suffix, to_delimited, trim_spaces
 from enrichkit.operators import lookup as lk
-from enrichkit.operators.joins import attach, attach_trimmed, decode, per_kind_heavy_keys, salted_join
+from enrichkit.operators.joins import WIDTH, attach, attach_trimmed, decode, per_kind_heavy_keys, salted_join
 from enrichkit.operators.rows import group_max, key_guard, require_not_null, valid_at
 from enrichkit.operators.shape import MissingColumnError, add_placeholders, resolve_column, split_once
 from enrichkit.plans.schema import (
@@ -175,10 +175,10 @@ class HotKeys:
         spark = inputs.party_role.sparkSession
 
         def table(kind: str, names: list[str]) -> DataFrame | None:
-            rows = [(r["a"], r["b"])[: len(names)] for r in found if r["kind"] == kind]
+            rows = [(*(r["a"], r["b"])[: len(names)], r[WIDTH]) for r in found if r["kind"] == kind]
             if not rows:
                 return None
-            return spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names))
+            return spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names) + f", {WIDTH} int")
 
         return cls(
             org=table("org", list(ORG_KEY)),

@@ -42,8 +42,9 @@ class SkewSettings:
     sample of ``sample_fraction`` of the rows (a key above ``min_rows`` shows up
     thousands of times in it), so finding them shuffles a hundredth of the
     keys; a hot key taken for cold only costs speed, never correctness.  Rows
-    of a hot key are spread over ``buckets`` salt values, and the other side's
-    rows of that key are copied once per bucket.  ``broadcast_rows`` bounds
+    of a hot key are spread over one salt value for each ``task_rows`` of them, at
+    most ``max_width``, and the other side's rows of that key are copied once per
+    salt; keys given without a count get ``buckets`` salts.  ``broadcast_rows`` bounds
     tables joined by broadcast; a table is broadcast only after a count proves
     it is under that bound.
     """
@@ -53,6 +54,8 @@ class SkewSettings:
     buckets: int = 64
     broadcast_rows: int = 200_000
     sample_fraction: float = 0.01
+    task_rows: int = 250_000
+    max_width: int = 4_096
 
 
 DEFAULT_SKEW = SkewSettings()

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from enrichkit.operators import lookup as lk
-from enrichkit.operators.joins import attach, heavy_keys, salted_join
+from enrichkit.operators.joins import WIDTH, attach, heavy_keys, salted_join
 from enrichkit.plans import party
 from enrichkit.session import SkewSettings
 
@@ -109,9 +109,9 @@ def test_results_do_not_depend_on_partition_count(spark):
         results = []
         for n in ("1", "7"):
             spark.conf.set("spark.sql.shuffle.partitions", n)
-            results.append(_rows(party.records(inputs.__class__(
-                **{k: getattr(inputs, k).repartition(int(n) + 2) for k in inputs.__dataclass_fields__}
-            ))))
+            results.append(_rows(party.records(inputs.with_tables(
+                    **{k: getattr(inputs, k).repartition(int(n) + 2) for k in inputs.__dataclass_fields__}
+                ))))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", saved)
     assert results[0] == results[1]
@@ -137,3 +137,13 @@ def test_null_key_rows_of_a_left_join_spread_over_tasks(spark):
             spark.conf.set(k, v)
     assert tasks > 1
     assert rows == _rows(big.join(small, ["k"], "left"))
+
+
+def test_salt_width_follows_the_rows_of_a_key(spark):
+    """A key with twice the rows is spread over twice the tasks."""
+    skew = SkewSettings(min_rows=100, max_keys=5, sample_fraction=1.0, task_rows=50)
+    big = spark.range(1900).selectExpr("case when id < 400 then 'a' when id < 1200 then 'b' else id end as k", "id as v")
+    hot = heavy_keys(big, ["k"], skew)
+    assert {r.k: r[WIDTH] for r in hot.collect()} == {"a": 8, "b": 16}
+    small = spark.createDataFrame([("a", 1), ("b", 2), ("1300", 3)], "k string, w int")
+    assert _rows(salted_join(big, small, ["k"], "inner", hot, skew, ["v"])) == _rows(big.join(small, "k"))
