@@ -142,7 +142,7 @@ def test_null_key_rows_of_a_left_join_spread_over_tasks(spark):
 def test_salt_width_follows_the_rows_of_a_key(spark):
     """A key with twice the rows is spread over twice the tasks."""
     skew = SkewSettings(min_rows=100, max_keys=5, sample_fraction=1.0, task_rows=50)
-    big = spark.range(1900).selectExpr("case when id < 400 then 'a' when id < 1200 then 'b' else id end as k", "id as v")
+    big = spark.range(1900).selectExpr("case when id < 400 then 'a' when id < 1200 then 'b' else cast(id as string) end as k", "id as v")
     hot = heavy_keys(big, ["k"], skew)
     assert {r.k: r[WIDTH] for r in hot.collect()} == {"a": 8, "b": 16}
     small = spark.createDataFrame([("a", 1), ("b", 2), ("1300", 3)], "k string, w int")
