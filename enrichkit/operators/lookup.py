@@ -20,13 +20,15 @@ The lookup is first reduced per group (a row count, or a representative row),
 with partial aggregation before the shuffle.  For ``as_written`` the count is
 cut into blocks of at most ``block`` copies, the many-to-one join attaches the
 blocks, and the copies are generated locally with a bounded ``explode``.
+Callers that only count rows ask for the number of copies instead of the copies
+(:data:`COPIES`), and nothing is repeated at all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from enrichkit.operators.joins import salted_join
@@ -36,6 +38,9 @@ AS_WRITTEN = "as_written"
 CORRECTED = "corrected"
 PROFILES = (AS_WRITTEN, CORRECTED)
 
+#: Column of a counted table: how many equal rows a row stands for.
+COPIES = "copies"
+
 _COPIES = "_ek_copies"
 _FB_KEY = "_ek_fallback_key"
 _REPEAT = "_ek_repeat"
@@ -76,6 +81,16 @@ def rejects(df: DataFrame, flag: str) -> DataFrame:
     return df.where(F.col(flag).isNull())
 
 
+def row_copies(df: DataFrame) -> Column:
+    """How many rows each row of ``df`` stands for: its :data:`COPIES`, or one in a plain table."""
+    return F.col(COPIES) if COPIES in df.columns else F.lit(1).cast("bigint")
+
+
+def group_copies(lookup: DataFrame, group: str) -> DataFrame:
+    """Per group, its number of lookup rows."""
+    return lookup.where(F.col(group).isNotNull()).groupBy(group).agg(F.count(F.lit(1)).alias(_COPIES))
+
+
 def group_copy_blocks(lookup: DataFrame, group: str, block: int = 1024) -> DataFrame:
     """Per group, blocks of copies whose sizes add up to the group's row count.
 
@@ -83,7 +98,7 @@ def group_copy_blocks(lookup: DataFrame, group: str, block: int = 1024) -> DataF
     ``(group, copies)``, so no single row ever expands into more than
     ``block`` copies.
     """
-    counts = lookup.where(F.col(group).isNotNull()).groupBy(group).agg(F.count(F.lit(1)).alias("_ek_n"))
+    counts = group_copies(lookup, group).withColumnRenamed(_COPIES, "_ek_n")
     n = F.col("_ek_n")
     blocks = counts.select(group, n, F.explode(F.sequence(F.lit(0), F.floor((n - 1) / block).cast("int"))).alias("_b"))
     return blocks.select(group, F.least(F.lit(block).cast("long"), n - F.col("_b") * block).alias(_COPIES))
@@ -174,6 +189,7 @@ def with_fallback(
     hot_groups: DataFrame | None = None,
     skew: SkewSettings = DEFAULT_SKEW,
     block: int = 1024,
+    counted: bool = False,
 ) -> DataFrame:
     """Matched rows plus the fallback of the rejects, in one pass.
 
@@ -181,13 +197,19 @@ def with_fallback(
     but reads ``looked_up`` once: the per-group table is left-joined on a key
     that is NULL for matched rows, then each row is kept once (matched), kept
     ``copies`` times (``as_written`` reject) or once with filled attributes
-    (``corrected`` reject), and dropped when its group is unknown.
+    (``corrected`` reject), and dropped when its group is unknown.  With ``counted``
+    each row appears once and its :data:`COPIES` say how often it would be repeated.
     """
     check_profile(profile)
     cols = looked_up.columns
     is_reject = F.col(flag).isNull()
     keyed = looked_up.withColumn(_FB_KEY, F.when(is_reject, F.col(group)))
     hot = _hot_as(hot_groups, group)
+    if profile == AS_WRITTEN and counted:
+        groups = group_copies(lookup, group).withColumnRenamed(group, _FB_KEY)
+        joined = _join_groups(keyed, groups, _FB_KEY, "left", hot, skew)
+        copies = F.when(is_reject, F.col(_COPIES)).otherwise(F.lit(1).cast("bigint"))
+        return joined.select(*cols, copies.alias(COPIES)).where(F.col(COPIES).isNotNull())
     if profile == AS_WRITTEN:
         blocks = group_copy_blocks(lookup, group, block).withColumnRenamed(group, _FB_KEY)
         joined = _join_groups(keyed, blocks, _FB_KEY, "left", hot, skew)
@@ -203,4 +225,5 @@ def with_fallback(
     joined = _join_groups(keyed, reps, _FB_KEY, "left", hot, skew)
     filled = {c: F.coalesce(F.col(c), F.col(f"_ek_rep_{c}")) for c in fill}
     keep = ~is_reject | F.col("_ek_known").isNotNull()
-    return joined.where(keep).select(*[filled[c].alias(c) if c in filled else F.col(c) for c in cols])
+    once = [F.lit(1).cast("bigint").alias(COPIES)] if counted else []
+    return joined.where(keep).select(*[filled[c].alias(c) if c in filled else F.col(c) for c in cols], *once)

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enrichkit.functions.columns import split_prefix, split_suffix, to_delimited
+from enrichkit.functions.columns import split_prefix, split_suffix
 
 
 class MissingColumnError(ValueError):
@@ -50,12 +50,6 @@ def split_once(df: DataFrame, column: str, into: tuple[str, str], sep: str = ":"
     return df.withColumns({first: split_prefix(column, sep), second: split_suffix(column, sep)})
 
 
-def delimited(df: DataFrame, cols: Sequence[str], sep: str = "|", keep_positions: bool = False,
-              alias: str = "record") -> DataFrame:
-    """One text column joining ``cols`` with ``sep`` (see ``to_delimited``)."""
-    return df.select(to_delimited(cols, sep, keep_positions).alias(alias))
-
-
 def split_fields(df: DataFrame, column: str, names: Sequence[str], sep: str = "|", flag: str = "split_ok") -> DataFrame:
     """Split a fixed-position delimited column back into named fields.
 
@@ -69,8 +63,15 @@ def split_fields(df: DataFrame, column: str, names: Sequence[str], sep: str = "|
     return df.select("*", *fields, ok.alias(flag))
 
 
-def preview(df: DataFrame, n: int = 5, order_by: str | None = "record") -> DataFrame:
-    """The first ``n`` rows in ``order_by`` order (copies counted separately)."""
+def preview(df: DataFrame, n: int = 5, order_by: str | None = "record", copies: str | None = None) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order (copies counted separately).
+
+    ``copies`` names the column of a counted table that says how many equal rows each
+    row stands for; only the ``n`` first of them are repeated.
+    """
+    if copies:
+        repeats = F.array_repeat(F.lit(0), F.least(F.col(copies), F.lit(n)).cast("int"))
+        df = preview(df, n, order_by).withColumn(copies, F.explode(repeats)).drop(copies)
     if order_by is None:
         return df.limit(n)
     return df.orderBy(F.col(order_by).asc()).limit(n)

@@ -3,7 +3,8 @@
 These reports reconcile the extract with its inputs.  Wherever possible they
 work on aggregates instead of the full fan-out: a group's fallback output is
 ``rejects x lookup rows``, so it is computed from two per-group counts, never
-by materialising the repeated rows.
+by materialising the repeated rows.  Reports over the master fields take them plain
+or counted (with ``copies``, see :func:`enrichkit.plans.party.master_fields`).
 """
 
 from __future__ import annotations
@@ -231,7 +232,7 @@ def organizations_dropped(
 
 def records_per_party(fields: DataFrame) -> DataFrame:
     """Per party key: records, distinct records, and records from the fallback (no group name)."""
-    copies = fields.groupBy(*MASTER_FIELDS).agg(F.count(F.lit(1)).alias("_n"))
+    copies = fields.groupBy(*MASTER_FIELDS).agg(F.sum(lk.row_copies(fields)).alias("_n"))
     return copies.groupBy("party_key").agg(
         _long(F.sum("_n")).alias("record_count"),
         _long(F.count(F.lit(1))).alias("distinct_records"),
@@ -245,8 +246,8 @@ def profile_difference(written: DataFrame, corrected: DataFrame) -> DataFrame:
     Both sides are tagged and aggregated together, so no join on 18 nullable
     columns is needed.
     """
-    tagged = written.select(*MASTER_FIELDS, F.lit(1).alias("_a"), F.lit(0).alias("_b")).unionByName(
-        corrected.select(*MASTER_FIELDS, F.lit(0).alias("_a"), F.lit(1).alias("_b"))
+    tagged = written.select(*MASTER_FIELDS, lk.row_copies(written).alias("_a"), _zero().alias("_b")).unionByName(
+        corrected.select(*MASTER_FIELDS, _zero().alias("_a"), lk.row_copies(corrected).alias("_b"))
     )
     counts = tagged.groupBy(*MASTER_FIELDS).agg(F.sum("_a").alias("_a"), F.sum("_b").alias("_b"))
     only_written = F.greatest(F.col("_a") - F.col("_b"), F.lit(0)).cast("bigint")
@@ -260,11 +261,11 @@ def delimiter_collisions(fields: DataFrame, sep: str = "|") -> DataFrame:
     """(field, value) pairs whose value holds the record delimiter, with row counts."""
     cells = F.explode(F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("value")) for c in MASTER_FIELDS]))
     return (
-        fields.select(cells.alias("c"))
-        .select("c.field", "c.value")
+        fields.select(cells.alias("c"), lk.row_copies(fields).alias("_n"))
+        .select("c.field", "c.value", "_n")
         .where(F.col("value").contains(sep))
         .groupBy("field", "value")
-        .agg(_long(F.count(F.lit(1))).alias("row_count"))
+        .agg(F.sum("_n").alias("row_count"))
     )
 
 
@@ -276,7 +277,7 @@ def approx_parties_per_group(fields: DataFrame, lg_config_k: int = 16) -> DataFr
     ``lg_config_k=16`` beyond that.
     """
     return fields.groupBy("group_no").agg(
-        _long(F.count(F.lit(1))).alias("record_count"),
+        F.sum(lk.row_copies(fields)).alias("record_count"),
         F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("party_key", lg_config_k)), _zero())
         .cast("double")
         .alias("approx_parties"),

@@ -374,6 +374,7 @@ def master_fields(
     skew: SkewSettings = DEFAULT_SKEW,
     carry: tuple[str, ...] = (),
     store: Callable[[DataFrame], DataFrame] | None = None,
+    counted: bool = False,
 ) -> DataFrame:
     """The 18 master party fields: matched records plus the fallback rows.
 
@@ -381,7 +382,8 @@ def master_fields(
     :func:`enrichkit.operators.lookup.with_fallback`).  ``carry`` keeps extra
     party-record columns, as in :func:`lookup_exact`.  ``store`` may write the
     looked-up records and return them as read back: they hold the result of all
-    the large joins, before the fallback repeats rows.
+    the large joins, before the fallback repeats rows.  ``counted`` leaves rejected
+    records unrepeated and adds their number of ``copies``, for reports that count.
     """
     hot = _hot(inputs, hot, skew)
     prepared = prepared_lookup(inputs)
@@ -389,14 +391,19 @@ def master_fields(
     if store:
         looked_up = store(looked_up)
     return lk.with_fallback(
-        looked_up, prepared, "group_no", "group_name", LOOKUP_ATTRIBUTES, REPRESENTATIVE_ORDER, profile, hot.group, skew
-    ).select(*MASTER_FIELDS, *carry)
+        looked_up, prepared, "group_no", "group_name", LOOKUP_ATTRIBUTES, REPRESENTATIVE_ORDER, profile, hot.group, skew,
+        counted=counted,
+    ).select(*MASTER_FIELDS, *carry, *([lk.COPIES] if counted else []))
 
 
 def to_records(fields: DataFrame, profile: str = AS_WRITTEN) -> DataFrame:
-    """Join the 18 fields with ``|``: skipping NULLs (as written) or as ``''`` (corrected)."""
+    """Join the 18 fields with ``|``: skipping NULLs (as written) or as ``''`` (corrected).
+
+    The ``copies`` of counted fields are kept.
+    """
     lk.check_profile(profile)
-    return fields.select(to_delimited(MASTER_FIELDS, "|", keep_positions=profile == CORRECTED).alias("record"))
+    record = to_delimited(MASTER_FIELDS, "|", keep_positions=profile == CORRECTED).alias("record")
+    return fields.select(record, *[c for c in fields.columns if c == lk.COPIES])
 
 
 def records(
@@ -405,6 +412,7 @@ def records(
     as_of: str = DEFAULT_AS_OF,
     hot: HotKeys | None = None,
     skew: SkewSettings = DEFAULT_SKEW,
+    counted: bool = False,
 ) -> DataFrame:
-    """Master party records, one ``record`` text column."""
-    return to_records(master_fields(inputs, profile, as_of, hot, skew), profile)
+    """Master party records, one ``record`` text column (with ``copies`` if ``counted``)."""
+    return to_records(master_fields(inputs, profile, as_of, hot, skew, counted=counted), profile)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from enrichkit.operators.lookup import COPIES
 from enrichkit.operators.shape import preview
 from enrichkit.plans import contracts, diagnostics, organizations, party, quality, reports
 from enrichkit.plans.party import PartyInputs
@@ -76,7 +77,7 @@ def party_master_fields_corrected(spark: SparkSession, folder: str) -> DataFrame
 
 
 def preview_records(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
-    return preview(party.records(_inputs(spark, folder)), n)
+    return preview(party.records(_inputs(spark, folder), counted=True), n, copies=COPIES)
 
 
 def record_fields_back(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +85,7 @@ def record_fields_back(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_records(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 0) -> DataFrame:
-    return reports.sample_records(party.records(_inputs(spark, folder)), fraction, seed)
+    return reports.sample_records(party.records(_inputs(spark, folder), counted=True), fraction, seed)
 
 
 # --- single stages -----------------------------------------------------------------
@@ -238,23 +239,24 @@ def organizations_dropped(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def records_per_party(spark: SparkSession, folder: str) -> DataFrame:
-    return diagnostics.records_per_party(party.master_fields(_inputs(spark, folder)))
+    return diagnostics.records_per_party(party.master_fields(_inputs(spark, folder), counted=True))
 
 
 def profile_difference(spark: SparkSession, folder: str) -> DataFrame:
     inputs = _inputs(spark, folder)
     hot = party.HotKeys.detect(inputs)
     return diagnostics.profile_difference(
-        party.master_fields(inputs, hot=hot), party.master_fields(inputs, party.CORRECTED, hot=hot)
+        party.master_fields(inputs, hot=hot, counted=True),
+        party.master_fields(inputs, party.CORRECTED, hot=hot, counted=True),
     )
 
 
 def delimiter_collisions(spark: SparkSession, folder: str) -> DataFrame:
-    return diagnostics.delimiter_collisions(party.master_fields(_inputs(spark, folder)))
+    return diagnostics.delimiter_collisions(party.master_fields(_inputs(spark, folder), counted=True))
 
 
 def approx_parties_per_group(spark: SparkSession, folder: str) -> DataFrame:
-    return diagnostics.approx_parties_per_group(party.master_fields(_inputs(spark, folder)))
+    return diagnostics.approx_parties_per_group(party.master_fields(_inputs(spark, folder), counted=True))
 
 
 def contacts_per_org(spark: SparkSession, folder: str) -> DataFrame:

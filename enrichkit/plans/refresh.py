@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from enrichkit.functions.columns import split_prefix, to_delimited, trim_spaces
 from enrichkit.operators.joins import row_count_at_most
+from enrichkit.operators.lookup import COPIES
 from enrichkit.plans import party
 from enrichkit.plans.party import PartyInputs
 from enrichkit.plans.schema import CONTRACT_KEY, DEFAULT_AS_OF, MASTER_FIELDS, ORG_KEY
@@ -89,8 +90,9 @@ def record_changes(
     Removing ``copies_before`` and adding ``copies_now`` copies of each listed record
     turns the old output into the new one.
     """
-    before = party.records(old, profile, as_of, skew=skew).select("record", F.lit(1).alias("before"), F.lit(0).alias("now"))
-    now = party.records(new, profile, as_of, skew=skew).select("record", F.lit(0).alias("before"), F.lit(1).alias("now"))
+    none = F.lit(0).cast("bigint")
+    before = party.records(old, profile, as_of, skew=skew, counted=True).select("record", F.col(COPIES).alias("before"), none.alias("now"))
+    now = party.records(new, profile, as_of, skew=skew, counted=True).select("record", none.alias("before"), F.col(COPIES).alias("now"))
     copies = before.unionByName(now).groupBy("record").agg(
         F.sum("before").alias("copies_before"), F.sum("now").alias("copies_now")
     )

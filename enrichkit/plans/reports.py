@@ -23,6 +23,7 @@ from enrichkit.functions.columns import (
     replace_sentinel,
 )
 from enrichkit.operators.joins import attach, decode, salted_join
+from enrichkit.operators.lookup import row_copies
 from enrichkit.operators.rows import key_guard, valid_at
 from enrichkit.operators.shape import conform, split_fields, split_once
 from enrichkit.plans import party
@@ -280,7 +281,7 @@ def sample_records(records: DataFrame, fraction: float = 0.01, seed: int = 0) ->
     ``fraction``.  The result depends only on the input multiset, not on
     partitioning or row order, so reruns and task retries give the same rows.
     """
-    counts = records.groupBy("record").agg(F.count(F.lit(1)).alias("_n"))
+    counts = records.groupBy("record").agg(F.sum(row_copies(records)).alias("_n"))
     copies = expand_counts(counts, "_n", index_col="_copy")
     unit = (F.pmod(F.xxhash64("record", "_copy", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53)))
     return copies.where(unit < F.lit(fraction)).select("record")

@@ -33,11 +33,6 @@ class ManifestError(ValueError):
     """The manifest does not name enough extracts."""
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A text file as one row per line, in a single string column ``value``."""
-    return spark.read.text(path)
-
-
 #: Bytes of an extract beyond which its files are split into many tasks.
 SPLIT_BYTES = 128 << 20
 
@@ -59,8 +54,7 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True, split_bytes
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
-    storage, location = _storage(spark, path)
-    if multiline and storage.getContentSummary(location).getLength() > split_bytes:
+    if multiline and folder_bytes(spark, path) > split_bytes:
         return read_split_csv(spark, path, whole.columns, CSV_OPTIONS)
     return whole
 
@@ -77,6 +71,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    storage, location = _storage(spark, path)
+    return [status.getPath().getName() for status in storage.listStatus(location)] if storage.exists(location) else []
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files in a folder."""
+    storage, location = _storage(spark, path)
+    return storage.getContentSummary(location).getLength()
+
+
 def file_states(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """Name, size and time of change of the files at a path, which tell whether it is still the same."""
     storage, location = _storage(spark, path)
@@ -165,10 +171,7 @@ _VERSION, _MARKER = "version-", "_complete-"
 
 def _markers(spark: SparkSession, path: str) -> list[tuple[int, str]]:
     """Number and folder of the completed versions of an output, oldest first."""
-    storage, location = _storage(spark, path)
-    if not storage.exists(location):
-        return []
-    names = [status.getPath().getName() for status in storage.listStatus(location)]
+    names = folder_names(spark, path)
     parts = [name.removeprefix(_MARKER).split("-", 1) for name in names if name.startswith(_MARKER)]
     return sorted((int(number), f"{path.rstrip('/')}/{_VERSION}{version}") for number, version in parts)
 

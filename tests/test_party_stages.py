@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from enrichkit.plans import party
 from enrichkit.plans import party_sql as sql
+from enrichkit.plans.schema import MASTER_FIELDS
 from enrichkit.session import SkewSettings
 
-from .conftest import assert_same, duck, table_dir
+from .conftest import assert_same, duck, spark_rows, table_dir
 
 # Thresholds low enough that the association's keys and group count as hot,
 # so the salted join paths run on the small test tables.
@@ -55,3 +57,14 @@ def test_salted_paths_give_same_rows(spark, stage):
     inputs = party.PartyInputs.read_parquet(spark, table_dir("odd"))
     build, query = STAGES[stage]
     assert_same(build(inputs, TINY_SKEW), duck(table_dir("odd")), query)
+
+
+@pytest.mark.parametrize("profile", [party.AS_WRITTEN, party.CORRECTED])
+@pytest.mark.parametrize("skew", [SkewSettings(), TINY_SKEW], ids=["plain", "salted"])
+def test_counted_fields_stand_for_the_repeated_rows(spark, profile, skew):
+    inputs = party.PartyInputs.read_parquet(spark, table_dir("odd"))
+    counted = party.master_fields(inputs, profile, skew=skew, counted=True)
+    summed = counted.groupBy(*MASTER_FIELDS).agg(F.sum("copies"))
+    repeated = party.master_fields(inputs, profile, skew=skew).groupBy(*MASTER_FIELDS).count()
+    assert spark_rows(summed) == spark_rows(repeated)
+    assert counted.count() <= party.lookup_exact(inputs, profile, skew=skew).count()
