@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from enrichkit.functions.columns import split_prefix
 from enrichkit.operators import lookup as lk
-from enrichkit.operators.joins import salted_join, without_partner
+from enrichkit.operators.joins import decode, salted_join, without_partner
 from enrichkit.plans import party
 from enrichkit.plans.party import HotKeys, PartyInputs
 from enrichkit.plans.schema import CONTRACT_KEY, DEFAULT_AS_OF, MASTER_FIELDS, ORG_KEY
@@ -140,13 +140,38 @@ def fallback_fanout(inputs: PartyInputs, hot: HotKeys | None = None, skew: SkewS
     )
 
 
+def party_contract_count(inputs: PartyInputs, skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
+    """The number of rows of :func:`enrichkit.plans.party.party_contracts`, as ``row_count``.
+
+    Each of its left joins multiplies a row by its partners, or keeps it once.  So contracts,
+    roles and organisations are first summed per key, and only these sums are joined.
+    """
+
+    def rows_per_key(table: DataFrame, keys: tuple[str, ...], code: str, rows: Column) -> DataFrame:
+        """Per key, the rows that its rows become once ``code`` is decoded."""
+        coded = decode(table.groupBy(*keys, code).agg(F.sum(rows).alias("_rows")), inputs.domain_code, {code: "_label"}, skew=skew)
+        return coded.groupBy(*keys).agg(F.sum("_rows").alias(f"_{code}_rows"))
+
+    def partners(column: str) -> Column:
+        return F.coalesce(F.col(column), F.lit(1).cast("bigint"))
+
+    one = F.lit(1).cast("bigint")
+    contracts = rows_per_key(inputs.contract_stub, CONTRACT_KEY, "status_code", one)
+    role_counts = inputs.party_role.groupBy(*ORG_KEY, "role_code", *CONTRACT_KEY).agg(F.count(F.lit(1)).alias("_n"))
+    role_contracts = role_counts.join(contracts, list(CONTRACT_KEY), "left")
+    roles = rows_per_key(role_contracts, ORG_KEY, "role_code", F.col("_n") * partners("_status_code_rows"))
+    orgs = rows_per_key(inputs.organization, ORG_KEY, "party_type_code", one)
+    per_org = orgs.join(roles, list(ORG_KEY), "left")
+    return per_org.agg(F.coalesce(F.sum(F.col("_party_type_code_rows") * partners("_role_code_rows")), _zero()).alias("row_count"))
+
+
 def extract_reconciliation(
     inputs: PartyInputs, hot: HotKeys | None = None, skew: SkewSettings = DEFAULT_SKEW
 ) -> DataFrame:
     """Row counts at every stage of the job, from inputs to written records.
 
     All counts are one query: identical sub-plans share their shuffles, and the
-    fallback counts come from per-group aggregates.
+    counts of party contracts and of the fallback come from aggregates per key.
     """
     hot = party._hot(inputs, hot, skew)
     prepared = party.prepared_lookup(inputs)
@@ -181,7 +206,7 @@ def extract_reconciliation(
         count("point_of_contact", inputs.point_of_contact),
         count("group_lookup", inputs.group_lookup),
         count("master_org", inputs.master_org),
-        count("party_contracts", party.party_contracts(inputs, hot, skew)),
+        party_contract_count(inputs, skew).select(F.lit("party_contracts").alias("stage"), "row_count"),
         count("current_contacts", party.current_contacts(inputs.point_of_contact)),
         count("prepared_lookup", prepared),
         stacked,

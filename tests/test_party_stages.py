@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from enrichkit.plans import party
 from enrichkit.plans import party_sql as sql
+from enrichkit.plans.diagnostics import party_contract_count
 from enrichkit.plans.schema import MASTER_FIELDS
 from enrichkit.session import SkewSettings
 
@@ -68,3 +69,12 @@ def test_counted_fields_stand_for_the_repeated_rows(spark, profile, skew):
     repeated = party.master_fields(inputs, profile, skew=skew).groupBy(*MASTER_FIELDS).count()
     assert spark_rows(summed) == spark_rows(repeated)
     assert counted.count() <= party.lookup_exact(inputs, profile, skew=skew).count()
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_party_contracts_are_counted_without_the_join(spark, folder):
+    inputs = party.PartyInputs.read_parquet(spark, table_dir(folder))
+    twice = inputs.with_tables(domain_code=inputs.domain_code.unionByName(inputs.domain_code))
+    for tables in (inputs, twice):
+        assert party_contract_count(tables).first().row_count == party.party_contracts(tables).count()
+    assert party_contract_count(inputs.with_tables(organization=inputs.organization.limit(0))).first().row_count == 0
