@@ -189,9 +189,10 @@ def contact_name_history(
 
     Each guarded contact row is turned into the range of month starts its
     validity interval covers (clipped to the months asked for).  Rows with the
-    same key and range are merged first (greatest name), then each range is
-    expanded to its months and the greatest name is taken per (month, key).
-    This is one pass over the contacts, not one pass per month.
+    same key and range are merged first (greatest name), so that a key has at most
+    one range for each pair of months, however many contacts it has.  The ranges of a
+    key then meet in one row, which yields its months: only ranges are shuffled, never
+    the much larger number of months.
     """
     fy, fm = (int(x) for x in first_month.split("-"))
     ly, lm = (int(x) for x in last_month.split("-"))
@@ -217,8 +218,14 @@ def contact_name_history(
         F.least(month_index(hi), F.lit(last_idx)).alias("_end"),
     ).where(F.col("_start") <= F.col("_end"))
     merged = ranges.groupBy(*ORG_KEY, "_start", "_end").agg(F.max("contact_name").alias("contact_name"))
-    months = merged.select(*ORG_KEY, "contact_name", F.explode(F.sequence("_start", "_end")).alias("_m"))
-    per_month = months.groupBy("_m", *ORG_KEY).agg(F.max("contact_name").alias("contact_name"))
+    per_key = merged.groupBy(*ORG_KEY).agg(F.collect_list(F.struct("_start", "_end", "contact_name")).alias("_ranges"))
+
+    def names_at(month: Column) -> Column:
+        covering = F.filter("_ranges", lambda r: (r["_start"] <= month) & (month <= r["_end"]))
+        return F.struct(month.alias("_m"), F.transform(covering, lambda r: r["contact_name"]).alias("_names"))
+
+    months = per_key.select(*ORG_KEY, F.inline(F.transform(F.sequence(F.lit(first_idx), F.lit(last_idx)), names_at)))
+    per_month = months.where(F.size("_names") > 0).select("_m", *ORG_KEY, F.array_max("_names").alias("contact_name"))
     as_of = F.make_timestamp(
         F.floor(F.col("_m") / 12).cast("int"),
         (F.col("_m") % 12 + 1).cast("int"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from enrichkit.plans import party
+from enrichkit.plans import party, reports
 
 from .conftest import table_dir
 
@@ -37,3 +37,9 @@ def test_scans_read_only_needed_columns(spark):
         assert "start_date" not in scan and "last_updated" not in scan
     master_scans = [s for s in scans if "master_org.parquet" in s]
     assert master_scans and all("sales_rep" not in s for s in master_scans)
+
+
+def test_contact_history_shuffles_ranges_not_months(spark):
+    contacts = party.PartyInputs.read_parquet(spark, table_dir("sf0.001")).point_of_contact
+    tree = _formatted(reports.contact_name_history(contacts)).split("\n\n")[0]
+    assert tree.index("Generate") < tree.index("Exchange")
