@@ -7,6 +7,9 @@ commits every micro-batch exactly once: after a restart the stream resumes
 from the last committed batch, and readers of the output folder see only
 committed files.
 
+Every micro-batch reads and shuffles the fixed extracts anew, however few roles it holds.
+Streams over many files should therefore take many at a time (``maxFilesPerTrigger``).
+
 An organisation that holds a large share of the roles would send most of a micro-batch to
 one task.  Which ones do is counted once, when the stream starts, in the role table
 delivered so far; the join spreads their rows.
