@@ -91,6 +91,14 @@ def group_copies(lookup: DataFrame, group: str) -> DataFrame:
     return lookup.where(F.col(group).isNotNull()).groupBy(group).agg(F.count(F.lit(1)).alias(_COPIES))
 
 
+def repeated(df: DataFrame, block: int = 1024) -> DataFrame:
+    """Each row of a counted table as often as its :data:`COPIES` say, made in blocks of at most ``block``."""
+    cols, n, done = [c for c in df.columns if c != COPIES], F.col(COPIES), F.col("_ek_done")
+    blocks = df.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), n - 1, F.lit(block).cast("bigint"))).alias("_ek_done"))
+    size = F.least(n - done, F.lit(block)).cast("int")
+    return blocks.select(*cols, F.explode(F.array_repeat(F.lit(0), size)).alias(_REPEAT)).drop(_REPEAT)
+
+
 def group_copy_blocks(lookup: DataFrame, group: str, block: int = 1024) -> DataFrame:
     """Per group, blocks of copies whose sizes add up to the group's row count.
 

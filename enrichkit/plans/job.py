@@ -57,7 +57,7 @@ def run(
 ) -> RunResult:
     """Run the job from a manifest of CSV extracts to ``output_dir/output_name``.
 
-    With ``resumable`` the looked-up party records, which all large joins lead to, are
+    With ``resumable`` the counted master fields, which all large joins lead to, are
     stored beside the output before the fallback repeats rows.  If the run fails later,
     the next one with the same extracts and settings starts from them, and so does a
     lost executor.  A run deletes what it has stored once its output is complete; one
@@ -72,12 +72,12 @@ def run(
     inputs = party.PartyInputs.from_tables(tables)
     hot = party.HotKeys.detect(inputs, skew)
     path = f"{output_dir.rstrip('/')}/{output_name}"
-    stage = f"{path}-joined-{_fingerprint(spark, base, manifest, extract_format, multiline, profile, as_of)}"
+    stage = f"{path}-counted-{_fingerprint(spark, base, manifest, extract_format, multiline, profile, as_of)}"
     resumed, found = current_version(spark, stage) != stage, exists(spark, stage)
 
-    def store(looked_up: DataFrame) -> DataFrame:
+    def store(counted: DataFrame) -> DataFrame:
         if not resumed:
-            write_table(looked_up, stage)
+            write_table(counted, stage)
         return read_table(spark, stage)
 
     fields = party.master_fields(inputs, profile, as_of, hot, skew, store=store if resumable else None)

@@ -63,6 +63,8 @@ from enrichkit.session import DEFAULT_SKEW, SkewSettings
 AS_WRITTEN = lk.AS_WRITTEN
 CORRECTED = lk.CORRECTED
 
+_ACCOUNT = "_ek_account"
+
 
 def conform_role(df: DataFrame, role: str) -> DataFrame:
     """Map one extract's headers to working names; optional columns may be absent."""
@@ -366,6 +368,25 @@ def lookup_fallback(
     ).select(*MASTER_FIELDS)
 
 
+def resolved_references(
+    inputs: PartyInputs, profile: str = AS_WRITTEN, hot: HotKeys | None = None, skew: SkewSettings = DEFAULT_SKEW
+) -> DataFrame:
+    """What each distinct contract reference finds in the group lookup, fallback included.
+
+    One row per reference (group and account) and lookup row found, with the group
+    attributes and the number of ``copies`` that a record with this reference yields.
+    References whose group is unknown are absent.
+    """
+    prepared = prepared_lookup(inputs)
+    contracts = require_not_null(inputs.contract_stub, "reference_number").select("reference_number")
+    references = split_once(contracts, "reference_number", LOOKUP_KEY).select(*LOOKUP_KEY).distinct()
+    looked_up = lk.lookup_exact(references, prepared, list(LOOKUP_KEY), list(LOOKUP_ATTRIBUTES), None, skew)
+    return lk.with_fallback(
+        looked_up, prepared, "group_no", "group_name", LOOKUP_ATTRIBUTES, REPRESENTATIVE_ORDER, profile,
+        hot.group if hot else None, skew, counted=True,
+    )
+
+
 def master_fields(
     inputs: PartyInputs,
     profile: str = AS_WRITTEN,
@@ -378,22 +399,26 @@ def master_fields(
 ) -> DataFrame:
     """The 18 master party fields: matched records plus the fallback rows.
 
-    Computed in one pass over the looked-up records (see
-    :func:`enrichkit.operators.lookup.with_fallback`).  ``carry`` keeps extra
+    The lookup and its fallback depend on a record's reference alone, so they are done
+    once per distinct reference (see :func:`resolved_references`), and the wide records
+    are joined to the outcome in one shuffle.  ``carry`` keeps extra
     party-record columns, as in :func:`lookup_exact`.  ``store`` may write the
-    looked-up records and return them as read back: they hold the result of all
-    the large joins, before the fallback repeats rows.  ``counted`` leaves rejected
+    records and return them as read back: they hold the result of all
+    the joins, before the fallback repeats rows.  ``counted`` leaves rejected
     records unrepeated and adds their number of ``copies``, for reports that count.
     """
     hot = _hot(inputs, hot, skew)
-    prepared = prepared_lookup(inputs)
-    looked_up = lookup_exact(inputs, profile, as_of, hot, skew, prepared, carry)
+    records = party_records(inputs, profile, as_of, hot, skew)
+    # A reference without an account still has a group to fall back on, so its key must not be NULL.
+    account, key = F.coalesce(F.concat(F.lit(":"), F.col("account_no")), F.lit("")).alias(_ACCOUNT), ["group_no", _ACCOUNT]
+    found = resolved_references(inputs, profile, hot, skew).select("group_no", account, *LOOKUP_ATTRIBUTES, lk.COPIES)
+    hot_pairs = hot.pair.select("group_no", account, WIDTH) if hot.pair is not None else None
+    spread = [c for c in MASTER_FIELDS if c in records.columns and c not in LOOKUP_KEY + PLACEHOLDERS]
+    joined = salted_join(records.select("*", account), found, key, "inner", hot_pairs, skew, spread)
+    fields = joined.select(*MASTER_FIELDS, *carry, lk.COPIES)
     if store:
-        looked_up = store(looked_up)
-    return lk.with_fallback(
-        looked_up, prepared, "group_no", "group_name", LOOKUP_ATTRIBUTES, REPRESENTATIVE_ORDER, profile, hot.group, skew,
-        counted=counted,
-    ).select(*MASTER_FIELDS, *carry, *([lk.COPIES] if counted else []))
+        fields = store(fields)
+    return fields if counted else lk.repeated(fields)
 
 
 def to_records(fields: DataFrame, profile: str = AS_WRITTEN) -> DataFrame:

@@ -43,3 +43,15 @@ def test_contact_history_shuffles_ranges_not_months(spark):
     contacts = party.PartyInputs.read_parquet(spark, table_dir("sf0.001")).point_of_contact
     tree = _formatted(reports.contact_name_history(contacts)).split("\n\n")[0]
     assert tree.index("Generate") < tree.index("Exchange")
+
+
+def test_wide_records_are_shuffled_once_for_the_lookup(spark):
+    inputs = party.PartyInputs.read_parquet(spark, table_dir("sf0.001"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _formatted(party.master_fields(inputs, hot=party.HotKeys.none(), counted=True))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    shuffles = [block for block in plan.split("\n\n") if ") Exchange\n" in block]
+    assert len([s for s in shuffles if "tax_id" in s and "start_date" in s]) == 1
