@@ -12,8 +12,9 @@ found from the rows that differ between the old and new extracts:
   the group, hence the keys of their roles;
 * a changed code table affects every key.
 
-Only the buckets holding such keys are recomputed (organisations, roles and
-contacts are filtered to those buckets before any join) and written with a
+Only the records of such keys are recomputed (organisations, roles and
+contacts are filtered to those keys before any join).  The buckets that hold
+such keys take their other records over from the output as it is, and are written with a
 dynamic partition overwrite, which replaces those bucket folders and leaves
 the others untouched.  A refreshed bucket left without records is written
 with a single NULL placeholder row so that the overwrite still replaces it;
@@ -31,7 +32,7 @@ from enrichkit.operators.lookup import COPIES
 from enrichkit.plans import party
 from enrichkit.plans.party import PartyInputs
 from enrichkit.plans.schema import CONTRACT_KEY, DEFAULT_AS_OF, MASTER_FIELDS, ORG_KEY
-from enrichkit.session import DEFAULT_SKEW, SkewSettings
+from enrichkit.session import DEFAULT_SKEW, SkewSettings, discard, stored
 
 BUCKET = "org_bucket"
 
@@ -46,7 +47,7 @@ def _records_with_bucket(
 ) -> DataFrame:
     fields = party.master_fields(inputs, profile, as_of, skew=skew, carry=ORG_KEY)
     keep = profile == party.CORRECTED
-    return fields.select(to_delimited(MASTER_FIELDS, "|", keep).alias("record"), org_bucket(buckets).alias(BUCKET))
+    return fields.select(*ORG_KEY, to_delimited(MASTER_FIELDS, "|", keep).alias("record"), org_bucket(buckets).alias(BUCKET))
 
 
 def _by_bucket(records: DataFrame, files: int = 8) -> DataFrame:
@@ -73,9 +74,15 @@ def read_records(spark: SparkSession, output_path: str) -> DataFrame:
     return spark.read.parquet(output_path).where(F.col("record").isNotNull()).select("record")
 
 
-def _changed(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Rows in one version and not the other, copies counted (a multiset difference both ways)."""
-    return old.exceptAll(new).unionByName(new.exceptAll(old))
+def _changed(old: DataFrame, new: DataFrame, *keys: str) -> DataFrame:
+    """Keys of the rows that two versions hold in different numbers.
+
+    Rows are compared by 128 bits of their SHA-256 digest, so only keys and digests are shuffled.
+    """
+    row = F.to_json(F.array(*[F.col(c) for c in new.columns]))
+    digest = F.substring(F.unhex(F.sha2(row, 256)), 1, 16).alias("_digest")
+    signed = old.select(*keys, digest, F.lit(-1).alias("_n")).unionByName(new.select(*keys, digest, F.lit(1).alias("_n")))
+    return signed.groupBy(*keys, "_digest").agg(F.sum("_n").alias("_n")).where("_n <> 0").select(*keys)
 
 
 def record_changes(
@@ -101,19 +108,19 @@ def record_changes(
 
 def changed_org_keys(old: PartyInputs, new: PartyInputs) -> DataFrame | None:
     """Organisation keys whose records may differ between the two versions; None means all."""
-    if not row_count_at_most(_changed(old.domain_code, new.domain_code), 0):
+    if not row_count_at_most(_changed(old.domain_code, new.domain_code, "code"), 0):
         return None
     roles = old.party_role.select(*ORG_KEY, *CONTRACT_KEY).unionByName(new.party_role.select(*ORG_KEY, *CONTRACT_KEY))
     direct = (
-        _changed(old.organization, new.organization).select(*ORG_KEY)
-        .unionByName(_changed(old.party_role, new.party_role).select(*ORG_KEY))
-        .unionByName(_changed(old.point_of_contact, new.point_of_contact).select(*ORG_KEY))
+        _changed(old.organization, new.organization, *ORG_KEY)
+        .unionByName(_changed(old.party_role, new.party_role, *ORG_KEY))
+        .unionByName(_changed(old.point_of_contact, new.point_of_contact, *ORG_KEY))
     )
-    changed_contracts = _changed(old.contract_stub, new.contract_stub).select(*CONTRACT_KEY)
+    changed_contracts = _changed(old.contract_stub, new.contract_stub, *CONTRACT_KEY)
     lookups = old.group_lookup.unionByName(new.group_lookup)
-    changed_masters = _changed(old.master_org, new.master_org).select(trim_spaces("master_name").alias("_name"))
+    changed_masters = _changed(old.master_org, new.master_org, "master_name").select(trim_spaces("master_name").alias("_name"))
     groups = (
-        _changed(old.group_lookup, new.group_lookup).select(trim_spaces("group_no").alias("group_no"))
+        _changed(old.group_lookup, new.group_lookup, "group_no").select(trim_spaces("group_no").alias("group_no"))
         .unionByName(
             lookups.join(changed_masters.distinct(), trim_spaces(lookups["org_code"]) == F.col("_name"), "left_semi")
             .select(trim_spaces("group_no").alias("group_no"))
@@ -150,26 +157,30 @@ def refresh(
     if keys is None:
         build(new, output_path, profile, as_of, buckets, skew)
         return list(range(buckets))
+    keys = stored(keys, "changed-keys")
     affected = sorted(r[0] for r in keys.select(org_bucket(buckets).alias("b")).distinct().collect())
     if not affected:
+        discard(keys)
         return []
-    in_scope = org_bucket(buckets).isin(affected)
-    scoped = PartyInputs(
-        organization=new.organization.where(in_scope),
-        party_role=new.party_role.where(in_scope),
-        contract_stub=new.contract_stub,
-        domain_code=new.domain_code,
-        point_of_contact=new.point_of_contact.where(in_scope),
-        group_lookup=new.group_lookup,
-        master_org=new.master_org,
+
+    def changed(table: DataFrame) -> DataFrame:
+        return table.join(keys, list(ORG_KEY), "left_semi")
+
+    scoped = new.with_tables(
+        organization=changed(new.organization),
+        party_role=changed(new.party_role),
+        point_of_contact=changed(new.point_of_contact),
     )
     records = _records_with_bucket(scoped, profile, as_of, buckets, skew)
+    written = spark.read.parquet(output_path).where(F.col(BUCKET).isin(affected) & F.col("record").isNotNull())
+    kept = written.join(keys, list(ORG_KEY), "left_anti").select(*records.columns)
     placeholders = spark.createDataFrame([(None, b) for b in affected], f"record string, {BUCKET} int")
     (
-        _by_bucket(records).unionByName(placeholders)
+        kept.unionByName(_by_bucket(records)).unionByName(placeholders, allowMissingColumns=True)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(output_path)
     )
+    discard(keys)
     return affected

@@ -62,3 +62,22 @@ def test_changed_keys_cover_every_changed_party(spark):
     differing = {tuple(r) for r in differ.select(*ORG_KEY).distinct().collect()}
     changed = {tuple(r) for r in refresh.changed_org_keys(earlier, current).collect()}
     assert differing and differing <= changed
+
+
+def test_only_changed_organisations_are_recomputed(spark, scratch_dir, monkeypatch):
+    current = party.PartyInputs.read_parquet(spark, table_dir("sf0.001"))
+    key = party.party_records(current).select(*ORG_KEY).first()
+    renamed = (F.col("org_class") == key.org_class) & (F.col("org_id") == key.org_id)
+    name = F.when(renamed, F.lit("Earlier Name")).otherwise(F.col("org_name"))
+    earlier = current.with_tables(organization=current.organization.withColumn("org_name", name))
+    out, recomputed, compute = os.path.join(scratch_dir, "records"), [], refresh._records_with_bucket
+    refresh.build(earlier, out, buckets=2)
+
+    def counted(inputs, *args):
+        recomputed.append(inputs.organization.select(*ORG_KEY).distinct().count())
+        return compute(inputs, *args)
+
+    monkeypatch.setattr(refresh, "_records_with_bucket", counted)
+    assert len(refresh.refresh(spark, earlier, current, out, buckets=2)) == 1
+    assert recomputed == [1]
+    assert _rows(refresh.read_records(spark, out)) == _rows(party.records(current))
