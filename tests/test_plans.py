@@ -55,3 +55,10 @@ def test_wide_records_are_shuffled_once_for_the_lookup(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     shuffles = [block for block in plan.split("\n\n") if ") Exchange\n" in block]
     assert len([s for s in shuffles if "tax_id" in s and "start_date" in s]) == 1
+
+
+def test_nothing_is_joined_after_the_stored_fields(spark):
+    inputs = party.PartyInputs.read_parquet(spark, table_dir("sf0.001"))
+    stored = party.master_fields(inputs, hot=party.HotKeys.none(), store=lambda df: spark.createDataFrame([], df.schema))
+    plan = _formatted(stored)
+    assert "Join" not in plan and "Exchange" not in plan
