@@ -63,7 +63,8 @@ from enrichkit.session import DEFAULT_SKEW, SkewSettings
 AS_WRITTEN = lk.AS_WRITTEN
 CORRECTED = lk.CORRECTED
 
-_ACCOUNT = "_ek_account"
+# What tells the contract roles of an organisation apart.
+_LINK_COLUMNS = ("role_code", "status_code", *LOOKUP_KEY, "start_date", "end_date")
 
 
 def conform_role(df: DataFrame, role: str) -> DataFrame:
@@ -277,21 +278,41 @@ def records_for_roles(
     static table, so each arriving role row is joined to the contracts, the
     organisations with their contacts and the code table.
     """
-    org = inputs.organization.select("org_class", "org_id", "org_name", "tax_id", "last_updated", "party_type_code")
-    roles = roles.select(*ORG_KEY, "role_code", *CONTRACT_KEY)
+    linked = role_contracts(roles, inputs)
+    return with_organizations(linked, inputs, profile, as_of, hot_org, skew).select(*PARTY_RECORD_COLUMNS)
+
+
+def role_contracts(roles: DataFrame, inputs: PartyInputs) -> DataFrame:
+    """The given role rows with their contracts that carry a reference number, split into group and account."""
     contracts = require_not_null(inputs.contract_stub, "reference_number").select(
         *CONTRACT_KEY, "start_date", "end_date", "status_code", "reference_number"
     )
+    joined = roles.select(*ORG_KEY, "role_code", *CONTRACT_KEY).join(contracts, list(CONTRACT_KEY), "inner")
+    return split_once(joined, "reference_number", LOOKUP_KEY).drop("reference_number", *CONTRACT_KEY)
+
+
+def with_organizations(
+    linked: DataFrame,
+    inputs: PartyInputs,
+    profile: str = AS_WRITTEN,
+    as_of: str = DEFAULT_AS_OF,
+    hot_org: DataFrame | None = None,
+    skew: SkewSettings = DEFAULT_SKEW,
+) -> DataFrame:
+    """Rows of :func:`role_contracts` with their organisations, contacts, labels and party keys.
+
+    An organisation key may occur in many organisation rows, each of which yields a row
+    for every role of the key, so no shuffle should follow this step.
+    """
+    org = inputs.organization.select("org_class", "org_id", "org_name", "tax_id", "last_updated", "party_type_code")
     contacts = current_contacts(inputs.point_of_contact, profile, as_of)
-    role_contracts = roles.join(contracts, list(CONTRACT_KEY), "inner")
     org_contacts = org.join(contacts, list(ORG_KEY), "left")
-    spread = ("role_code", "status_code", "reference_number", "start_date", "end_date")
-    joined = salted_join(role_contracts, org_contacts, list(ORG_KEY), "inner", hot_org, skew, spread)
+    joined = salted_join(linked, org_contacts, list(ORG_KEY), "inner", hot_org, skew, _LINK_COLUMNS)
     decoded = decode(joined, inputs.domain_code, DECODED_CODES, skew=skew)
-    keyed = split_once(decoded, "reference_number", ("group_no", "account_no")).select(
+    keyed = decoded.select(
         "*", composite_key("org_class", "org_id").alias("party_key"), F.col("org_name").alias("account_name")
     )
-    return add_placeholders(keyed, PLACEHOLDERS).select(*PARTY_RECORD_COLUMNS)
+    return add_placeholders(keyed, PLACEHOLDERS)
 
 
 # --- group lookup --------------------------------------------------------------
@@ -400,22 +421,20 @@ def master_fields(
     """The 18 master party fields: matched records plus the fallback rows.
 
     The lookup and its fallback depend on a record's reference alone, so they are done
-    once per distinct reference (see :func:`resolved_references`), and the wide records
-    are joined to the outcome in one shuffle.  ``carry`` keeps extra
-    party-record columns, as in :func:`lookup_exact`.  ``store`` may write the
-    records and return them as read back: they hold the result of all
+    once per distinct reference (see :func:`resolved_references`).  Contract roles are
+    joined to the outcome while they are narrow, and to their organisations last: the
+    wide records, which repeated organisation keys multiply, are not shuffled.
+    ``carry`` keeps extra party-record columns, as in :func:`lookup_exact`.  ``store``
+    may write the records and return them as read back: they hold the result of all
     the joins, before the fallback repeats rows.  ``counted`` leaves rejected
     records unrepeated and adds their number of ``copies``, for reports that count.
     """
     hot = _hot(inputs, hot, skew)
-    records = party_records(inputs, profile, as_of, hot, skew)
-    # A reference without an account still has a group to fall back on, so its key must not be NULL.
-    account, key = F.coalesce(F.concat(F.lit(":"), F.col("account_no")), F.lit("")).alias(_ACCOUNT), ["group_no", _ACCOUNT]
-    found = resolved_references(inputs, profile, hot, skew).select("group_no", account, *LOOKUP_ATTRIBUTES, lk.COPIES)
-    hot_pairs = hot.pair.select("group_no", account, WIDTH) if hot.pair is not None else None
-    spread = [c for c in MASTER_FIELDS if c in records.columns and c not in LOOKUP_KEY + PLACEHOLDERS]
-    joined = salted_join(records.select("*", account), found, key, "inner", hot_pairs, skew, spread)
-    fields = joined.select(*MASTER_FIELDS, *carry, lk.COPIES)
+    found = resolved_references(inputs, profile, hot, skew).select(*LOOKUP_KEY, *LOOKUP_ATTRIBUTES, lk.COPIES)
+    spread = (*ORG_KEY, *[c for c in _LINK_COLUMNS if c not in LOOKUP_KEY])
+    linked = salted_join(role_contracts(inputs.party_role, inputs), found, list(LOOKUP_KEY), "inner", hot.pair, skew, spread)
+    records = with_organizations(linked, inputs, profile, as_of, hot.org, skew)
+    fields = records.select(*MASTER_FIELDS, *carry, lk.COPIES)
     if store:
         fields = store(fields)
     return fields if counted else lk.repeated(fields)

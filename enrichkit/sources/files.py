@@ -89,9 +89,17 @@ def file_states(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return sorted((status.getPath().getName(), status.getLen(), status.getModificationTime()) for status in storage.listStatus(location))
 
 
-def write_csv_extract(df: DataFrame, path: str) -> None:
-    """Write a table as a header CSV extract that :func:`read_csv` reads back."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("header", "true").csv(path)
+#: Rows of each file of a written extract: compressed files cannot be split, so an extract is read in a task for each.
+EXTRACT_FILE_ROWS = 1_000_000
+
+
+def write_csv_extract(df: DataFrame, path: str, file_rows: int = EXTRACT_FILE_ROWS) -> None:
+    """Write a table as a header CSV extract that :func:`read_csv` reads back.
+
+    The files are compressed with gzip, and hold at most ``file_rows`` rows each.
+    """
+    writer = df.write.mode("overwrite").options(**CSV_OPTIONS).option("header", "true")
+    writer.option("compression", "gzip").option("maxRecordsPerFile", file_rows).csv(path)
 
 
 def manifest_lines(spark: SparkSession, manifest: str) -> list[str]:
@@ -199,7 +207,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     for readers that have opened them (see :func:`superseded_versions`).  Returns the
     folder of the new version.
 
-    ``text`` needs one string column and writes one value per line; ``csv`` writes no
+    ``parquet`` is compressed with zstd.  ``text`` needs one string column and writes one value per line; ``csv`` writes no
     header and quotes a value only when it holds a comma, quote or line break.
     """
     if fmt not in FORMATS:
@@ -207,6 +215,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     spark, version = df.sparkSession, uuid.uuid4().hex
     folder = f"{path.rstrip('/')}/{_VERSION}{version}"
     writer = df.write
+    if fmt == "parquet":
+        writer = writer.option("compression", "zstd")
     if fmt == "csv":
         writer = writer.options(**CSV_OPTIONS).option("header", "false")
     if fmt == "text":

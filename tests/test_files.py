@@ -40,6 +40,15 @@ def test_csv_extract_round_trip(spark, scratch_dir):
     assert Counter(tuple(r) for r in back.collect()) == Counter(ODD_VALUES)
 
 
+def test_written_extracts_are_compressed_in_files_of_few_rows(spark, scratch_dir):
+    df = spark.createDataFrame(ODD_VALUES, "c1 string, c2 string, c3 string").coalesce(1)
+    path = os.path.join(scratch_dir, "extract.csv")
+    write_csv_extract(df, path, file_rows=2)
+    assert len([name for name in os.listdir(path) if name.endswith(".csv.gz")]) == 3
+    for split_bytes in (0, 1 << 20):
+        assert Counter(tuple(r) for r in read_csv(spark, path, split_bytes=split_bytes).collect()) == Counter(ODD_VALUES)
+
+
 def test_read_csv_short_and_long_lines(spark, scratch_dir):
     path = os.path.join(scratch_dir, "short.csv")
     with open(path, "w") as fh:

@@ -54,7 +54,23 @@ def test_wide_records_are_shuffled_once_for_the_lookup(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     shuffles = [block for block in plan.split("\n\n") if ") Exchange\n" in block]
-    assert len([s for s in shuffles if "tax_id" in s and "start_date" in s]) == 1
+    assert len([s for s in shuffles if "tax_id" in s and "start_date" in s]) == 0
+
+
+def test_organisations_are_joined_after_the_last_shuffle(spark):
+    """An organisation key with many rows multiplies the records, which must not be shuffled then."""
+    inputs = party.PartyInputs.read_parquet(spark, table_dir("sf0.001"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        head, *nodes = _formatted(party.master_fields(inputs, hot=party.HotKeys.none())).split("\n\n")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    tree = head.splitlines()
+    last = next(i for i, line in enumerate(tree) if "SortMergeJoin" in line)
+    assert not [line for line in tree[:last] if " Exchange" in line]
+    number = tree[last][tree[last].rindex("("):].strip()
+    assert "org_id" in next(block for block in nodes if block.lstrip().startswith(f"{number} SortMergeJoin"))
 
 
 def test_nothing_is_joined_after_the_stored_fields(spark):
