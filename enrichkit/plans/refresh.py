@@ -100,7 +100,8 @@ def record_changes(
     none = F.lit(0).cast("bigint")
     before = party.records(old, profile, as_of, skew=skew, counted=True).select("record", F.col(COPIES).alias("before"), none.alias("now"))
     now = party.records(new, profile, as_of, skew=skew, counted=True).select("record", none.alias("before"), F.col(COPIES).alias("now"))
-    copies = before.unionByName(now).groupBy("record").agg(
+    # Few records repeat within a task, so counting them before the shuffle would only fill its memory.
+    copies = before.unionByName(now).repartition("record").groupBy("record").agg(
         F.sum("before").alias("copies_before"), F.sum("now").alias("copies_now")
     )
     return copies.where("copies_before <> copies_now")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from enrichkit.plans import party, reports
+from enrichkit.plans import party, refresh, reports
 
 from .conftest import table_dir
 
@@ -78,3 +78,10 @@ def test_nothing_is_joined_after_the_stored_fields(spark):
     stored = party.master_fields(inputs, hot=party.HotKeys.none(), store=lambda df: spark.createDataFrame([], df.schema))
     plan = _formatted(stored)
     assert "Join" not in plan and "Exchange" not in plan
+
+
+def test_changed_records_are_counted_after_their_shuffle(spark):
+    inputs = party.PartyInputs.read_parquet(spark, table_dir("sf0.001"))
+    tree = _formatted(refresh.record_changes(inputs, inputs)).split("\n\n")[0].splitlines()
+    shuffle = next(i for i, line in enumerate(tree) if " Exchange" in line)
+    assert "Aggregate" in tree[shuffle - 1] and "Aggregate" not in tree[shuffle + 1]
